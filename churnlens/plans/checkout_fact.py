@@ -21,88 +21,95 @@ from churnlens.workspace import new_work_dir
 EVENT_NAME = "checkout"
 
 
-def _copy(name: str) -> Column:
-    return F.col(name)
-
-
-def _blank() -> Column:
-    return F.lit("")
+# How each of the 66 fact columns is filled, in insert order: the name of the source
+# column it is copied from, or one of the rules below.
+BLANK = "''"
+DEAL_RULE = "resolved deal"
+BOT_RULE = "bot flag"
+MOBILE_RULE = "mobile flag"
+EVENT_RULE = "event name"
+FACT_LAYOUT = [
+    ("event_time", "event_time"),
+    ("client_event_time", BLANK),
+    ("event_id", "event_id"),
+    ("parent_event_id", "parent_event_id"),
+    ("session_id", "session_id"),
+    ("user_browser_id", "user_browser_id"),
+    ("client_ip_address", "client_ip_address"),
+    ("page_id", "page_id"),
+    ("parent_page_id", "parent_page_id"),
+    ("page_url", "page_url"),
+    ("page_path", "page_path"),
+    ("page_hostname", "page_hostname"),
+    ("page_channel", "page_channel"),
+    ("page_country", "page_country"),
+    ("page_division", "page_division"),
+    ("page_type", "page_type"),
+    ("page_app", "page_app"),
+    ("page_domain", "page_domain"),
+    ("user_uuid", "user_uuid"),
+    ("user_agent", "user_agent"),
+    ("user_permalink", "user_permalink"),
+    ("user_logged_in", "user_logged_in"),
+    ("user_device", "user_device"),
+    ("user_device_type", "user_device_type"),
+    ("deal_permalink", DEAL_RULE),
+    ("deal_option_id", BLANK),
+    ("deal_uuid", "deal_uuid"),
+    ("order_id", "order_id"),
+    ("order_uuid", "order_uuid"),
+    ("parent_order_uuid", "parent_order_uuid"),
+    ("parent_order_id", "parent_order_id"),
+    ("referrer_url", "referral_url"),
+    ("referrer_search_term", "search_term"),
+    ("referrer_domain", "referrer_domain"),
+    ("utm_campaign", "utm_campaign"),
+    ("utm_source", "utm_source"),
+    ("utm_medium", "utm_medium"),
+    ("mktg_campaign", "mktg_campaign"),
+    ("utm_campaign_channel", "utm_campaign_channel"),
+    ("utm_campaign_strategy", "utm_campaign_strategy"),
+    ("utm_campaign_inventory", "utm_campaign_inventory"),
+    ("utm_campaign_brand", "utm_campaign_brand"),
+    ("mktg_adgroup", "mktg_adgroup"),
+    ("mktg_ad_matchtype", "mktg_ad_matchtype"),
+    ("email_position", "email_position"),
+    ("browser", "browser"),
+    ("browser_version", "browser_version"),
+    ("os", "user_agent_os"),
+    ("widget_name", BLANK),
+    ("widget_content_name", BLANK),
+    ("widget_content_type", BLANK),
+    ("widget_content_position", BLANK),
+    ("widget_content_typepos", BLANK),
+    ("secondary_widgets", BLANK),
+    ("shopping_cart_uuid", BLANK),
+    ("cart_contents", BLANK),
+    ("bot_flag", BOT_RULE),
+    ("mobile_flag", MOBILE_RULE),
+    ("internal_ip_ind", "internal_ip_ind"),
+    ("page_campaign", "page_campaign"),
+    ("widget_campaign", BLANK),
+    ("widget_content_campaign", BLANK),
+    ("platform", "user_platform"),
+    ("event", EVENT_RULE),
+    ("dt", "event_date"),
+    ("hr", "event_hour"),
+]
+FACT_COLUMNS = [name for name, _ in FACT_LAYOUT]
+FACT_SCHEMA_DDL = ", ".join(f"{n} {'int' if n in ('bot_flag', 'mobile_flag') else 'string'}" for n in FACT_COLUMNS)
 
 
 def fact_columns(extra_bot_tokens: tuple[str, ...] = ()) -> list[tuple[str, Column]]:
     """The 66 fact columns in insert order: name and expression over a checkout event row."""
-    return [
-        ("event_time", _copy("event_time")),
-        ("client_event_time", _blank()),
-        ("event_id", _copy("event_id")),
-        ("parent_event_id", _copy("parent_event_id")),
-        ("session_id", _copy("session_id")),
-        ("user_browser_id", _copy("user_browser_id")),
-        ("client_ip_address", _copy("client_ip_address")),
-        ("page_id", _copy("page_id")),
-        ("parent_page_id", _copy("parent_page_id")),
-        ("page_url", _copy("page_url")),
-        ("page_path", _copy("page_path")),
-        ("page_hostname", _copy("page_hostname")),
-        ("page_channel", _copy("page_channel")),
-        ("page_country", _copy("page_country")),
-        ("page_division", _copy("page_division")),
-        ("page_type", _copy("page_type")),
-        ("page_app", _copy("page_app")),
-        ("page_domain", _copy("page_domain")),
-        ("user_uuid", _copy("user_uuid")),
-        ("user_agent", _copy("user_agent")),
-        ("user_permalink", _copy("user_permalink")),
-        ("user_logged_in", _copy("user_logged_in")),
-        ("user_device", _copy("user_device")),
-        ("user_device_type", _copy("user_device_type")),
-        ("deal_permalink", resolved_deal()),
-        ("deal_option_id", _blank()),
-        ("deal_uuid", _copy("deal_uuid")),
-        ("order_id", _copy("order_id")),
-        ("order_uuid", _copy("order_uuid")),
-        ("parent_order_uuid", _copy("parent_order_uuid")),
-        ("parent_order_id", _copy("parent_order_id")),
-        ("referrer_url", _copy("referral_url")),
-        ("referrer_search_term", _copy("search_term")),
-        ("referrer_domain", _copy("referrer_domain")),
-        ("utm_campaign", _copy("utm_campaign")),
-        ("utm_source", _copy("utm_source")),
-        ("utm_medium", _copy("utm_medium")),
-        ("mktg_campaign", _copy("mktg_campaign")),
-        ("utm_campaign_channel", _copy("utm_campaign_channel")),
-        ("utm_campaign_strategy", _copy("utm_campaign_strategy")),
-        ("utm_campaign_inventory", _copy("utm_campaign_inventory")),
-        ("utm_campaign_brand", _copy("utm_campaign_brand")),
-        ("mktg_adgroup", _copy("mktg_adgroup")),
-        ("mktg_ad_matchtype", _copy("mktg_ad_matchtype")),
-        ("email_position", _copy("email_position")),
-        ("browser", _copy("browser")),
-        ("browser_version", _copy("browser_version")),
-        ("os", _copy("user_agent_os")),
-        ("widget_name", _blank()),
-        ("widget_content_name", _blank()),
-        ("widget_content_type", _blank()),
-        ("widget_content_position", _blank()),
-        ("widget_content_typepos", _blank()),
-        ("secondary_widgets", _blank()),
-        ("shopping_cart_uuid", _blank()),
-        ("cart_contents", _blank()),
-        ("bot_flag", bot_flag("user_agent", extra_bot_tokens)),
-        ("mobile_flag", mobile_flag("user_agent_os", "browser")),
-        ("internal_ip_ind", _copy("internal_ip_ind")),
-        ("page_campaign", _copy("page_campaign")),
-        ("widget_campaign", _blank()),
-        ("widget_content_campaign", _blank()),
-        ("platform", _copy("user_platform")),
-        ("event", F.lit(EVENT_NAME)),
-        ("dt", _copy("event_date")),
-        ("hr", _copy("event_hour")),
-    ]
-
-
-FACT_COLUMNS = [name for name, _ in fact_columns()]
-FACT_SCHEMA_DDL = ", ".join(f"{n} {'int' if n in ('bot_flag', 'mobile_flag') else 'string'}" for n in FACT_COLUMNS)
+    rules = {
+        BLANK: lambda: F.lit(""),
+        DEAL_RULE: resolved_deal,
+        BOT_RULE: lambda: bot_flag("user_agent", extra_bot_tokens),
+        MOBILE_RULE: lambda: mobile_flag("user_agent_os", "browser"),
+        EVENT_RULE: lambda: F.lit(EVENT_NAME),
+    }
+    return [(name, rules[src]() if src in rules else F.col(src)) for name, src in FACT_LAYOUT]
 
 
 def to_fact_rows(events: DataFrame, extra_bot_tokens: tuple[str, ...] = ()) -> DataFrame:
