@@ -46,7 +46,7 @@ def latest_version(versions: DataFrame) -> int | None:
 
 
 def expand_copies(counted: DataFrame, copies_col: str = _COPIES, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """One row per copy of each counted row, without the count column.
+    """One row per copy of each counted row, without the count column; rows with no copies vanish.
 
     Rows with at most `chunk` copies are expanded in place. A row with more copies is
     first cut into chunks that are spread over the cluster by a shuffle, so one hot row
@@ -54,7 +54,7 @@ def expand_copies(counted: DataFrame, copies_col: str = _COPIES, chunk: int = EX
     """
     cols = [c for c in counted.columns if c != copies_col]
     n = F.col(copies_col)
-    small = counted.where(n <= chunk).select(*cols, F.explode(F.sequence(F.lit(1), n)).alias("_i"))
+    small = counted.where((n > 0) & (n <= chunk)).select(*cols, F.explode(F.sequence(F.lit(1), n)).alias("_i"))
     part = F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_part")
     large = (
         counted.where(n > chunk)
