@@ -48,24 +48,18 @@ def latest_version(versions: DataFrame) -> int | None:
 def expand_copies(counted: DataFrame, copies_col: str = _COPIES, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per copy of each counted row, without the count column; rows with no copies vanish.
 
-    Rows with at most `chunk` copies are expanded in place. A row with more copies is
-    first cut into chunks that are spread over the cluster by a shuffle, so one hot row
-    never leaves all its copies to one task.
+    Copies are generated in two levels, chunk numbers first and then the copies within a
+    chunk, so no generated array holds more than `chunk` elements however often a row is
+    repeated, and the rows stream out of the task without being materialised. The counted
+    rows are read once.
     """
     cols = [c for c in counted.columns if c != copies_col]
     n = F.col(copies_col)
-    small = counted.where((n > 0) & (n <= chunk)).select(*cols, F.explode(F.sequence(F.lit(1), n)).alias("_i"))
-    part = F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_part")
-    large = (
-        counted.where(n > chunk)
-        .select(*cols, n, part)
-        .repartition("_part", *cols)
-        .select(
-            *cols,
-            F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), n - F.col("_part") * chunk))).alias("_i"),
-        )
+    chunks = counted.where(n > 0).select(
+        *cols, n, F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))).alias("_part")
     )
-    return small.unionByName(large).select(*cols)
+    size = F.least(F.lit(chunk), n - F.col("_part") * chunk)
+    return chunks.select(*cols, F.explode(F.sequence(F.lit(1), size)).alias("_i")).select(*cols)
 
 
 def signed_counts(changes: DataFrame, upto: int, cols: list[str] = USAGE_COLUMNS) -> DataFrame:
