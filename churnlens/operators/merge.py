@@ -71,7 +71,8 @@ def batch_changes(
 
     `target` holds the current rows of the touched keys, `matched` the conflict-free
     (batch, key) updates, `batch_versions` maps batch ids to versions. A row whose set
-    columns already hold the batch's values produces no change.
+    columns already hold the batch's values produces no change. The updates are broadcast
+    when a count proves them small, so the rows of a hot customer are never shuffled.
     """
     w = Window.partitionBy(*keys).orderBy(batch_col)
     staged = matched.select(
@@ -81,7 +82,7 @@ def batch_changes(
         *[F.lag(c).over(w).alias(f"_prev_{c}") for c in set_cols],
         (F.row_number().over(w) == 1).alias("_first"),
     ).join(F.broadcast(batch_versions), batch_col)
-    pairs = target.join(staged, keys)
+    pairs = target.join(broadcast_if_small(staged), keys)
 
     def row(values: dict[str, Column], change: str) -> Column:
         return F.struct(*[values.get(c, F.col(c)).alias(c) for c in cols], F.lit(change).alias(CHANGE_COL))
