@@ -62,13 +62,31 @@ def expand_copies(counted: DataFrame, copies_col: str = _COPIES, chunk: int = EX
     return chunks.select(*cols, F.explode(F.sequence(F.lit(1), size)).alias("_i")).select(*cols)
 
 
-def signed_counts(changes: DataFrame, upto: int, cols: list[str] = USAGE_COLUMNS) -> DataFrame:
-    """Per distinct row: adds minus removes with version <= upto, as column `_copies`."""
-    return (
-        changes.where(F.col(VERSION_COL) <= F.lit(upto))
-        .groupBy(*cols)
-        .agg(F.sum(change_sign()).alias(_COPIES))
-    )
+def signed_counts(
+    changes: DataFrame,
+    upto: int,
+    cols: list[str] = USAGE_COLUMNS,
+    base: DataFrame | None = None,
+    base_version: int | None = None,
+) -> DataFrame:
+    """Per distinct row: adds minus removes with version <= upto, as column `_copies`.
+
+    With `base`, a snapshot of signed counts (the row's columns and `_copies`) taken at
+    `base_version`, only the changes after that version are read and added to it.
+    """
+    v = F.col(VERSION_COL)
+    recent = changes.where(v <= F.lit(upto))
+    if base is not None:
+        recent = recent.where(v > F.lit(base_version))
+    signed = recent.select(*cols, change_sign().alias(_COPIES))
+    if base is not None:
+        signed = base.select(*cols, F.col(_COPIES).cast("long")).unionByName(signed)
+    return signed.groupBy(*cols).agg(F.sum(_COPIES).alias(_COPIES))
+
+
+def rows_from_counts(counted: DataFrame, cols: list[str] = USAGE_COLUMNS) -> DataFrame:
+    """The rows with a positive signed count, one per copy."""
+    return expand_copies(counted.where(F.col(_COPIES) > 0).select(*cols, _COPIES)).select(*cols)
 
 
 def table_at_version(
@@ -77,8 +95,7 @@ def table_at_version(
     """The table as it stood at version n, one row per occurrence, duplicates kept."""
     if check:
         require_version(versions, n)
-    counted = signed_counts(changes, n, cols).where(F.col(_COPIES) > 0)
-    return expand_copies(counted).select(*cols)
+    return rows_from_counts(signed_counts(changes, n, cols), cols)
 
 
 def version_diff(

@@ -2,7 +2,9 @@
 
 `changes/` holds whole rows tagged `add` or `remove`, partitioned by the version that
 made them; `versions/` holds one commit record per version, also partitioned by
-version. A commit writes its change rows first and its record second, each with a
+version; `snapshots/` optionally holds, per snapshot version, the signed count of every
+distinct row, so reading a later version starts from the newest snapshot at or before it
+and replays only the changes after it. A commit writes its change rows first and its record second, each with a
 dynamic partition overwrite of that version only, so a retried commit replaces a
 partial attempt and readers never see change rows of an unrecorded version: the table
 at version n only reads change rows with version <= n, and n is always recorded.
@@ -32,7 +34,8 @@ from churnlens.operators.versioning import (
     latest_version,
     require_version,
     restore_changes,
-    table_at_version,
+    rows_from_counts,
+    signed_counts,
     table_history,
     version_diff,
 )
@@ -59,6 +62,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.changes_path = f"{self.root}/changes"
         self.versions_path = f"{self.root}/versions"
+        self.snapshots_path = f"{self.root}/snapshots"
 
     # ---- creation -------------------------------------------------------------------
 
@@ -89,11 +93,14 @@ class VersionedTable:
         partition_overwrite(records, table.versions_path, [VERSION_COL])
         return table
 
-    def exists(self) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.versions_path)
-        return path.getFileSystem(jsc.hadoopConfiguration()).exists(path)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        path, fs = self._fs_path(self.versions_path)
+        return fs.exists(path)
 
     # ---- reading --------------------------------------------------------------------
 
@@ -111,13 +118,56 @@ class VersionedTable:
     def at_version(self, n: int, keys: DataFrame | None = None) -> DataFrame:
         """The table at version n; with `keys`, only the rows of those customers (read through a semi-join)."""
         require_version(self.versions(), n)
+        return rows_from_counts(self._counts(n, keys))
+
+    def _counts(self, n: int, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """Signed copies per distinct row at version n, from the newest snapshot at or before n.
+
+        `keys` and the row condition `where` are applied to the snapshot and the log before
+        anything is aggregated, since the count of a row depends on that row alone.
+        """
         changes = self.changes()
+        base_version = max((v for v in self.snapshot_versions() if v <= n), default=None)
+        base = None if base_version is None else self._snapshot(base_version)
+        if where is not None:
+            changes = changes.where(where)
+            base = None if base is None else base.where(where)
         if keys is not None:
-            changes = changes.join(broadcast_if_small(keys.select(*CUSTOMER_KEY).distinct()), CUSTOMER_KEY, "left_semi")
-        return table_at_version(changes, self.versions(), n, check=False)
+            wanted = broadcast_if_small(keys.select(*CUSTOMER_KEY).distinct())
+            changes = changes.join(wanted, CUSTOMER_KEY, "left_semi")
+            base = None if base is None else base.join(wanted, CUSTOMER_KEY, "left_semi")
+        return signed_counts(changes, n, USAGE_COLUMNS, base, base_version)
+
+    # ---- snapshots ------------------------------------------------------------------
+
+    def snapshot_versions(self) -> list[int]:
+        """Versions that have a committed snapshot, from the folder listing (no Spark job)."""
+        path, fs = self._fs_path(self.snapshots_path)
+        if not fs.exists(path):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+        return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{VERSION_COL}="))
+
+    def _snapshot(self, n: int) -> DataFrame:
+        schema = T.StructType(
+            list(CHANGES_SCHEMA.fields[2:]) + [T.StructField("_copies", T.LongType()), T.StructField(VERSION_COL, T.LongType())]
+        )
+        return self.spark.read.schema(schema).parquet(self.snapshots_path).where(F.col(VERSION_COL) == n).drop(VERSION_COL)
+
+    def snapshot(self, n: int | None = None) -> int:
+        """Store the signed count of every distinct row at version n (default: the latest).
+
+        Later reads replay only the changes after the snapshot. Writing the same snapshot
+        again replaces it.
+        """
+        n = self.latest_version() if n is None else n
+        require_version(self.versions(), n)
+        counts = self._counts(n).where(F.col("_copies") != 0).withColumn(VERSION_COL, F.lit(n).cast("long"))
+        partition_overwrite(counts, self.snapshots_path, [VERSION_COL])
+        return n
 
     def current(self) -> DataFrame:
-        return self.at_version(self.latest_version())
+        return rows_from_counts(self._counts(self.latest_version()))
 
     def history(self) -> DataFrame:
         return table_history(self.changes(), self.versions())
@@ -161,10 +211,8 @@ class VersionedTable:
         version arithmetic: only matching rows are counted.
         """
         latest = self.latest_version()
-        changes = self.changes()
-        if predicate is not None:
-            changes = changes.where(F.coalesce(predicate, F.lit(False)))
-        removed = table_at_version(changes, self.versions(), latest, check=False).withColumn(CHANGE_COL, F.lit(REMOVE))
+        condition = None if predicate is None else F.coalesce(predicate, F.lit(False))
+        removed = rows_from_counts(self._counts(latest, where=condition)).withColumn(CHANGE_COL, F.lit(REMOVE))
         params = {"predicate": description} if description else ({} if predicate is None else {"predicate": str(predicate)})
         return self._commit(latest + 1, removed, "DELETE", params, committed_by)
 

@@ -150,3 +150,21 @@ def test_compaction_keeps_rows_and_file_limit(spark, scratch):
     back = spark.read.schema(USAGE_SCHEMA).parquet(scratch)
     assert bag(back) == bag(df)
     assert len(back.inputFiles()) <= 4
+
+
+def test_snapshot_reads_match_log_replay(spark, scratch):
+    rows = [usage_row(1, "a"), usage_row(1, "a"), usage_row(2, "b"), usage_row(3, None, state=None)]
+    table = VersionedTable.create(spark, scratch, usage(spark, rows))
+    table.delete(F.col("area_code") == 2, description="area_code = 2")
+    before = {v: bag(table.at_version(v)) for v in (0, 1)}
+    assert table.snapshot() == 1 and table.snapshot_versions() == [1]
+    updates = spark.createDataFrame([(1, 1, "a", 9.0, 9.0, 9.0, None)], UPDATES_DDL)
+    table.merge_batches(updates)
+    table.delete(F.col("state").isNull(), description="state IS NULL")
+    assert {v: bag(table.at_version(v)) for v in (0, 1)} == before
+    assert table.snapshot(2) == 2
+    from churnlens.operators.versioning import table_at_version as replay
+
+    for v in range(4):
+        assert bag(table.at_version(v)) == bag(replay(table.changes(), table.versions(), v))
+    assert [r["total_day_minutes"] for r in table.current().collect()] == [9.0, 9.0]
