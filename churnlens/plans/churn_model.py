@@ -77,6 +77,14 @@ def save_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage int, stage_class string, uid string, model_path string")
 
 
+def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each of the 13 features in a trained churn forest, in feature order (they sum to 1)."""
+    run, _ = run_training(spark, data_dir)
+    importances = run.model.stages[-1].featureImportances.toArray().tolist()
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(run.record["features"], importances))]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
+
+
 def score_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows of a training run scored by its forest: probabilities and predicted label."""
     run, _ = run_training(spark, data_dir)

@@ -63,6 +63,17 @@ def restore_usage_version(spark: SparkSession, data_dir: str, n: int = 1) -> Dat
     return table.version_changes(version).select(VERSION_COL, CHANGE_COL, *USAGE_COLUMNS, "copies")
 
 
+def snapshot_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the latest version of the managed usage table, then read that version through the snapshot.
+
+    Later time travel starts from the snapshot and replays only newer changes, so its
+    cost stops growing with the length of the change history.
+    """
+    table = _copy_of_log(spark, data_dir)
+    table.snapshot()
+    return table.current()
+
+
 def _usage_table(spark: SparkSession, data_dir: str) -> VersionedTable:
     return VersionedTable.create(spark, new_work_dir(spark, "usage_table"), read_usage(spark, data_dir))
 

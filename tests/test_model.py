@@ -85,3 +85,10 @@ def test_streaming_merge_resumes_without_reapplying(spark, sf0001, scratch):
     again = table.merge_batches(spark.read.parquet(f"{sf0001}/usage_updates.parquet"))
     assert again == [] and table.latest_version() == versions
     assert sorted(map(tuple, table.current().collect()), key=repr) == rows
+
+
+def test_feature_importances_cover_the_13_features(spark, sf001):
+    rows = churn_model.forest_feature_importances(spark, sf001).collect()
+    assert [r["position"] for r in rows] == list(range(13))
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert all(r["importance"] >= 0 for r in rows)
