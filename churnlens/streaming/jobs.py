@@ -115,9 +115,15 @@ def stream_checkout_counts_by_hour(spark: SparkSession, data_dir: str, out_dir:
 
 
 def stream_usage_updates_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the correction batches into a versioned copy of the usage table and read its latest version."""
+    """Stream the correction batches into a versioned copy of the usage table and read its latest version.
+
+    Started again on the same folder, the job reopens the table and its checkpoint and
+    applies only batches it has not recorded.
+    """
     out = out_dir or new_work_dir(spark, "usage_merge_stream")
-    table = VersionedTable.create(spark, f"{out}/table", read_usage(spark, data_dir))
+    table = VersionedTable(spark, f"{out}/table")
+    if not table.exists():
+        table = VersionedTable.create(spark, f"{out}/table", read_usage(spark, data_dir))
     schema = read_table(spark, data_dir, "usage_updates").schema
     updates = read_stream(spark, data_dir, schema, "usage_updates.parquet")
     run_until_caught_up(usage_merge_stream(updates, table, f"{out}/checkpoint"))

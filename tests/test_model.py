@@ -85,6 +85,8 @@ def test_streaming_merge_resumes_without_reapplying(spark, sf0001, scratch):
     again = table.merge_batches(spark.read.parquet(f"{sf0001}/usage_updates.parquet"))
     assert again == [] and table.latest_version() == versions
     assert sorted(map(tuple, table.current().collect()), key=repr) == rows
+    resumed = streaming.stream_usage_updates_merge(spark, sf0001, out_dir=scratch)
+    assert sorted(map(tuple, resumed.collect()), key=repr) == rows and table.latest_version() == versions
 
 
 def test_feature_importances_cover_the_13_features(spark, sf001):
