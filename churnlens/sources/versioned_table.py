@@ -249,7 +249,7 @@ class VersionedTable:
         before it are committed and MergeConflictError is raised for it.
         """
         done = self._merged_batches()
-        pending = updates.join(done, batch_col, "left_anti") if done is not None else updates
+        pending = updates.where(~F.col(batch_col).isin(done)) if done else updates
         per_key = batch_key_updates(pending, keys, set_cols, batch_col)
         batch_ids = [r[0] for r in pending.select(batch_col).distinct().orderBy(batch_col).collect()]
         if not batch_ids:
@@ -278,8 +278,8 @@ class VersionedTable:
             raise MergeConflictError(bad)
         return [v for _, v in mapping]
 
-    def _merged_batches(self) -> DataFrame | None:
+    def _merged_batches(self) -> list[int]:
+        """Batch ids already recorded by MERGE versions; one value per version, so a short list."""
         batch = F.get_json_object("parameters", f"$.{BATCH_COL}").cast("long")
-        return self.versions().where(F.col("operation") == "MERGE").select(batch.alias(BATCH_COL)).where(
-            F.col(BATCH_COL).isNotNull()
-        )
+        recorded = self.versions().where(F.col("operation") == "MERGE").select(batch.alias(BATCH_COL))
+        return [r[0] for r in recorded.where(F.col(BATCH_COL).isNotNull()).collect()]
