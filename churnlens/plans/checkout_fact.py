@@ -117,6 +117,16 @@ def to_fact_rows(events: DataFrame, extra_bot_tokens: tuple[str, ...] = ()) -> D
     return events.select(*[expr.alias(name) for name, expr in fact_columns(extra_bot_tokens)])
 
 
+def clustered_by_hour(facts: DataFrame) -> DataFrame:
+    """Fact rows range-partitioned by partition columns and a hash of event_id.
+
+    For loads that span many hours: each task then holds a contiguous slice of one or two
+    hours, so it writes one or two files instead of one per hour it happens to see, and
+    the sampled range bounds split a busy hour over several tasks of even size.
+    """
+    return facts.repartitionByRange(*[F.col(c) for c in FACT_PARTITIONS], F.xxhash64("event_id"))
+
+
 def filter_hour(events: DataFrame, date: str, hour: str) -> DataFrame:
     """Rows that landed in one date and hour, compared as exact text."""
     return events.where((F.col("event_date") == F.lit(date)) & (F.col("event_hour") == F.lit(hour)))
@@ -134,7 +144,8 @@ def load_checkout_fact(events: DataFrame, path: str, date: str, hour: str) -> No
 
 def load_checkout_fact_day(events: DataFrame, path: str, date: str) -> None:
     """Build and write all landing hours of one date in one job, each hour partition replaced on its own."""
-    partition_overwrite(to_fact_rows(events.where(F.col("event_date") == F.lit(date))), path, FACT_PARTITIONS)
+    day = to_fact_rows(events.where(F.col("event_date") == F.lit(date)))
+    partition_overwrite(clustered_by_hour(day), path, FACT_PARTITIONS)
 
 
 def _fact_path(spark: SparkSession, fact_path: str | None) -> str:
@@ -171,7 +182,7 @@ def backfill_checkout_fact_day(
 def checkout_fact_partition_counts(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
     """Load every landing hour, then count rows, bot rows, mobile rows and distinct events per partition."""
     path = _fact_path(spark, fact_path)
-    partition_overwrite(to_fact_rows(read_checkout_events(spark, data_dir)), path, FACT_PARTITIONS)
+    partition_overwrite(clustered_by_hour(to_fact_rows(read_checkout_events(spark, data_dir))), path, FACT_PARTITIONS)
     return (
         read_fact(spark, path)
         .groupBy(*FACT_PARTITIONS)
