@@ -18,8 +18,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranges the distinct scores are cut into for the exact area.
+# Ranges the distinct scores are cut into for the exact area: at least this many, and
+# more as the number of distinct scores grows, so one range's window stays small.
 EXACT_RANGES = 64
+SCORES_PER_RANGE = 1_000_000
+MAX_RANGES = 100_000
 # Relative rank error of the quantiles that cut scores into bins or ranges.
 SPLIT_ERROR = 1e-4
 
@@ -72,9 +75,17 @@ def _area(per_key: DataFrame, order: str, within: str | None = None) -> DataFram
     )
 
 
-def exact_auc(df: DataFrame, score: str, label: str, ranges: int = EXACT_RANGES) -> DataFrame:
-    """One row: the exact area (ties count half; NULL when a class is absent), positives, negatives."""
+def exact_auc(df: DataFrame, score: str, label: str, ranges: int | None = None) -> DataFrame:
+    """One row: the exact area (ties count half; NULL when a class is absent), positives, negatives.
+
+    Without `ranges`, the number of score ranges follows the number of distinct scores
+    (one range per million, between 64 and 100,000); the split points and the per-range
+    totals are bounded by that number, so the broadcast of the totals is bounded too.
+    """
     per_score = _per_score(_labelled(df, score, label))
+    if ranges is None:
+        distinct_scores = per_score.count()
+        ranges = min(MAX_RANGES, max(EXACT_RANGES, -(-distinct_scores // SCORES_PER_RANGE)))
     ranged = _bucket(per_score, "score", _splits(per_score, "score", ranges), "_range")
     per_range = ranged.groupBy("_range").agg(F.sum("neg").alias("_range_neg"))
     w = Window.orderBy("_range")
