@@ -134,7 +134,8 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save the fitted pipeline; fails if `path` already holds something."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from churnlens.functions.clickstream import bot_flag, parse_event_time
 from churnlens.plans.checkout_fact import read_fact, to_fact_rows
 from churnlens.schemas import CHECKOUT_SCHEMA, FACT_PARTITIONS, FACT_REPORT_COLUMNS
-from churnlens.sources.sinks import DEFAULT_CODEC
+from churnlens.sources.sinks import DEFAULT_CODEC, partition_overwrite
 from churnlens.sources.tables import read_table, read_usage
 from churnlens.sources.versioned_table import VersionedTable
 from churnlens.workspace import new_work_dir
@@ -67,8 +67,9 @@ def hourly_counts_stream(events: DataFrame, sink_path: str, checkpoint: str) ->
     """Running counts of rows and bot rows per event-time hour, late rows included.
 
     No watermark is set, so no row is ever dropped for lateness; the state is one row
-    per hour of event time. Each micro-batch rewrites the sink with the full, updated
-    counts, which makes a replayed batch harmless.
+    per hour of event time. Each micro-batch writes the full, updated counts into its own
+    `epoch` partition of the sink (a replayed micro-batch replaces only its own epoch), and
+    `read_hourly_counts` reads the newest epoch. Nothing written earlier is deleted.
     """
     ts = parse_event_time()
     counts = (
@@ -79,12 +80,27 @@ def hourly_counts_stream(events: DataFrame, sink_path: str, checkpoint: str) ->
         .select(F.col("window.start").alias("window_start"), "rows", "bot_rows")
     )
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").option("compression", DEFAULT_CODEC).parquet(sink_path)
+    def write(batch: DataFrame, epoch: int) -> None:
+        partition_overwrite(batch.withColumn("epoch", F.lit(epoch).cast("long")), sink_path, ["epoch"])
 
     return counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
+def read_hourly_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The counts of the newest committed micro-batch of an hourly-counts sink."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in (fs.listStatus(path) if fs.exists(path) else [])
+        if st.isDirectory() and st.getPath().getName().startswith("epoch=")
+    ]
+    schema = f"{COUNTS_SCHEMA_DDL}, epoch bigint"
+    counts = spark.read.schema(schema).parquet(sink_path) if epochs else spark.createDataFrame([], schema)
+    return counts.where(F.col("epoch") == F.lit(max(epochs, default=-1))).drop("epoch")
+
+
 def usage_merge_stream(updates: DataFrame, table: VersionedTable, checkpoint: str) -> DataStreamWriter:
     """Merge each arriving correction batch into the versioned usage table, once.
 
@@ -111,7 +127,7 @@ def stream_checkout_counts_by_hour(spark: SparkSession, data_dir: str, out_dir:
     out = out_dir or new_work_dir(spark, "checkout_counts_stream")
     events = read_stream(spark, data_dir, CHECKOUT_SCHEMA, "checkout_events.parquet")
     run_until_caught_up(hourly_counts_stream(events, f"{out}/counts", f"{out}/checkpoint"))
-    return spark.read.schema(COUNTS_SCHEMA_DDL).parquet(f"{out}/counts")
+    return read_hourly_counts(spark, f"{out}/counts")
 
 
 def stream_usage_updates_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

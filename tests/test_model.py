@@ -94,3 +94,9 @@ def test_feature_importances_cover_the_13_features(spark, sf001):
     assert [r["position"] for r in rows] == list(range(13))
     assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
     assert all(r["importance"] >= 0 for r in rows)
+
+
+def test_hourly_counts_resume_from_checkpoint(spark, sf0001, scratch):
+    first = sorted(map(tuple, streaming.stream_checkout_counts_by_hour(spark, sf0001, out_dir=scratch).collect()))
+    again = sorted(map(tuple, streaming.stream_checkout_counts_by_hour(spark, sf0001, out_dir=scratch).collect()))
+    assert first == again and sum(r[1] for r in first) > 0
