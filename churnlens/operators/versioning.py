@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.schemas import CHANGE_COL, USAGE_COLUMNS, VERSION_COL
+from churnlens.schemas import CHANGE_COL, CUSTOMER_KEY, USAGE_COLUMNS, VERSION_COL
+from churnlens.workspace import BROADCAST_ROW_LIMIT, has_at_most
 
 ADD = "add"
 REMOVE = "remove"
@@ -90,12 +91,58 @@ def rows_from_counts(counted: DataFrame, cols: list[str] = USAGE_COLUMNS) -> Dat
 
 
 def table_at_version(
-    changes: DataFrame, versions: DataFrame, n: int, cols: list[str] = USAGE_COLUMNS, check: bool = True
+    changes: DataFrame,
+    versions: DataFrame,
+    n: int,
+    cols: list[str] = USAGE_COLUMNS,
+    check: bool = True,
+    keys: list[str] | None = CUSTOMER_KEY,
+    base: DataFrame | None = None,
+    base_version: int | None = None,
 ) -> DataFrame:
-    """The table as it stood at version n, one row per occurrence, duplicates kept."""
+    """The table as it stood at version n, one row per occurrence, duplicates kept.
+
+    Only rows of customers (`keys`) that lost a row need the multiset arithmetic; every
+    other added row is simply in the table. When the set of such customers is proven
+    small, it is broadcast: untouched rows stream through an anti-join with no shuffle and
+    only touched customers are counted. Otherwise every row is counted. `base` is an
+    optional snapshot of signed counts taken at `base_version` (see signed_counts).
+    """
     if check:
         require_version(versions, n)
-    return rows_from_counts(signed_counts(changes, n, cols), cols)
+    v = F.col(VERSION_COL)
+    recent = changes.where(v <= F.lit(n))
+    if base is not None:
+        recent = recent.where(v > F.lit(base_version))
+    if keys:
+        touched = recent.where(F.col(CHANGE_COL) == REMOVE).select(*keys)
+        if base is not None:
+            touched = touched.unionByName(base.where(F.col(_COPIES) < 0).select(*keys))
+        touched = touched.distinct().select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
+        if has_at_most(touched, BROADCAST_ROW_LIMIT):
+            return _rows_split_by_touched(recent, F.broadcast(touched), n, cols, keys, base, base_version)
+    return rows_from_counts(signed_counts(recent, n, cols, base, base_version), cols)
+
+
+def _rows_split_by_touched(
+    recent: DataFrame,
+    touched: DataFrame,
+    n: int,
+    cols: list[str],
+    keys: list[str],
+    base: DataFrame | None,
+    base_version: int | None,
+) -> DataFrame:
+    on = [F.col(k).eqNullSafe(F.col(f"_touched_{k}")) for k in keys]
+    plain = recent.where(F.col(CHANGE_COL) == ADD).join(touched, on, "left_anti").select(*cols)
+    counted_recent = recent.join(touched, on, "left_semi")
+    counted_base = None
+    if base is not None:
+        untouched_base = base.join(touched, on, "left_anti").where(F.col(_COPIES) > 0)
+        plain = plain.unionByName(expand_copies(untouched_base.select(*cols, _COPIES)))
+        counted_base = base.join(touched, on, "left_semi")
+    counted = rows_from_counts(signed_counts(counted_recent, n, cols, counted_base, base_version), cols)
+    return plain.unionByName(counted)
 
 
 def version_diff(

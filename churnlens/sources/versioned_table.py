@@ -36,6 +36,7 @@ from churnlens.operators.versioning import (
     restore_changes,
     rows_from_counts,
     signed_counts,
+    table_at_version,
     table_history,
     version_diff,
 )
@@ -118,13 +119,13 @@ class VersionedTable:
     def at_version(self, n: int, keys: DataFrame | None = None) -> DataFrame:
         """The table at version n; with `keys`, only the rows of those customers (read through a semi-join)."""
         require_version(self.versions(), n)
-        return rows_from_counts(self._counts(n, keys))
+        return self._rows(n, keys)
 
-    def _counts(self, n: int, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """Signed copies per distinct row at version n, from the newest snapshot at or before n.
+    def _sources(self, n: int, keys: DataFrame | None = None, where: Column | None = None):
+        """The change log and the newest snapshot at or before n, narrowed by `keys` and `where`.
 
-        `keys` and the row condition `where` are applied to the snapshot and the log before
-        anything is aggregated, since the count of a row depends on that row alone.
+        Both narrowings are applied before anything is aggregated, since the count of a row
+        depends on that row alone.
         """
         changes = self.changes()
         base_version = max((v for v in self.snapshot_versions() if v <= n), default=None)
@@ -136,6 +137,15 @@ class VersionedTable:
             wanted = broadcast_if_small(keys.select(*CUSTOMER_KEY).distinct())
             changes = changes.join(wanted, CUSTOMER_KEY, "left_semi")
             base = None if base is None else base.join(wanted, CUSTOMER_KEY, "left_semi")
+        return changes, base, base_version
+
+    def _rows(self, n: int, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        changes, base, base_version = self._sources(n, keys, where)
+        return table_at_version(changes, None, n, check=False, base=base, base_version=base_version)
+
+    def _counts(self, n: int) -> DataFrame:
+        """Signed copies per distinct row at version n, from the newest snapshot at or before n."""
+        changes, base, base_version = self._sources(n)
         return signed_counts(changes, n, USAGE_COLUMNS, base, base_version)
 
     # ---- snapshots ------------------------------------------------------------------
@@ -167,7 +177,7 @@ class VersionedTable:
         return n
 
     def current(self) -> DataFrame:
-        return rows_from_counts(self._counts(self.latest_version()))
+        return self._rows(self.latest_version())
 
     def history(self) -> DataFrame:
         return table_history(self.changes(), self.versions())
@@ -212,7 +222,7 @@ class VersionedTable:
         """
         latest = self.latest_version()
         condition = None if predicate is None else F.coalesce(predicate, F.lit(False))
-        removed = rows_from_counts(self._counts(latest, where=condition)).withColumn(CHANGE_COL, F.lit(REMOVE))
+        removed = self._rows(latest, where=condition).withColumn(CHANGE_COL, F.lit(REMOVE))
         params = {"predicate": description} if description else ({} if predicate is None else {"predicate": str(predicate)})
         return self._commit(latest + 1, removed, "DELETE", params, committed_by)
 
