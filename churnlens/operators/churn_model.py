@@ -28,6 +28,10 @@ from churnlens.sources.sinks import partition_overwrite
 
 EXPERIMENT = "churn_random_forest"
 SPLIT_WEIGHTS = (0.7, 0.3)
+# Partitions the training rows are laid out in before splitting and fitting. The random
+# split and the forest's bootstrap both draw per partition, so a fixed layout makes a
+# training run repeatable on any cluster; raise it for very large tables.
+TRAINING_PARTITIONS = 64
 SPLIT_SEED = 42
 MAX_DEPTH = 10
 NUM_TREES = 10
@@ -99,6 +103,14 @@ def keyed_split(df: DataFrame, seed: int = SPLIT_SEED, share: float = SPLIT_WEIG
     )
 
 
+def fixed_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """df hash-partitioned by customer key into a fixed number of partitions, each sorted by every column.
+
+    The layout then depends only on the rows, not on how they were read or coalesced.
+    """
+    return df.repartition(partitions, *CUSTOMER_KEY).sortWithinPartitions(*df.columns)
+
+
 def random_split(df: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
     """Train and test rows drawn at random, as the original job draws them."""
     train, test = df.randomSplit(list(weights), seed=seed)
@@ -164,18 +176,23 @@ def train_churn_forest(
     seed: int = SPLIT_SEED,
     experiment: str = EXPERIMENT,
 ) -> TrainingRun:
-    """Fit on the training rows only, evaluate on the test rows only, save the model."""
-    rows = eligible(usage, features)
-    left_out = usage.where(~(features_complete(features) & F.col(CHURN_LABEL).isNotNull())).count()
-    train, test = keyed_split(rows, seed) if keyed else random_split(rows, seed=seed)
-    train = train.persist()
+    """Fit on the training rows only, evaluate on the test rows only, save the model.
+
+    The input is persisted (memory and disk) for the run: it is counted, split, fitted
+    and evaluated, and would otherwise be recomputed for each of those jobs.
+    """
+    usage = fixed_layout(usage).persist()
     try:
+        rows = eligible(usage, features)
+        left_out = usage.where(~(features_complete(features) & F.col(CHURN_LABEL).isNotNull())).count()
+        train, test = keyed_split(rows, seed) if keyed else random_split(rows, seed=seed)
         train_rows = train.count()
         model = churn_pipeline(features, max_depth, num_trees, seed).fit(train)
+        scored = score(model, test)
+        evaluated = exact_auc(scored.select(churn_probability().alias("p"), CHURN_LABEL), "p", CHURN_LABEL).first()
+        test_rows = test.count()
     finally:
-        train.unpersist()
-    scored = score(model, test)
-    evaluated = exact_auc(scored.select(churn_probability().alias("p"), CHURN_LABEL), "p", CHURN_LABEL).first()
+        usage.unpersist()
     save_model(model, model_path)
     record = {
         "experiment": experiment,
@@ -185,7 +202,7 @@ def train_churn_forest(
         "features": list(features),
         "seed": seed,
         "train_rows": train_rows,
-        "test_rows": test.count(),
+        "test_rows": test_rows,
         "left_out_rows": left_out,
         "auc": evaluated["auc"],
         "model_path": model_path,
