@@ -2,7 +2,7 @@
 
 The usage export has 21 columns in a fixed file order; the churn model reads 13
 of them in a fixed order; the checkout fact table has 66 columns in insert
-order. These lists are the contract between the jobs of this package.
+order. These lists fix the column layout every job relies on.
 """
 
 from __future__ import annotations

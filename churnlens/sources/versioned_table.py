@@ -34,7 +34,6 @@ from churnlens.operators.versioning import (
     latest_version,
     require_version,
     restore_changes,
-    rows_from_counts,
     signed_counts,
     table_at_version,
     table_history,
