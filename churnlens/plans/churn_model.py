@@ -136,6 +136,33 @@ def predicted_churn_by_spend_band(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def churn_risk_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's churn risk from the trained forest, with spend and whether a row shows churn.
+
+    risk is the mean P(churned = 1) over the customer's rows with all features present;
+    customers without such rows get no risk. A list for retention campaigns.
+    """
+    run, _ = run_training(spark, data_dir)
+    usage = read_usage(spark, data_dir)
+    cols = [*CUSTOMER_KEY, "total_day_charge", "total_eve_charge", "total_night_charge", CHURN_LABEL]
+    scored = score(run.model, usage.where(features_complete())).select(*cols, churn_probability().alias("_p"))
+    rest = usage.where(~features_complete()).select(*cols, F.lit(None).cast("double").alias("_p"))
+    per_customer = scored.unionByName(rest).groupBy(*CUSTOMER_KEY).agg(
+        F.avg("_p").alias("risk"),
+        F.count("_p").alias("scored_rows"),
+        F.sum(row_charge()).alias("total"),
+        F.max(F.when(F.col(CHURN_LABEL) == 1, True).otherwise(False)).alias("churned"),
+    )
+    return per_customer.select(
+        *CUSTOMER_KEY,
+        "risk",
+        "scored_rows",
+        F.col("total").cast("double").alias("total_charges"),
+        spend_band("total").alias("spend_band"),
+        "churned",
+    )
+
+
 def split_usage_keyed(spark: SparkSession, data_dir: str, seed: int = 42, share: float = 0.7) -> DataFrame:
     """Every customer's side, 'train' or 'test', from a hash of its key."""
     customers = read_usage(spark, data_dir).select(*CUSTOMER_KEY).distinct()

@@ -72,6 +72,16 @@ def describe_usage_table(spark: SparkSession, data_dir: str, n: int = 1) -> Data
     return describe_table(spark, table_name)
 
 
+def churn_by_spend_band_compacted(spark: SparkSession, data_dir: str, k: int = DEFAULT_COMPACT_FILES) -> DataFrame:
+    """The churned-customer spend-band report read from a compacted copy of the usage table.
+
+    Compaction sorts rows by customer key into at most k files, so the report's scan
+    reads few, large files; the rows, and so the report, are unchanged.
+    """
+    compacted = compact_usage_table(spark, data_dir, k)
+    return band_report(compacted)
+
+
 def compact_usage_table(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_COMPACT_FILES, out_path: str | None = None
 ) -> DataFrame:
