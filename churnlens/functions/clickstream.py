@@ -4,6 +4,7 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -31,12 +32,24 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _token_match(text: Column, token: str) -> Column:
+    """text LIKE '%token%': a plain substring test, or a regex search when the token holds LIKE wildcards.
+
+    A search for `ia.archiver` finds what LIKE '%ia_archiver%' matches without the
+    backtracking of an anchored '.*ia.archiver.*' over long user agents.
+    """
+    if "_" not in token and "%" not in token:
+        return text.contains(token)
+    pattern = "".join("." if ch == "_" else ".*" if ch == "%" else re.escape(ch) for ch in token)
+    return text.rlike(f"(?s){pattern}")
+
+
 def bot_flag(user_agent: str | Column = "user_agent", extra_tokens: Iterable[str] = ()) -> Column:
     """1 when the user agent contains any bot token (case-sensitive), else 0; NULL gives 0."""
     ua = _col(user_agent)
     cond = None
     for token in [*BOT_TOKENS, *extra_tokens]:
-        term = ua.like(f"%{token}%")
+        term = _token_match(ua, token)
         cond = term if cond is None else cond | term
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")
 

@@ -1,0 +1,25 @@
+"""Bot flags evaluated once per distinct user agent.
+
+Testing a dozen tokens against every row costs a substring search per token over
+user agents that can run past 1,500 characters, while a day of traffic holds few
+distinct agents. The flag is computed on the distinct agents and joined back; the
+agent table is broadcast when a count proves it small, and shuffled otherwise.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnlens.functions.clickstream import bot_flag
+from churnlens.workspace import broadcast_if_small
+
+
+def with_bot_flag(events: DataFrame, extra_tokens: Iterable[str] = (), name: str = "bot_flag", agent: str = "user_agent") -> DataFrame:
+    """events with column `name`, the bot flag of its user agent (0 for NULL)."""
+    agents = events.select(F.col(agent).alias("_agent")).where(F.col("_agent").isNotNull()).distinct()
+    flags = broadcast_if_small(agents.select("_agent", bot_flag("_agent", tuple(extra_tokens)).alias("_flag")))
+    joined = events.join(flags, F.col(agent) == F.col("_agent"), "left")
+    return joined.withColumn(name, F.coalesce(F.col("_flag"), F.lit(0)).cast("int")).drop("_agent", "_flag")

@@ -20,6 +20,7 @@ from churnlens.functions.clickstream import (
     parse_event_time,
     resolved_deal,
 )
+from churnlens.operators.flags import with_bot_flag
 from churnlens.operators.ranking import top_k
 from churnlens.schemas import CHECKOUT_COLUMNS
 from churnlens.sources.tables import read_checkout_events
@@ -41,21 +42,31 @@ def _n() -> F.Column:
 
 
 def bot_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing hour: events, bot events, mobile events and the bot share."""
-    return (
+    """Per landing hour: events, bot events, mobile events and the bot share.
+
+    Rows are first counted per (hour, user agent, os, browser), a partial aggregation
+    that collapses repeated clients map-side, so the flags are evaluated once per
+    distinct client and hour instead of once per row.
+    """
+    clients = (
         _events(spark, data_dir)
-        .groupBy(*LANDING_HOUR)
+        .groupBy(*LANDING_HOUR, "user_agent", "user_agent_os", "browser")
+        .agg(_n().alias("_rows"))
+    )
+    rows = F.col("_rows")
+    return (
+        clients.groupBy(*LANDING_HOUR)
         .agg(
-            _n().alias("events"),
-            F.count_if(bot_flag() == 1).alias("bot_events"),
-            F.count_if(mobile_flag() == 1).alias("mobile_events"),
+            F.sum(rows).alias("events"),
+            F.sum(F.when(bot_flag() == 1, rows).otherwise(F.lit(0))).cast("long").alias("bot_events"),
+            F.sum(F.when(mobile_flag() == 1, rows).otherwise(F.lit(0))).cast("long").alias("mobile_events"),
         )
         .withColumn("bot_share", F.col("bot_events") / F.col("events"))
     )
 
 
 def _human_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _events(spark, data_dir).where(bot_flag() == 0)
+    return with_bot_flag(_events(spark, data_dir)).where(F.col("bot_flag") == 0)
 
 
 def top_deals_by_checkouts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -29,6 +29,11 @@ def test_hourly_fact_load_has_no_shuffle(spark, sf001):
     assert "EqualTo(event_date,2026-03-02)" in text and "EqualTo(event_hour,00)" in text
 
 
+def test_per_agent_flags_broadcast_the_agents(spark, sf001):
+    text = plan(to_fact_rows(filter_hour(read_checkout_events(spark, sf001), "2026-03-02", "00"), per_agent=True))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 JOB_MODULES = [
     "churnlens.plans.usage_reports",
     "churnlens.plans.checkout_reports",
