@@ -124,3 +124,14 @@ def landing_hour_start(event_date: str | Column = "event_date", event_hour: str
         F.lit(0),
         F.lit(0).cast("decimal(8,6)"),
     )
+
+
+def wall_clock_seconds(ts_ntz: str | Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a wall-clock TIMESTAMP_NTZ, the same in every session time zone.
+
+    Differences of these values never gain or lose an hour at a daylight-saving change,
+    unlike differences taken through the session time zone.
+    """
+    t = _col(ts_ntz)
+    days = F.unix_date(t.cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)

@@ -19,6 +19,7 @@ from churnlens.functions.clickstream import (
     mobile_flag,
     parse_event_time,
     resolved_deal,
+    wall_clock_seconds,
 )
 from churnlens.operators.flags import with_bot_flag
 from churnlens.operators.ranking import top_k
@@ -150,9 +151,9 @@ def checkouts_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lateness_hours() -> F.Column:
     """Whole hours from the hour holding event_time to the landing hour."""
-    landed = landing_hour_start()
-    happened = event_hour_start()
-    return F.timestamp_diff("HOUR", happened, landed).cast("int")
+    landed = wall_clock_seconds(landing_hour_start())
+    happened = wall_clock_seconds(event_hour_start())
+    return ((landed - happened) / 3600).cast("int")
 
 
 def checkout_event_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,9 +246,9 @@ def approx_distinct_users_by_deal(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_landing_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of minutes from event time to the end of the landing hour."""
-    happened = parse_event_time()
-    landed_end = landing_hour_start() + F.expr("INTERVAL 1 HOUR")
-    delay = F.timestamp_diff("SECOND", happened, landed_end) / 60.0
+    happened = wall_clock_seconds(parse_event_time())
+    landed_end = wall_clock_seconds(landing_hour_start()) + 3600
+    delay = (landed_end - happened) / 60.0
     qs = F.array(*[F.lit(q) for q in DELAY_QUANTILES])
     delays = _events(spark, data_dir).select(delay.alias("delay")).where(F.col("delay").isNotNull())
     return delays.agg(F.percentile_approx("delay", qs, DELAY_ACCURACY).alias("v")).select(

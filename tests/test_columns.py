@@ -110,3 +110,17 @@ def test_csv_fields(spark):
     assert parsed[1]["churned"] == 1
     assert parsed[2]["account_length"] == 1.0 and parsed[2]["churned"] is None
     assert parsed[3]["area_code"] == 408 and parsed[3]["state"] == "a,b" and parsed[3]["churned"] is None
+
+
+def test_wall_clock_differences_ignore_the_session_time_zone(spark):
+    from churnlens.functions.clickstream import landing_hour_start, wall_clock_seconds
+
+    df = spark.createDataFrame([("2026-03-08 01:13:14", "2026-03-08", "23")], "t string, d string, h string")
+    span = (wall_clock_seconds(landing_hour_start("d", "h")) - wall_clock_seconds(event_hour_start("t"))) / 3600
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/Los_Angeles", "Europe/Berlin"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(span).first()[0] == 22.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
