@@ -22,3 +22,17 @@ def test_hourly_load_from_the_command_line(spark, sf001, scratch, capsys):
     second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     expected = spark.read.parquet(f"{sf001}/checkout_events.parquet").where("event_date = '2026-03-02' AND event_hour = '05'").count()
     assert first["rows"] == second["rows"] == expected
+
+
+def test_other_commands(spark, sf0001, scratch, capsys):
+    assert main(["backfill-checkout-fact-day", "--data-dir", sf0001, "--fact-path", f"{scratch}/fact", "--date", "2026-03-03"]) == 0
+    day = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    expected = spark.read.parquet(f"{sf0001}/checkout_events.parquet").where("event_date = '2026-03-03'").count()
+    assert day["rows"] == expected
+    assert main(["ingest-usage-csv", "--data-dir", sf0001, "--out-path", f"{scratch}/usage"]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["rows"] > 0
+    assert main(["churn-report", "--data-dir", sf0001, "--version", "1"]) == 0
+    assert "$ Spend Amount" in capsys.readouterr().out
+    assert main(["train-churn-model", "--data-dir", sf0001, "--keyed-split", "--out-dir", f"{scratch}/train"]) == 0
+    record = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert record["num_trees"] == 10 and record["runs_path"].endswith("/runs")
