@@ -9,6 +9,16 @@ from pyspark.sql import types as T
 DEFAULT_CODEC = "snappy"
 
 
+def partition_values(files: list[str], column: str) -> list[int]:
+    """Sorted distinct integer values of a partition column, read from data file paths."""
+    marker = f"/{column}="
+    values = set()
+    for f in files:
+        if marker in f:
+            values.add(int(f.split(marker, 1)[1].split("/", 1)[0]))
+    return sorted(values)
+
+
 def partition_overwrite(
     df: DataFrame, path: str, partition_cols: list[str], codec: str = DEFAULT_CODEC
 ) -> None:

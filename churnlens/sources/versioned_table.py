@@ -1,13 +1,15 @@
-"""A versioned usage table kept as two ordinary Parquet tables.
+"""A versioned usage table kept as ordinary Parquet tables.
 
 `changes/` holds whole rows tagged `add` or `remove`, partitioned by the version that
 made them; `versions/` holds one commit record per version, also partitioned by
 version; `snapshots/` optionally holds, per snapshot version, the signed count of every
-distinct row, so reading a later version starts from the newest snapshot at or before it
-and replays only the changes after it. A commit writes its change rows first and its record second, each with a
-dynamic partition overwrite of that version only, so a retried commit replaces a
-partial attempt and readers never see change rows of an unrecorded version: the table
-at version n only reads change rows with version <= n, and n is always recorded.
+distinct row, so reading a later version starts from the newest snapshot at or before
+it and replays only the changes after it.
+
+A commit writes its change rows first and its record second, each with a dynamic
+partition overwrite of that version only, so a retried commit replaces a partial
+attempt and readers never see change rows of an unrecorded version: the table at
+version n only reads change rows with version <= n, and n is always recorded.
 
 One writer at a time is assumed; there is no lock.
 """
@@ -19,6 +21,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from churnlens.operators.merge import (
     BATCH_COL,
@@ -48,7 +51,7 @@ from churnlens.schemas import (
     VERSION_COL,
     VERSIONS_SCHEMA,
 )
-from churnlens.sources.sinks import partition_overwrite
+from churnlens.sources.sinks import partition_overwrite, partition_values
 from churnlens.workspace import broadcast_if_small
 
 WRITER = "churnlens"
@@ -93,14 +96,13 @@ class VersionedTable:
         partition_overwrite(records, table.versions_path, [VERSION_COL])
         return table
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def exists(self) -> bool:
-        path, fs = self._fs_path(self.versions_path)
-        return fs.exists(path)
+        """Whether the folder already holds a table (its commit log can be listed)."""
+        try:
+            self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path).inputFiles()
+        except AnalysisException:
+            return False
+        return True
 
     # ---- reading --------------------------------------------------------------------
 
@@ -150,18 +152,22 @@ class VersionedTable:
     # ---- snapshots ------------------------------------------------------------------
 
     def snapshot_versions(self) -> list[int]:
-        """Versions that have a committed snapshot, from the folder listing (no Spark job)."""
-        path, fs = self._fs_path(self.snapshots_path)
-        if not fs.exists(path):
+        """Versions that have a committed snapshot, from the file listing (no Spark job)."""
+        try:
+            files = self.spark.read.schema(self._snapshot_schema()).parquet(self.snapshots_path).inputFiles()
+        except AnalysisException:
             return []
-        names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-        return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{VERSION_COL}="))
+        return partition_values(files, VERSION_COL)
 
-    def _snapshot(self, n: int) -> DataFrame:
-        schema = T.StructType(
+    @staticmethod
+    def _snapshot_schema() -> T.StructType:
+        return T.StructType(
             list(CHANGES_SCHEMA.fields[2:]) + [T.StructField("_copies", T.LongType()), T.StructField(VERSION_COL, T.LongType())]
         )
-        return self.spark.read.schema(schema).parquet(self.snapshots_path).where(F.col(VERSION_COL) == n).drop(VERSION_COL)
+
+    def _snapshot(self, n: int) -> DataFrame:
+        snapshots = self.spark.read.schema(self._snapshot_schema()).parquet(self.snapshots_path)
+        return snapshots.where(F.col(VERSION_COL) == n).drop(VERSION_COL)
 
     def snapshot(self, n: int | None = None) -> int:
         """Store the signed count of every distinct row at version n (default: the latest).

@@ -9,6 +9,7 @@ picks up only what arrived since.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from churnlens.functions.clickstream import bot_flag, parse_event_time
 from churnlens.plans.checkout_fact import read_fact, to_fact_rows
 from churnlens.schemas import CHECKOUT_SCHEMA, FACT_PARTITIONS, FACT_REPORT_COLUMNS
-from churnlens.sources.sinks import DEFAULT_CODEC, partition_overwrite
+from churnlens.sources.sinks import DEFAULT_CODEC, partition_overwrite, partition_values
 from churnlens.sources.tables import read_table, read_usage
 from churnlens.sources.versioned_table import VersionedTable
 from churnlens.workspace import new_work_dir
@@ -88,16 +89,12 @@ def hourly_counts_stream(events: DataFrame, sink_path: str, checkpoint: str) ->
 
 def read_hourly_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """The counts of the newest committed micro-batch of an hourly-counts sink."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in (fs.listStatus(path) if fs.exists(path) else [])
-        if st.isDirectory() and st.getPath().getName().startswith("epoch=")
-    ]
     schema = f"{COUNTS_SCHEMA_DDL}, epoch bigint"
-    counts = spark.read.schema(schema).parquet(sink_path) if epochs else spark.createDataFrame([], schema)
+    try:
+        counts = spark.read.schema(schema).parquet(sink_path)
+        epochs = partition_values(counts.inputFiles(), "epoch")
+    except AnalysisException:
+        return spark.createDataFrame([], COUNTS_SCHEMA_DDL)
     return counts.where(F.col("epoch") == F.lit(max(epochs, default=-1))).drop("epoch")
 
 
