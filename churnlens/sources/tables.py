@@ -32,6 +32,20 @@ def read_usage_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usage_versions")
 
 
+INPUT_TABLES = ["phone_usage", "usage_csv_lines", "usage_updates", "usage_changes", "usage_versions", "checkout_events"]
+
+
+def register_views(spark: SparkSession, data_dir: str, tables: list[str] = INPUT_TABLES) -> list[str]:
+    """Register the input tables of a data folder as temporary views under their own names.
+
+    SQL written against the tables (`spark.sql("SELECT ... FROM phone_usage ...")`) then
+    runs unchanged, planned by the same optimizer as the DataFrame jobs.
+    """
+    for name in tables:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return tables
+
+
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """A whole catalog table, by qualified name or from the current database."""
     return spark.table(f"{database}.{name}" if database else name)

@@ -48,3 +48,13 @@ def test_sql_over_registered_views(spark, sf0001):
     spark.read.parquet(f"{sf0001}/phone_usage.parquet").createOrReplaceTempView("phone_usage_view")
     got = sql_query(spark, "SELECT count(*) AS n FROM phone_usage_view WHERE churned = :c", {"c": 1}).first()["n"]
     assert got == spark.read.parquet(f"{sf0001}/phone_usage.parquet").where("churned = 1").count()
+
+
+def test_report_sql_over_registered_views_matches_the_job(spark, sf001):
+    from churnlens.plans.reference_sql import reference_sql
+    from churnlens.plans.usage_reports import churn_by_spend_band
+    from churnlens.sources.tables import register_views
+
+    register_views(spark, sf001)
+    via_sql = [tuple(r) for r in spark.sql(reference_sql("churn_by_spend_band")).collect()]
+    assert via_sql == [tuple(r) for r in churn_by_spend_band(spark, sf001).collect()]
