@@ -40,6 +40,7 @@ def test_auc_matches_brute_force(spark):
 def test_keyed_split_matches_md5_rule(spark):
     import hashlib
 
+    # made-up customer keys for the test
     df = spark.createDataFrame([(415, "382-4657"), (408, "")], "area_code int, phone_number string")
     got = [r[0] for r in df.select(keyed_split_score(42)).collect()]
     want = [int(hashlib.md5(f"42|{a}|{p}".encode()).hexdigest()[:8], 16) / 2**32 for a, p in [(415, "382-4657"), (408, "")]]
