@@ -23,12 +23,11 @@ from churnlens.functions.clickstream import (
 )
 from churnlens.operators.flags import with_bot_flag
 from churnlens.operators.ranking import top_k
+from churnlens.operators.sketches import distinct_estimate
 from churnlens.schemas import CHECKOUT_COLUMNS
 from churnlens.sources.tables import read_checkout_events
 
 LANDING_HOUR = ["event_date", "event_hour"]
-# Relative standard deviation asked of HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.02
 # Landing-delay quantiles and the percentile_approx accuracy (rank error 1/accuracy).
 DELAY_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 DELAY_ACCURACY = 100_000
@@ -229,18 +228,18 @@ def approx_distinct_users_by_hour(spark: SparkSession, data_dir: str) -> DataFra
     return (
         _events(spark, data_dir)
         .groupBy(*LANDING_HOUR)
-        .agg(F.approx_count_distinct("user_uuid", DISTINCT_RSD).cast("double").alias("users"))
+        .agg(distinct_estimate("user_uuid").alias("users"))
     )
 
 
 def approx_distinct_users_by_deal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per resolved deal; HyperLogLog sketches merge map-side, so hot deals stay cheap."""
+    """Estimated distinct users per resolved deal; sketches merge map-side, so hot deals stay cheap."""
     return (
         _events(spark, data_dir)
         .select(resolved_deal().alias("deal_permalink"), "user_uuid")
         .where(F.col("deal_permalink") != "")
         .groupBy("deal_permalink")
-        .agg(F.approx_count_distinct("user_uuid", DISTINCT_RSD).cast("double").alias("users"))
+        .agg(distinct_estimate("user_uuid").alias("users"))
     )
 
 

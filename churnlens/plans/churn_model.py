@@ -19,6 +19,7 @@ from churnlens.operators.churn_model import (
     churn_probability,
     feature_array,
     features_complete,
+    fixed_layout,
     keyed_side,
     load_model,
     log_run,
@@ -170,8 +171,12 @@ def split_usage_keyed(spark: SparkSession, data_dir: str, seed: int = 42, share:
 
 
 def split_usage_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of a random 70/30 split of the usage rows, seed 42."""
-    train, test = random_split(read_usage(spark, data_dir))
+    """Row counts of a random 70/30 split of the usage rows, seed 42.
+
+    The rows get the same fixed layout the training job gives them before it splits,
+    so this is the split training would make, on any cluster.
+    """
+    train, test = random_split(fixed_layout(read_usage(spark, data_dir)))
     sides = train.select(F.lit("train").alias("side")).unionByName(test.select(F.lit("test").alias("side")))
     return sides.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
 
