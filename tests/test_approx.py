@@ -74,3 +74,45 @@ def test_random_split_share(spark, data):
     total = sides["train"] + sides["test"]
     assert total == spark.read.parquet(f"{data}/phone_usage.parquet").count()
     assert 0.67 <= sides["train"] / total <= 0.73
+
+
+def test_dedupe_keeps_one_row_from_the_first_landing(spark, data):
+    events = spark.read.parquet(f"{data}/checkout_events.parquet")
+    first = {r[0]: (r[1], r[2]) for r in events.groupBy("event_id").agg(F.min(F.struct("event_date", "event_hour")).alias("f")).select("event_id", "f.*").collect()}
+    kept = checkout_reports.dedupe_checkout_events(spark, data)
+    rows = kept.collect()
+    assert kept.columns == events.columns
+    assert len(rows) == len(first) == len({r["event_id"] for r in rows})
+    assert all((r["event_date"], r["event_hour"]) == first[r["event_id"]] for r in rows)
+    originals = {tuple(r) for r in events.collect()}
+    assert all(tuple(r) in originals for r in rows)
+
+
+def test_predicted_churn_laws(spark, sf001):
+    from churnlens.plans.churn_model import predicted_churn_by_spend_band
+    from churnlens.operators.churn_model import features_complete
+    from churnlens.functions.money import spend_band
+
+    usage = spark.read.parquet(f"{sf001}/phone_usage.parquet")
+    per_customer = usage.groupBy("area_code", "phone_number").agg(
+        F.sum(row_charge()).alias("t"),
+        F.max(features_complete().cast("int")).alias("scored"),
+        F.max((F.col("churned") == 1).cast("int")).alias("churned"),
+    ).where("scored = 1")
+    exact = {r[0]: (r[1], r[2]) for r in per_customer.groupBy(spend_band("t").alias("b")).agg(F.count(F.lit(1)), F.sum("churned")).collect()}
+    got = predicted_churn_by_spend_band(spark, sf001).collect()
+    assert {r["spend_band"]: (r["customers"], r["churned_customers"]) for r in got} == exact
+    assert all(0 <= r["expected_churners"] <= r["customers"] for r in got)
+
+
+def test_training_counts_add_up(spark, sf001):
+    from churnlens.operators.versioning import table_at_version
+    from churnlens.plans.churn_model import run_training
+
+    run, _ = run_training(spark, sf001, keyed=True)
+    changes = spark.read.parquet(f"{sf001}/usage_changes.parquet")
+    versions = spark.read.parquet(f"{sf001}/usage_versions.parquet")
+    total = table_at_version(changes, versions, 1).count()
+    r = run.record
+    assert r["train_rows"] + r["test_rows"] + r["left_out_rows"] == total
+    assert run.test.count() == r["test_rows"]
