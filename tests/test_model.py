@@ -101,3 +101,13 @@ def test_hourly_counts_resume_from_checkpoint(spark, sf0001, scratch):
     first = sorted(map(tuple, streaming.stream_checkout_counts_by_hour(spark, sf0001, out_dir=scratch).collect()))
     again = sorted(map(tuple, streaming.stream_checkout_counts_by_hour(spark, sf0001, out_dir=scratch).collect()))
     assert first == again and sum(r[1] for r in first) > 0
+
+
+def test_reloaded_model_scores_like_the_fitted_one(spark, sf0001):
+    from churnlens.operators.churn_model import churn_probability, features_complete, load_model, score
+
+    run, _ = churn_model.run_training(spark, sf0001)
+    rows = spark.read.parquet(f"{sf0001}/phone_usage.parquet").where(features_complete())
+    before = score(run.model, rows).select("area_code", "phone_number", churn_probability().alias("p"))
+    after = score(load_model(run.record["model_path"]), rows).select("area_code", "phone_number", churn_probability().alias("p"))
+    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
