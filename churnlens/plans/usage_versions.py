@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlens.operators.merge import BATCH_COL
 from churnlens.operators.versioning import latest_version, table_at_version, table_history, version_diff
 from churnlens.schemas import CHANGE_COL, CUSTOMER_KEY, USAGE_COLUMNS, VERSION_COL
-from churnlens.sources.tables import read_table, read_usage, read_usage_changes, read_usage_versions
+from churnlens.sources.tables import read_table, read_usage, read_usage_changes, read_usage_versions, table_path
 from churnlens.sources.versioned_table import VersionedTable
 from churnlens.workspace import broadcast_if_small, new_work_dir
 
@@ -75,7 +75,8 @@ def snapshot_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usage_table(spark: SparkSession, data_dir: str) -> VersionedTable:
-    return VersionedTable.create(spark, new_work_dir(spark, "usage_table"), read_usage(spark, data_dir))
+    """A versioned table whose version 0 is the usage table, adopted in place rather than copied."""
+    return VersionedTable.convert(spark, new_work_dir(spark, "usage_table"), table_path(data_dir, "phone_usage"))
 
 
 def delete_usage_rows(spark: SparkSession, data_dir: str, s: str | None = None) -> DataFrame:

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.schemas import CHANGES_SCHEMA, CHECKOUT_SCHEMA, USAGE_SCHEMA
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where table `name` lives in a data folder (one `<name>.parquet` per table)."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table `name` of a data folder (one `<name>.parquet` per table)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table `name` of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ from churnlens.schemas import (
     CUSTOMER_KEY,
     MERGE_SET_COLUMNS,
     USAGE_COLUMNS,
+    USAGE_SCHEMA,
     VERSION_COL,
     VERSIONS_SCHEMA,
 )
@@ -79,6 +80,20 @@ class VersionedTable:
         table._commit(0, adds, "WRITE", {"mode": "ErrorIfExists"}, committed_by)
         return table
 
+    @classmethod
+    def convert(cls, spark: SparkSession, root: str, base_path: str, committed_by: str = WRITER) -> "VersionedTable":
+        """A new table whose version 0 (CONVERT) is the existing Parquet table at `base_path`, read in place.
+
+        Nothing is copied: only later changes are logged. The base table must not change
+        afterwards; from then on it belongs to this table.
+        """
+        table = cls(spark, root)
+        if table.exists():
+            raise FileExistsError(f"a versioned table already exists at {root}")
+        spark.read.schema(USAGE_SCHEMA).parquet(base_path).inputFiles()
+        table._record([(0, "CONVERT", json.dumps({"base": base_path}, sort_keys=True), committed_by)])
+        return table
+
     @classmethod
     def from_log(cls, spark: SparkSession, root: str, changes: DataFrame, versions: DataFrame) -> "VersionedTable":
         """A new table holding a copy of an existing change log and its version records."""
@@ -107,8 +122,24 @@ class VersionedTable:
     # ---- reading --------------------------------------------------------------------
 
     def changes(self) -> DataFrame:
-        """Every change row: version, change and the 21 usage columns."""
-        return self.spark.read.schema(CHANGES_SCHEMA).parquet(self.changes_path).select(*CHANGES_SCHEMA.fieldNames())
+        """Every change row: version, change and the 21 usage columns (a converted base table as version 0 adds)."""
+        try:
+            logged = self.spark.read.schema(CHANGES_SCHEMA).parquet(self.changes_path).select(*CHANGES_SCHEMA.fieldNames())
+        except AnalysisException:
+            logged = self.spark.createDataFrame([], CHANGES_SCHEMA)
+        base = self._base_path()
+        if base is None:
+            return logged
+        rows = self.spark.read.schema(USAGE_SCHEMA).parquet(base)
+        adds = rows.select(F.lit(0).cast("long").alias(VERSION_COL), F.lit(ADD).alias(CHANGE_COL), *USAGE_COLUMNS)
+        return adds.unionByName(logged)
+
+    def _base_path(self) -> str | None:
+        """The Parquet table a converted table started from, or None."""
+        first = self.versions().where(F.col(VERSION_COL) == 0).select("operation", "parameters").first()
+        if first is None or first["operation"] != "CONVERT":
+            return None
+        return json.loads(first["parameters"])["base"]
 
     def versions(self) -> DataFrame:
         """One commit record per version."""

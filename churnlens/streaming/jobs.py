@@ -18,7 +18,7 @@ from churnlens.functions.clickstream import bot_flag, parse_event_time
 from churnlens.plans.checkout_fact import read_fact, to_fact_rows
 from churnlens.schemas import CHECKOUT_SCHEMA, FACT_PARTITIONS, FACT_REPORT_COLUMNS
 from churnlens.sources.sinks import DEFAULT_CODEC, partition_overwrite, partition_values
-from churnlens.sources.tables import read_table, read_usage
+from churnlens.sources.tables import read_table, table_path
 from churnlens.sources.versioned_table import VersionedTable
 from churnlens.workspace import new_work_dir
 
@@ -136,7 +136,7 @@ def stream_usage_updates_merge(spark: SparkSession, data_dir: str, out_dir: str
     out = out_dir or new_work_dir(spark, "usage_merge_stream")
     table = VersionedTable(spark, f"{out}/table")
     if not table.exists():
-        table = VersionedTable.create(spark, f"{out}/table", read_usage(spark, data_dir))
+        table = VersionedTable.convert(spark, f"{out}/table", table_path(data_dir, "phone_usage"))
     schema = read_table(spark, data_dir, "usage_updates").schema
     updates = read_stream(spark, data_dir, schema, "usage_updates.parquet")
     run_until_caught_up(usage_merge_stream(updates, table, f"{out}/checkpoint"))

@@ -168,3 +168,21 @@ def test_snapshot_reads_match_log_replay(spark, scratch):
     for v in range(4):
         assert bag(table.at_version(v)) == bag(replay(table.changes(), table.versions(), v))
     assert [r["total_day_minutes"] for r in table.current().collect()] == [9.0, 9.0]
+
+
+def test_converted_table_reads_its_base_in_place(spark, scratch):
+    rows = [usage_row(1, "a"), usage_row(1, "a"), usage_row(2, "b"), usage_row(3, None, state=None)]
+    base = f"{scratch}-base"
+    usage(spark, rows).write.parquet(base)
+    table = VersionedTable.convert(spark, scratch, base)
+    assert bag(table.current()) == bag(usage(spark, rows))
+    assert [h["operation"] for h in table.history().collect()] == ["CONVERT"]
+    updates = spark.createDataFrame([(1, 1, "a", 10.0, None, 30.0, None)], UPDATES_DDL)
+    assert table.merge_batches(updates) == [1]
+    table.delete(F.col("area_code") == 2, description="area_code = 2")
+    got = bag(table.current())
+    assert len(got) == 3 and {r[7] for r in got if r[0] == 1} == {10.0}
+    assert bag(table.at_version(0)) == bag(usage(spark, rows))
+    history = {h["version"]: (h["operation"], h["rows_after"]) for h in table.history().collect()}
+    assert history == {0: ("CONVERT", 4), 1: ("MERGE", 4), 2: ("DELETE", 3)}
+    assert bag(spark.read.parquet(base)) == bag(usage(spark, rows))
