@@ -186,3 +186,15 @@ def test_converted_table_reads_its_base_in_place(spark, scratch):
     history = {h["version"]: (h["operation"], h["rows_after"]) for h in table.history().collect()}
     assert history == {0: ("CONVERT", 4), 1: ("MERGE", 4), 2: ("DELETE", 3)}
     assert bag(spark.read.parquet(base)) == bag(usage(spark, rows))
+
+
+def test_existing_table_is_never_overwritten(spark, scratch):
+    rows = [usage_row(1, "a")]
+    table = VersionedTable.create(spark, scratch, usage(spark, rows))
+    base = f"{scratch}-base"
+    usage(spark, rows).write.parquet(base)
+    with pytest.raises(FileExistsError):
+        VersionedTable.create(spark, scratch, usage(spark, rows + rows))
+    with pytest.raises(FileExistsError):
+        VersionedTable.convert(spark, scratch, base)
+    assert bag(table.current()) == bag(usage(spark, rows)) and table.latest_version() == 0
