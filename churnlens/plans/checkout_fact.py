@@ -206,3 +206,30 @@ def checkout_fact_partition_counts(spark: SparkSession, data_dir: str, fact_path
             F.count_distinct("event_id").alias("distinct_events"),
         )
     )
+
+
+def fact_file_layout(spark: SparkSession, fact_path: str) -> DataFrame:
+    """Per fact partition: its number of data files and their total bytes.
+
+    Files are listed with the binaryFile source, reading only paths and lengths, never
+    contents; partition values come from the `event=/dt=/hr=` folders of each path.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(fact_path)
+        .select("path", "length")
+    )
+    parts = [F.regexp_extract("path", f"/{c}=([^/]+)/", 1).alias(c) for c in FACT_PARTITIONS]
+    return files.select(*parts, "length").groupBy(*FACT_PARTITIONS).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")
+    )
+
+
+def checkout_fact_file_layout(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
+    """Load every landing hour, then report how many files, and how many bytes, each partition got."""
+    path = _fact_path(spark, fact_path)
+    facts = to_fact_rows(read_checkout_events(spark, data_dir), per_agent=True)
+    partition_overwrite(clustered_by_hour(facts), path, FACT_PARTITIONS)
+    return fact_file_layout(spark, path)

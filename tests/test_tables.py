@@ -198,3 +198,13 @@ def test_existing_table_is_never_overwritten(spark, scratch):
     with pytest.raises(FileExistsError):
         VersionedTable.convert(spark, scratch, base)
     assert bag(table.current()) == bag(usage(spark, rows)) and table.latest_version() == 0
+
+
+def test_fact_file_layout_lists_every_partition(spark, sf0001, scratch):
+    from churnlens.plans.checkout_fact import checkout_fact_file_layout
+
+    layout = checkout_fact_file_layout(spark, sf0001, fact_path=scratch).collect()
+    events = spark.read.parquet(f"{sf0001}/checkout_events.parquet")
+    hours = {(r[0], r[1]) for r in events.select("event_date", "event_hour").distinct().collect()}
+    assert {(r["dt"], r["hr"]) for r in layout} == hours
+    assert all(r["event"] == "checkout" and r["files"] >= 1 and r["bytes"] > 0 for r in layout)
