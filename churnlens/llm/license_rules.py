@@ -88,7 +88,7 @@ NOTICES = {
     "cc-by-sa-long": ("sharealike", r"creative commons attribution sharealike(?: [1234] [05])?"),
     "cc-by-nc-long": ("noncommercial", r"creative commons attribution noncommercial(?: [1234] [05])?"),
     "openrail": ("openrail", r"(?:creativeml |bigscience )?openrail(?: m)?"),
-}
+}
 
 # Priority and phrasing around a licence's name.
 PHRASINGS = [

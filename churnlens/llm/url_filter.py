@@ -38,7 +38,7 @@ GENERAL_RULES = {
     "*/*.jpg$": "block", "*/*.jpeg$": "block", "*/*.png$": "block", "*/*.gif$": "block", "*/*.css$": "block",
     "*/*.js$": "block", "*/*.zip$": "block", "*/*.exe$": "block", "*/*.mp4$": "block", "*/*.pdf$": "block",
     "*/robots.txt$": "allow",
-}
+}
 
 # Bytes that UTF-8 never uses mark the end of the host and of the path.
 HOST_END, PATH_END = 0xFF, 0xFE
