@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.common import written
 from churnlens.sources.tables import read_table
-from churnlens.workspace import new_work_dir
+from churnlens.workspace import broadcast_if_small, new_work_dir
 
 # Digests of the largest groups, looked up by broadcast so that no group lands in one task.
 BROADCAST_GROUPS = 1000
+# Dropped rows (about 100 bytes each) that may be broadcast; more are joined by a shuffle.
+MARKED_ROWS = 500_000
 
 INDEX_COLUMNS = ["text_sha256", "keep_id", "group_size", "id_copies", "batch"]
 
@@ -101,7 +103,7 @@ def unique_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
         .distinct()
     )
     digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    marked = docs.join(marks, docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left")
+    marked = docs.join(broadcast_if_small(marks, MARKED_ROWS), docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left")
     once = marked.filter(F.col("_kept").isNull()).select(*docs.columns)
     repeated = marked.filter("_kept").dropDuplicates(["_id", "_digest"]).select(*docs.columns)
     return once.unionByName(repeated)

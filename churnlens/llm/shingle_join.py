@@ -50,6 +50,8 @@ SPARE = 0.08
 TEXTS_PER_STEP = 256
 # Members compared with one leader in one group of rows.
 BLOCK_MEMBERS = 1024
+# 64-bit words of sketches compared at once.
+COMPARED_WORDS = 1 << 20
 
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BYTE_CODES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
@@ -101,7 +103,7 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     return sets
 
 
-def most_differences(sizes: int, similarity: int = SIMILARITY) -> int:
+def most_differences(sizes: int | np.ndarray, similarity: int = SIMILARITY) -> int | np.ndarray:
     """In how many shingles similar sets of together `sizes` shingles differ at most."""
     return sizes * (100 - similarity) // (100 + similarity)
 
@@ -256,24 +258,41 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFra
 def pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets in one part's group that lie in different components and whose sketches are near.
 
-    Rows come ordered by key; a group is held as sketches and compared row by row.
+    Rows come ordered by key. The last group of a batch waits for the next one.
     """
-    key, group = None, []
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            if row["key"] != key:
-                key, group = row["key"], []
-            bits = np.frombuffer(row["sketch"], np.uint8)
-            for other in group:
-                n, m = row["n_shingles"], other["n_shingles"]
-                if other["component"] != row["component"] and min(n, m) * 100 >= max(n, m) * SIMILARITY:
-                    size = min(len(bits), len(other["bits"]))
-                    if np.bitwise_count(folded(bits, size) ^ folded(other["bits"], size)).sum() <= most_differences(n + m):
-                        found.append((other["set"], row["set"]))
-            group.append(row | {"bits": bits})
-        columns = zip(*found, strict=True) if found else ([], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+        if batch.num_rows == 0:
+            continue
+        rows = pa.Table.from_batches([*waiting, batch])
+        keys = rows.column("key").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist()]
+        yield near_in_groups(rows.slice(0, cuts[-1]), cuts)
+        waiting = rows.slice(cuts[-1]).to_batches()
+    if waiting:
+        rows = pa.Table.from_batches(waiting)
+        yield near_in_groups(rows, [0, rows.num_rows])
+
+
+def near_in_groups(rows: pa.Table, cuts: list[int]) -> pa.RecordBatch:
+    """The near pairs of every group of rows between two cuts, as (a, b) with a < b."""
+    nodes, components, sizes = (rows.column(c).to_numpy() for c in ("set", "component", "n_shingles"))
+    sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
+    found = [np.zeros((2, 0), np.int64)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        width = min(len(s) for s in sketches[start:end])
+        bits = np.stack([folded(s, width) for s in sketches[start:end]])
+        node, component, size = nodes[start:end], components[start:end], sizes[start:end]
+        step = max(1, COMPARED_WORDS // bits.size)
+        for at in range(0, end - start, step):
+            own = slice(at, at + step)
+            both = size[own, None] + size[None]
+            near = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2) <= most_differences(both)
+            near &= (component[own, None] != component[None]) & (node[own, None] < node[None])
+            near &= np.minimum(size[own, None], size[None]) * 100 >= np.maximum(size[own, None], size[None]) * SIMILARITY
+            a, b = np.nonzero(near)
+            found.append(np.stack([node[own][a], node[b]]))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["a", "b"])
 
 
 def remaining_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
@@ -294,8 +313,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     groups = written(part_groups(known), "sketch_parts")
     to_leaders = groups.filter("set != leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
-    links = written(similar_pairs(written(near_pairs(to_leaders, sets), "near_pairs"), known, sets), "links")
-    others = written(remaining_pairs(groups, connected_components(links), sets), "near_pairs")
+    near = written(near_pairs(to_leaders, sets), "near_pairs")
+    links = written(similar_pairs(near, known, sets), "links")
+    others = written(remaining_pairs(groups, connected_components(links), sets).join(near, ["a", "b"], "left_anti"), "near_pairs")
     links = links.union(similar_pairs(others, known, sets))
     # Documents are nodes of their own: a doc_id may stand for several texts.
     nodes = sets.select("set", "first_id")
