@@ -12,9 +12,10 @@ with no more empty parts than that leaves them out; any other set offers them to
 pair is lost.
 
 Documents with equal sets are one node. Among the nodes that agree on a part each is first
-compared with the smallest; where that leaves several components in one part's group, its
-remaining pairs across components are compared by sketch and then exactly. So no link is
-lost, and a large group of copies costs one comparison per copy.
+compared with the smallest. Where that leaves several components in one part's group, each
+is compared with the nearest sketch of another component, and at last all pairs across
+components that are still near enough. So no link is lost, and a large group of copies
+costs a few comparisons per copy.
 
 Texts are split at ASCII white space after lower-casing A-Z. Text with fewer words than a
 shingle is one shingle; a text without words, or NULL, has none and is linked with nothing.
@@ -24,7 +25,7 @@ document of several texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from math import ceil
 
@@ -131,27 +132,47 @@ def band_limit(band: int) -> int:
     return int(FIRST_BAND * BAND_GROWTH**band)
 
 
-def part_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
-    """Codes of the sketch parts under which a set meets its candidates, in its own band and the next if need be."""
-    band, keys = 0, []
-    while band_limit(band) < len(shingles):
+def bands(count: int, similarity: int = SIMILARITY) -> tuple[int, ...]:
+    """The size bands in which a set of `count` shingles can have a partner."""
+    band = 0
+    while band_limit(band) < count:
         band += 1
-    codes = mixed(shingles)
-    for b in (band, band + 1) if len(shingles) * 100 > band_limit(band) * similarity else (band,):
-        needed = most_differences(2 * band_limit(b), similarity) + 1
-        spare = ceil(needed * SPARE)
-        parts = needed + spare
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        content = np.bitwise_xor.reduceat(codes, starts)
-        filled = part[starts]
-        if parts - len(filled) > spare:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
-            filled, content = np.concatenate([filled, empty]), np.concatenate([content, np.zeros(len(empty), np.uint64)])
-        keys.append(mixed(content ^ mixed(filled + np.uint64(b << 40))))
+    return (band, band + 1) if count * 100 > band_limit(band) * similarity else (band,)
+
+
+def sketch_parts(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The parts a set offers in a band, where their shingles start (-1: none), and how many of them any partner shares."""
+    needed = most_differences(2 * band_limit(band)) + 1
+    spare = ceil(needed * SPARE)
+    parts = needed + spare
+    part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+    filled = part[starts]
+    empty = parts - len(filled)
+    if empty <= spare:
+        return filled, starts, 1 + spare - empty
+    # A partner may leave its empty parts out, but then shares one of the filled ones.
+    missing = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
+    return np.concatenate([filled, missing]), np.concatenate([starts, np.full(empty, -1)]), 1
+
+
+def part_keys(shingles: np.ndarray) -> np.ndarray:
+    """Codes of the sketch parts under which a set meets its candidates."""
+    codes, keys = mixed(shingles), []
+    for band in bands(len(shingles)):
+        parts, starts, _ = sketch_parts(shingles, band)
+        content = np.zeros(len(parts), np.uint64)
+        filled = starts >= 0
+        content[filled] = np.bitwise_xor.reduceat(codes, starts[filled])
+        keys.append(mixed(content ^ mixed(parts + np.uint64(band << 40))))
     return np.concatenate(keys).view(np.int64)
 
 
+def fewest_shared(shingles: np.ndarray) -> int:
+    """How many keys a similar set has in common with this one at least."""
+    return min(sketch_parts(shingles, band)[2] for band in bands(len(shingles))) if len(shingles) else 0
+
+
 def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of the batches with the shingle sets of their last column."""
     for batch in batches:
@@ -161,11 +182,12 @@ def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
 
 
 def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, number of shingles, and the set's code and sketch."""
+    """doc_id, number of shingles, the set's code, the fewest keys a similar set shares with it, and its sketch."""
     for part, sets in steps(batches):
         columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_code(s) for s in sets], pa.int64())]
+        shared = pa.array([fewest_shared(s) for s in sets], pa.int64())
         sketches = pa.array([sketch(s).tobytes() for s in sets], pa.binary())
-        yield pa.RecordBatch.from_arrays([*columns, sketches], names=["doc_id", "n_shingles", "set", "sketch"])
+        yield pa.RecordBatch.from_arrays([*columns, shared, sketches], names=["doc_id", "n_shingles", "set", "shared", "sketch"])
 
 
 def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,26 +277,31 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFra
     return ordered.mapInArrow(compared, "a long, b long")
 
 
-def pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pairs_across(nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of sets in one part's group that lie in different components and whose sketches are near.
 
-    Rows come ordered by key. The last group of a batch waits for the next one.
+    With `nearest`, only the nearest such partner of each set. Rows come ordered by key; the
+    last group of a batch waits for the next one.
     """
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        rows = pa.Table.from_batches([*waiting, batch])
-        keys = rows.column("key").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist()]
-        yield near_in_groups(rows.slice(0, cuts[-1]), cuts)
-        waiting = rows.slice(cuts[-1]).to_batches()
-    if waiting:
-        rows = pa.Table.from_batches(waiting)
-        yield near_in_groups(rows, [0, rows.num_rows])
-
-
-def near_in_groups(rows: pa.Table, cuts: list[int]) -> pa.RecordBatch:
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = pa.Table.from_batches([*waiting, batch])
+            keys = rows.column("key").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist()]
+            yield near_in_groups(rows.slice(0, cuts[-1]), cuts, nearest)
+            waiting = rows.slice(cuts[-1]).to_batches()
+        if waiting:
+            rows = pa.Table.from_batches(waiting)
+            yield near_in_groups(rows, [0, rows.num_rows], nearest)
+
+    return found
+
+
+def near_in_groups(rows: pa.Table, cuts: list[int], nearest: bool) -> pa.RecordBatch:
     """The near pairs of every group of rows between two cuts, as (a, b) with a < b."""
     nodes, components, sizes = (rows.column(c).to_numpy() for c in ("set", "component", "n_shingles"))
     sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
@@ -287,36 +314,56 @@ def near_in_groups(rows: pa.Table, cuts: list[int]) -> pa.RecordBatch:
         for at in range(0, end - start, step):
             own = slice(at, at + step)
             both = size[own, None] + size[None]
-            near = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2) <= most_differences(both)
-            near &= (component[own, None] != component[None]) & (node[own, None] < node[None])
+            differing = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
+            near = (differing <= most_differences(both)) & (component[own, None] != component[None])
             near &= np.minimum(size[own, None], size[None]) * 100 >= np.maximum(size[own, None], size[None]) * SIMILARITY
-            a, b = np.nonzero(near)
-            found.append(np.stack([node[own][a], node[b]]))
+            if nearest:
+                a = np.flatnonzero(near.any(axis=1))
+                b = np.where(near, differing, np.iinfo(np.int64).max)[a].argmin(axis=1)
+            else:
+                a, b = np.nonzero(near & (node[own, None] < node[None]))
+            found.append(np.sort([node[own][a], node[b]], axis=0))
     return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["a", "b"])
 
 
-def remaining_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs worth comparing in groups that still hold several components."""
+def open_groups(groups: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of groups that still hold several components, with their sketches.
+
+    A set in fewer open groups than it would share with a similar set has no partner left.
+    """
     placed = groups.join(components.withColumnRenamed("node", "set"), "set", "left").select("key", "set", F.coalesce("component", "set").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
     # In a group of two the only pair has been compared.
-    still = placed.join(open_keys.filter("low != high AND size > 2").select("key"), "key").join(sets.select("set", "n_shingles", "sketch"), "set")
-    columns = ["key", "set", "component", "n_shingles", "sketch"]
-    return still.select(*columns).repartition("key").sortWithinPartitions("key").mapInArrow(pairs_across, "a long, b long").distinct()
+    is_open = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).filter("low != high AND size > 2")
+    still = placed.select("key", "set").join(is_open.select("key"), "key")
+    enough = still.groupBy("set").count().join(sets, "set").filter("count >= shared").select("set", "n_shingles", "sketch")
+    return still.join(enough, "set")
+
+
+def remaining_pairs(still: DataFrame, components: DataFrame, compared_pairs: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (a, b) worth comparing in open groups, without those compared before."""
+    placed = still.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    ordered = placed.repartition("key").sortWithinPartitions("key")
+    return ordered.mapInArrow(pairs_across(nearest), "a long, b long").distinct().join(compared_pairs, ["a", "b"], "left_anti")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Per row of docs (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
-    described_docs = written(docs.select("doc_id", "text").mapInArrow(described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set long, sketch binary"), "shingle_sets")
+    described_docs = written(docs.select("doc_id", "text").mapInArrow(described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set long, shared long, sketch binary"), "shingle_sets")
     identified = described_docs.filter("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = written(identified.groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "distinct_sets")
+    sets = written(identified.groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared"), F.first("sketch").alias("sketch")), "distinct_sets")
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     groups = written(part_groups(known), "sketch_parts")
     to_leaders = groups.filter("set != leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
     near = written(near_pairs(to_leaders, sets), "near_pairs")
     links = written(similar_pairs(near, known, sets), "links")
-    others = written(remaining_pairs(groups, connected_components(links), sets).join(near, ["a", "b"], "left_anti"), "near_pairs")
-    links = links.union(similar_pairs(others, known, sets))
+    components = connected_components(links)
+    still = written(open_groups(groups, components, sets), "open_groups")
+    # Linking each set to its nearest partner first closes most groups at one comparison a set.
+    for nearest in (True, False):
+        others = written(remaining_pairs(still, components, near, nearest), "near_pairs")
+        links = written(links.union(similar_pairs(others, known, sets)), "links")
+        near = near.union(others)
+        components = connected_components(links) if nearest else components
     # Documents are nodes of their own: a doc_id may stand for several texts.
     nodes = sets.select("set", "first_id")
     by_id = links.join(nodes.toDF("a", "id_a"), "a").join(nodes.toDF("b", "id_b"), "b").select("id_a", "id_b")
