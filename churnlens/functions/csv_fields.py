@@ -40,9 +40,9 @@ def parse_usage_line(line: str | Column) -> list[Column]:
     Short lines get NULL for missing fields and extra fields are ignored; quotes around a
     field are removed; an empty field is NULL; a number field that does not parse
     (such as 'True' or 'n/a') is NULL, and blanks around a number are ignored. Text
-    fields keep their blanks.
+    fields keep their blanks. A backslash is plain text.
     """
-    parsed = F.from_csv(_col(line), _TEXT_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(_col(line), _TEXT_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'})
     cols = []
     for name, dtype in USAGE_FIELDS:
         field = parsed.getField(name)

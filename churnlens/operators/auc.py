@@ -69,7 +69,7 @@ def _area(per_key: DataFrame, order: str, within: str | None = None) -> DataFram
         F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
     )
-    pairs = F.col("positives") * F.col("negatives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     return totals.select(
         F.when(pairs > 0, F.col("credit") / pairs).cast("double").alias("auc"), "positives", "negatives"
     )

@@ -111,10 +111,19 @@ def fixed_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFr
     return df.repartition(partitions, *CUSTOMER_KEY).sortWithinPartitions(*df.columns)
 
 
+def random_side(columns: list[str], weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> Column:
+    """'train' or 'test' for a row, decided by a hash of all its columns."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1_000_000)) / 1_000_000
+    return F.when(draw < weights[0] / sum(weights), F.lit("train")).otherwise(F.lit("test"))
+
+
 def random_split(df: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Train and test rows drawn at random, as the original job draws them."""
-    train, test = df.randomSplit(list(weights), seed=seed)
-    return train, test
+    """Train and test rows by a hash of the seed and the whole row, so equal rows share a side.
+
+    The split needs no shuffle and does not depend on how the rows are laid out.
+    """
+    side = random_side(df.columns, weights, seed)
+    return df.where(side == "train"), df.where(side == "test")
 
 
 def churn_pipeline(

@@ -7,6 +7,8 @@ been pinned to, so later changes to the table do not move it.
 
 from __future__ import annotations
 
+import uuid
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,11 +21,10 @@ from churnlens.operators.churn_model import (
     churn_probability,
     feature_array,
     features_complete,
-    fixed_layout,
     keyed_side,
     load_model,
     log_run,
-    random_split,
+    random_side,
     score,
     train_churn_forest,
 )
@@ -45,7 +46,7 @@ def _usage_at(spark: SparkSession, data_dir: str, n: int | None) -> DataFrame:
 def run_training(spark: SparkSession, data_dir: str, keyed: bool = False, out_dir: str | None = None) -> tuple[TrainingRun, str]:
     """Train on version 1, save the model and append the run to a runs table; returns the run and the runs path."""
     out = out_dir or new_work_dir(spark, "churn_training")
-    run = train_churn_forest(_usage_at(spark, data_dir, TRAINING_VERSION), f"{out}/model", keyed=keyed)
+    run = train_churn_forest(_usage_at(spark, data_dir, TRAINING_VERSION), f"{out}/models/{uuid.uuid4().hex}", keyed=keyed)
     runs_path = f"{out}/runs"
     log_run(spark, runs_path, run.record)
     return run, runs_path
@@ -173,12 +174,10 @@ def split_usage_keyed(spark: SparkSession, data_dir: str, seed: int = 42, share:
 def split_usage_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of a random 70/30 split of the usage rows, seed 42.
 
-    The rows get the same fixed layout the training job gives them before it splits,
-    so this is the split training would make, on any cluster.
+    A row's side depends on the row alone, so this is the split training makes, on any cluster.
     """
-    train, test = random_split(fixed_layout(read_usage(spark, data_dir)))
-    sides = train.select(F.lit("train").alias("side")).unionByName(test.select(F.lit("test").alias("side")))
-    return sides.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
+    usage = read_usage(spark, data_dir)
+    return usage.groupBy(random_side(usage.columns).alias("side")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def assemble_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from churnlens.functions.clickstream import bot_flag, parse_event_time
 from churnlens.plans.checkout_fact import read_fact, to_fact_rows
+from churnlens.operators.merge import BATCH_COL
 from churnlens.schemas import CHECKOUT_SCHEMA, FACT_PARTITIONS, FACT_REPORT_COLUMNS
 from churnlens.sources.sinks import DEFAULT_CODEC, partition_overwrite, partition_values
 from churnlens.sources.tables import read_table, table_path
@@ -28,14 +29,15 @@ FILES_PER_TRIGGER = 64
 COUNTS_SCHEMA_DDL = "window_start timestamp_ntz, rows bigint, bot_rows bigint"
 
 
-def read_stream(spark: SparkSession, folder: str, schema, file_pattern: str = "*") -> DataFrame:
-    """The Parquet files of a folder whose names match `file_pattern`, read as a stream with a declared schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .option("pathGlobFilter", file_pattern)
-        .parquet(folder)
-    )
+class ClosedBatchError(ValueError):
+    """A correction arrived for a batch that has been merged, or for one before it."""
+
+
+def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table, a single file or a folder of files, read as a stream with a declared schema."""
+    # A stream only takes a folder or a pattern; this pattern matches just the path itself.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(pattern)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
@@ -98,23 +100,40 @@ def read_hourly_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     return counts.where(F.col("epoch") == F.lit(max(epochs, default=-1))).drop("epoch")
 
 
-def usage_merge_stream(updates: DataFrame, table: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Merge each arriving correction batch into the versioned usage table, once.
+def staging_stream(updates: DataFrame, staged_path: str, checkpoint: str) -> DataStreamWriter:
+    """Arriving corrections are kept as they are until their batches are complete."""
+    return updates.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").option("path", staged_path)
 
-    A micro-batch replayed after a failure finds its batch ids already recorded and
-    applies nothing again.
-    """
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        table.merge_batches(batch)
+def merge_staged(table: VersionedTable, staged: DataFrame, closed_path: str) -> None:
+    """Merge all staged batches that the table has not recorded, in ascending id.
 
-    return updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    A batch is closed, with its number of rows, before it is merged. A later row for a
+    closed batch, or for any batch before the last closed one, raises ClosedBatchError. A
+    run that died after closing merges the same rows when it is started again.
+    """
+    spark = table.spark
+    counts = staged.where(F.col(BATCH_COL).isNotNull()).groupBy(BATCH_COL).agg(F.count(F.lit(1)).alias("rows"))
+    try:
+        closed = spark.read.schema(counts.schema).parquet(closed_path)
+    except AnalysisException:
+        closed = spark.createDataFrame([], counts.schema)
+    compared = counts.join(closed.withColumnRenamed("rows", "closed_rows"), BATCH_COL, "left")
+    last = closed.agg(F.max(BATCH_COL).alias("last"))
+    late = compared.join(F.broadcast(last)).where(
+        (F.col("rows") != F.col("closed_rows")) | (F.col("closed_rows").isNull() & (F.col(BATCH_COL) < F.col("last")))
+    )
+    first_late = late.agg(F.min(BATCH_COL)).first()[0]
+    if first_late is not None:
+        raise ClosedBatchError(f"correction batch {first_late} is closed, but more rows arrived for it")
+    compared.where("closed_rows IS NULL").select(BATCH_COL, "rows").write.mode("append").parquet(closed_path)
+    table.merge_batches(staged)
 
 
 def stream_checkout_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the checkout events into the partitioned fact table and read the whole table back."""
     out = out_dir or new_work_dir(spark, "checkout_fact_stream")
-    events = read_stream(spark, data_dir, CHECKOUT_SCHEMA, "checkout_events.parquet")
+    events = read_stream(spark, table_path(data_dir, "checkout_events"), CHECKOUT_SCHEMA)
     run_until_caught_up(checkout_fact_stream(events, f"{out}/fact", f"{out}/checkpoint"))
     return read_fact(spark, f"{out}/fact").select(*FACT_REPORT_COLUMNS)
 
@@ -122,7 +141,7 @@ def stream_checkout_fact(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_checkout_counts_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the checkout events into running per-hour counts by event time and read the sink back."""
     out = out_dir or new_work_dir(spark, "checkout_counts_stream")
-    events = read_stream(spark, data_dir, CHECKOUT_SCHEMA, "checkout_events.parquet")
+    events = read_stream(spark, table_path(data_dir, "checkout_events"), CHECKOUT_SCHEMA)
     run_until_caught_up(hourly_counts_stream(events, f"{out}/counts", f"{out}/checkpoint"))
     return read_hourly_counts(spark, f"{out}/counts")
 
@@ -130,14 +149,16 @@ def stream_checkout_counts_by_hour(spark: SparkSession, data_dir: str, out_dir:
 def stream_usage_updates_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the correction batches into a versioned copy of the usage table and read its latest version.
 
-    Started again on the same folder, the job reopens the table and its checkpoint and
-    applies only batches it has not recorded.
+    Corrections are staged until the input is drained, which completes their batches, and
+    then merged in ascending batch id. Started again on the same folder, the job goes on
+    from its checkpoint and merges only batches it has not recorded.
     """
     out = out_dir or new_work_dir(spark, "usage_merge_stream")
     table = VersionedTable(spark, f"{out}/table")
     if not table.exists():
         table = VersionedTable.convert(spark, f"{out}/table", table_path(data_dir, "phone_usage"))
     schema = read_table(spark, data_dir, "usage_updates").schema
-    updates = read_stream(spark, data_dir, schema, "usage_updates.parquet")
-    run_until_caught_up(usage_merge_stream(updates, table, f"{out}/checkpoint"))
+    updates = read_stream(spark, table_path(data_dir, "usage_updates"), schema)
+    run_until_caught_up(staging_stream(updates, f"{out}/staged", f"{out}/checkpoint"))
+    merge_staged(table, spark.read.schema(schema).parquet(f"{out}/staged"), f"{out}/closed_batches")
     return table.current()
