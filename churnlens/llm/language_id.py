@@ -37,7 +37,7 @@ MODEL_LANGUAGES = 200
 
 UNDETERMINED = "und"
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 TEXTS_PER_STEP = 256
 
 # Rows kept back to measure accuracy on.

@@ -29,7 +29,7 @@ END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Words each task remembers the ids of; twice as many at most, in two generations.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 WORDS_PER_CALL = 200
 TEXTS_PER_STEP = 256
 

@@ -9,7 +9,8 @@ sketches differ in more than d bits are dropped and the rest compared exactly.
 
 A part without shingles says nothing. There are SPARE more parts than needed, and a set
 with no more empty parts than that leaves them out; any other set offers them too, so no
-pair is lost.
+pair is lost. Similar sets also agree on several parts, not one, which tells sets that
+merely quote the same passage from near duplicates.
 
 Documents with equal sets are one node. Among the nodes that agree on a part each is first
 compared with the smallest. Where that leaves several components in one part's group, each
@@ -31,6 +32,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,9 +48,11 @@ SIMILARITY = 80
 # Size bands grow by half; a set also joins the next band when it can have a partner there.
 FIRST_BAND, BAND_GROWTH = 6, 1.5
 # Spare parts of a sketch, as a share of the parts needed.
-SPARE = 0.08
+SPARE = 0.2
 
-TEXTS_PER_STEP = 256
+# Text hashed at once, and rows of shingles in one batch.
+STEP_BYTES = 1 << 19
+ROWS_PER_BATCH = 128
 # Members compared with one leader in one group of rows.
 BLOCK_MEMBERS = 1024
 # 64-bit words of sketches compared at once.
@@ -115,8 +119,8 @@ def set_code(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity bits, packed to bytes: at least two for each shingle, a power of two in number."""
-    bits = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+    """Parity bits, packed to bytes: at least one for each shingle, a power of two in number."""
+    bits = 1 << max(6, (len(shingles) - 1).bit_length())
     return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool), bitorder="little")
 
 
@@ -176,8 +180,11 @@ def fewest_shared(shingles: np.ndarray) -> int:
 def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of the batches with the shingle sets of their last column."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_PER_STEP):
-            part = batch.slice(at, TEXTS_PER_STEP)
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+        step = np.cumsum(sizes.astype(np.int64)) // STEP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            part = batch.slice(start, end - start)
             yield part, shingle_sets([t or "" for t in part.column(part.num_columns - 1).to_pylist()])
 
 
@@ -238,8 +245,8 @@ def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, sets in steps(batches):
         visits = part.column("visits").to_pylist()
         rows = [(v["leader"], v["block"], part.column("set")[k].as_py(), sets[k].tobytes()) for k in range(part.num_rows) for v in visits[k]]
-        for at in range(0, len(rows), TEXTS_PER_STEP):
-            columns = zip(*rows[at : at + TEXTS_PER_STEP], strict=True)
+        for at in range(0, len(rows), ROWS_PER_BATCH):
+            columns = zip(*rows[at : at + ROWS_PER_BATCH], strict=True)
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["leader", "block", "set", "shingles"])
 
@@ -357,9 +364,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     near = written(near_pairs(to_leaders, sets), "near_pairs")
     links = written(similar_pairs(near, known, sets), "links")
     components = connected_components(links)
-    still = written(open_groups(groups, components, sets), "open_groups")
+    still = groups
     # Linking each set to its nearest partner first closes most groups at one comparison a set.
     for nearest in (True, False):
+        still = written(open_groups(still, components, sets), "open_groups")
         others = written(remaining_pairs(still, components, near, nearest), "near_pairs")
         links = written(links.union(similar_pairs(others, known, sets)), "links")
         near = near.union(others)
