@@ -5,6 +5,12 @@
     python -m churnlens churn-report --data-dir D [--version N]
     python -m churnlens train-churn-model --data-dir D [--keyed-split] [--out-dir O]
     python -m churnlens ingest-usage-csv --data-dir D --out-path P
+    python -m churnlens merge-usage-updates --data-dir D --table-path T [--batch B]
+    python -m churnlens delete-usage-rows --data-dir D --table-path T (--state S | --all)
+    python -m churnlens restore-usage-version --data-dir D --table-path T --version N [--request R]
+    python -m churnlens usage-table-history --data-dir D --table-path T
+
+The last four change or list one lasting usage table, which the first change creates.
 
 Each command builds (or joins) a Spark session, runs one job and prints a short
 summary; the cluster's own settings (master, checkpoint folder, memory) come from
@@ -20,7 +26,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from churnlens.operators.spend import with_report_headers
-from churnlens.plans import checkout_fact, churn_model, usage_ingest, usage_reports
+from churnlens.plans import checkout_fact, churn_model, usage_ingest, usage_reports, usage_versions
 
 
 def _spark(app: str) -> SparkSession:
@@ -67,6 +73,20 @@ def parser() -> argparse.ArgumentParser:
     ingest = sub.add_parser("ingest-usage-csv", help="parse raw export lines into the typed usage table")
     ingest.add_argument("--data-dir", required=True)
     ingest.add_argument("--out-path", required=True)
+
+    merge = sub.add_parser("merge-usage-updates", help="merge correction batches into the usage table")
+    merge.add_argument("--batch", type=int, default=None, help="only this batch; otherwise all that are not merged yet")
+    delete = sub.add_parser("delete-usage-rows", help="delete usage rows as a new version")
+    rows = delete.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--state", help="the rows of this state")
+    rows.add_argument("--all", action="store_true", help="every row")
+    restore = sub.add_parser("restore-usage-version", help="record a version that equals an earlier one")
+    restore.add_argument("--version", type=int, required=True)
+    restore.add_argument("--request", default=None, help="name of this request; a retry under it records nothing again")
+    history = sub.add_parser("usage-table-history", help="list the versions of the usage table")
+    for command in (merge, delete, restore, history):
+        command.add_argument("--data-dir", required=True)
+        command.add_argument("--table-path", required=True)
     return p
 
 
@@ -91,6 +111,20 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-usage-csv":
         rows = usage_ingest.ingest_usage_csv(spark, args.data_dir, args.out_path).count()
         print(json.dumps({"rows": rows, "out_path": args.out_path}))
+    elif args.command == "merge-usage-updates":
+        if args.batch is None:
+            table = usage_versions.merge_usage_update_batches(spark, args.data_dir, path=args.table_path)
+        else:
+            table = usage_versions.merge_usage_updates(spark, args.data_dir, args.batch, path=args.table_path)
+        print(json.dumps({"rows": table.count(), "table_path": args.table_path}))
+    elif args.command == "delete-usage-rows":
+        rows = usage_versions.delete_usage_rows(spark, args.data_dir, args.state, path=args.table_path).count()
+        print(json.dumps({"rows": rows, "table_path": args.table_path}))
+    elif args.command == "restore-usage-version":
+        changes = usage_versions.restore_usage_version(spark, args.data_dir, args.version, args.table_path, args.request)
+        print(json.dumps({"changed_rows": changes.agg({"copies": "sum"}).first()[0] or 0, "table_path": args.table_path}))
+    elif args.command == "usage-table-history":
+        usage_versions.usage_table_history(spark, args.data_dir, args.table_path).show(1000, truncate=False)
     return 0
 
 

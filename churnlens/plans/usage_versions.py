@@ -1,9 +1,10 @@
 """Jobs over the managed usage table: time travel, history, diffs, restore, delete
 and update-only merges of correction batches.
 
-Read-only jobs work on the given change log directly. Jobs that record a change work
-on their own copy of the table under the checkpoint folder and return what was
-recorded, read back from storage.
+Read-only jobs work on the given change log directly. Jobs that record a change take the
+path of a lasting table, which the first of them starts from the input tables, read in
+place. Without a path they work on a table of their own under the checkpoint folder. They
+return what was recorded, read back from storage.
 """
 
 from __future__ import annotations
@@ -45,21 +46,34 @@ def usage_version_diff(spark: SparkSession, data_dir: str, a: int = 0, b: int =
     return version_diff(changes, versions, a, b)
 
 
-def usage_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per version, newest first: operation, time, rows added, removed and after."""
+def usage_table_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One row per version, newest first: operation, time, rows added, removed and after.
+
+    With `path`, of the lasting table there; else of the given change log.
+    """
+    if path is not None:
+        return VersionedTable(spark, path).history()
     changes, versions = _log(spark, data_dir)
     return table_history(changes, versions)
 
 
-def _copy_of_log(spark: SparkSession, data_dir: str) -> VersionedTable:
-    changes, versions = _log(spark, data_dir)
-    return VersionedTable.from_log(spark, new_work_dir(spark, "usage_table"), changes, versions)
+def _table_of_log(spark: SparkSession, data_dir: str, path: str | None = None) -> VersionedTable:
+    """The table at `path`; a new one continues the given change log."""
+    table = VersionedTable(spark, path or new_work_dir(spark, "usage_table"))
+    if path is not None and table.exists():
+        return table
+    return VersionedTable.from_log(spark, table.root, table_path(data_dir, "usage_changes"), read_usage_versions(spark, data_dir))
 
 
-def restore_usage_version(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    """Record a RESTORE version whose content equals version n; return its change rows with copies."""
-    table = _copy_of_log(spark, data_dir)
-    version = table.restore(n)
+def restore_usage_version(
+    spark: SparkSession, data_dir: str, n: int = 1, path: str | None = None, request: str | None = None
+) -> DataFrame:
+    """Record a RESTORE version whose content equals version n; return its change rows with copies.
+
+    A retry that repeats `request` records nothing again.
+    """
+    table = _table_of_log(spark, data_dir, path)
+    version = table.restore(n, request)
     return table.version_changes(version).select(VERSION_COL, CHANGE_COL, *USAGE_COLUMNS, "copies")
 
 
@@ -69,19 +83,22 @@ def snapshot_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Later time travel starts from the snapshot and replays only newer changes, so its
     cost stops growing with the length of the change history.
     """
-    table = _copy_of_log(spark, data_dir)
+    table = _table_of_log(spark, data_dir)
     table.snapshot()
     return table.current()
 
 
-def _usage_table(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """A versioned table whose version 0 is the usage table, adopted in place rather than copied."""
-    return VersionedTable.convert(spark, new_work_dir(spark, "usage_table"), table_path(data_dir, "phone_usage"))
+def _usage_table(spark: SparkSession, data_dir: str, path: str | None = None) -> VersionedTable:
+    """The table at `path`; a new one has the usage table as version 0, adopted in place rather than copied."""
+    table = VersionedTable(spark, path or new_work_dir(spark, "usage_table"))
+    if path is not None and table.exists():
+        return table
+    return VersionedTable.convert(spark, table.root, table_path(data_dir, "phone_usage"))
 
 
-def delete_usage_rows(spark: SparkSession, data_dir: str, s: str | None = None) -> DataFrame:
+def delete_usage_rows(spark: SparkSession, data_dir: str, s: str | None = None, path: str | None = None) -> DataFrame:
     """Delete all usage rows, or those whose state equals s exactly, as a DELETE version; return what remains."""
-    table = _usage_table(spark, data_dir)
+    table = _usage_table(spark, data_dir, path)
     if s is None:
         table.delete()
     else:
@@ -89,19 +106,19 @@ def delete_usage_rows(spark: SparkSession, data_dir: str, s: str | None = None)
     return table.current()
 
 
-def merge_usage_updates(spark: SparkSession, data_dir: str, b: int | None = None) -> DataFrame:
+def merge_usage_updates(spark: SparkSession, data_dir: str, b: int | None = None, path: str | None = None) -> DataFrame:
     """Merge one correction batch (default the first) into the usage table as a MERGE version."""
     updates = _updates(spark, data_dir)
     if b is None:
         b = updates.agg(F.min(BATCH_COL)).first()[0]
-    table = _usage_table(spark, data_dir)
+    table = _usage_table(spark, data_dir, path)
     table.merge_batches(updates.where(F.col(BATCH_COL) == F.lit(b)))
     return table.current()
 
 
-def merge_usage_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_usage_update_batches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge every correction batch in ascending batch id, one MERGE version each."""
-    table = _usage_table(spark, data_dir)
+    table = _usage_table(spark, data_dir, path)
     table.merge_batches(_updates(spark, data_dir))
     return table.current()
 

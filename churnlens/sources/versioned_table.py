@@ -1,15 +1,14 @@
 """A versioned usage table kept as ordinary Parquet tables.
 
 `changes/` holds whole rows tagged `add` or `remove`, partitioned by the version that
-made them; `versions/` holds one commit record per version, also partitioned by
+made them and the commit that wrote them; `versions/` holds one commit record per version, also partitioned by
 version; `snapshots/` optionally holds, per snapshot version, the signed count of every
 distinct row, so reading a later version starts from the newest snapshot at or before
 it and replays only the changes after it.
 
-A commit writes its change rows first and its record second, each with a dynamic
-partition overwrite of that version only, so a retried commit replaces a partial
-attempt and readers never see change rows of an unrecorded version: the table at
-version n only reads change rows with version <= n, and n is always recorded.
+A commit writes its change rows first and its record second. The record names the commit,
+and readers take only change rows of recorded commits, so what a failed attempt left behind
+is never read, whatever is committed after it.
 
 One writer at a time is assumed; there is no lock.
 """
@@ -17,6 +16,7 @@ One writer at a time is assumed; there is no lock.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ from churnlens.operators.merge import (
 from churnlens.operators.versioning import (
     ADD,
     REMOVE,
+    expand_copies,
     latest_version,
     require_version,
     restore_changes,
@@ -57,6 +58,13 @@ from churnlens.workspace import broadcast_if_small
 
 WRITER = "churnlens"
 
+# What is stored besides the documented columns: the commit of every change row and version,
+# and for versions taken over from another change log, where that log is.
+COMMIT_COL = "commit"
+LOG_COL = "log"
+STORED_CHANGES = T.StructType([*CHANGES_SCHEMA.fields, T.StructField(COMMIT_COL, T.StringType())])
+STORED_VERSIONS = T.StructType([*VERSIONS_SCHEMA.fields, T.StructField(COMMIT_COL, T.StringType()), T.StructField(LOG_COL, T.StringType())])
+
 
 class VersionedTable:
     """The usage table with a queryable history of versions."""
@@ -91,22 +99,26 @@ class VersionedTable:
         if table.exists():
             raise FileExistsError(f"a versioned table already exists at {root}")
         spark.read.schema(USAGE_SCHEMA).parquet(base_path).inputFiles()
-        table._record([(0, "CONVERT", json.dumps({"base": base_path}, sort_keys=True), committed_by)])
+        table._record([(0, "CONVERT", json.dumps({"base": base_path}, sort_keys=True), committed_by)], uuid.uuid4().hex)
         return table
 
     @classmethod
-    def from_log(cls, spark: SparkSession, root: str, changes: DataFrame, versions: DataFrame) -> "VersionedTable":
-        """A new table holding a copy of an existing change log and its version records."""
+    def from_log(cls, spark: SparkSession, root: str, log_path: str, versions: DataFrame) -> "VersionedTable":
+        """A new table that continues the change log at `log_path`, read in place, after its listed versions.
+
+        Only the version records are copied. The log must not change afterwards.
+        """
         table = cls(spark, root)
         if table.exists():
             raise FileExistsError(f"a versioned table already exists at {root}")
-        partition_overwrite(changes.select(*CHANGES_SCHEMA.fieldNames()), table.changes_path, [VERSION_COL])
         records = versions.select(
             F.col("version").cast("long"),
             "operation",
             F.col("committed_at").cast("timestamp_ntz"),
             "parameters",
             "committed_by",
+            F.lit(None).cast("string").alias(COMMIT_COL),
+            F.lit(log_path).alias(LOG_COL),
         )
         partition_overwrite(records, table.versions_path, [VERSION_COL])
         return table
@@ -123,10 +135,19 @@ class VersionedTable:
 
     def changes(self) -> DataFrame:
         """Every change row: version, change and the 21 usage columns (a converted base table as version 0 adds)."""
+        columns = CHANGES_SCHEMA.fieldNames()
+        records = self._records()
         try:
-            logged = self.spark.read.schema(CHANGES_SCHEMA).parquet(self.changes_path).select(*CHANGES_SCHEMA.fieldNames())
+            written = self.spark.read.schema(STORED_CHANGES).parquet(self.changes_path)
+            # One short row per version, so the broadcast grows with the versions only.
+            recorded = records.where(F.col(COMMIT_COL).isNotNull()).select(VERSION_COL, COMMIT_COL)
+            logged = written.join(F.broadcast(recorded), [VERSION_COL, COMMIT_COL], "left_semi").select(*columns)
         except AnalysisException:
             logged = self.spark.createDataFrame([], CHANGES_SCHEMA)
+        earlier = records.where(F.col(LOG_COL).isNotNull()).groupBy(LOG_COL).agg(F.max(VERSION_COL).alias("last")).first()
+        if earlier is not None:
+            log = self.spark.read.schema(CHANGES_SCHEMA).parquet(earlier[LOG_COL])
+            return log.where(F.col(VERSION_COL) <= earlier["last"]).select(*columns).unionByName(logged)
         base = self._base_path()
         if base is None:
             return logged
@@ -143,7 +164,10 @@ class VersionedTable:
 
     def versions(self) -> DataFrame:
         """One commit record per version."""
-        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path).select(*VERSIONS_SCHEMA.fieldNames())
+        return self._records().select(*VERSIONS_SCHEMA.fieldNames())
+
+    def _records(self) -> DataFrame:
+        return self.spark.read.schema(STORED_VERSIONS).parquet(self.versions_path)
 
     def latest_version(self) -> int:
         return latest_version(self.versions())
@@ -233,22 +257,22 @@ class VersionedTable:
     # ---- changing -------------------------------------------------------------------
 
     def _commit(self, version: int, change_rows: DataFrame, operation: str, parameters: dict, committed_by: str) -> int:
-        rows = change_rows.withColumn(VERSION_COL, F.lit(version).cast("long")).select(*CHANGES_SCHEMA.fieldNames())
-        partition_overwrite(rows, self.changes_path, [VERSION_COL])
-        self._record([(version, operation, json.dumps(parameters, sort_keys=True), committed_by)])
+        commit = self._write_changes(change_rows.withColumn(VERSION_COL, F.lit(version).cast("long")))
+        self._record([(version, operation, json.dumps(parameters, sort_keys=True), committed_by)], commit)
         return version
 
-    def _record(self, records: list[tuple[int, str, str, str]]) -> None:
-        schema = T.StructType(
-            [
-                T.StructField("version", T.LongType()),
-                T.StructField("operation", T.StringType()),
-                T.StructField("parameters", T.StringType()),
-                T.StructField("committed_by", T.StringType()),
-            ]
+    def _write_changes(self, rows: DataFrame) -> str:
+        """Write change rows under a new commit, which counts once it is recorded."""
+        commit = uuid.uuid4().hex
+        named = rows.select(*CHANGES_SCHEMA.fieldNames(), F.lit(commit).alias(COMMIT_COL))
+        partition_overwrite(named, self.changes_path, [VERSION_COL, COMMIT_COL])
+        return commit
+
+    def _record(self, records: list[tuple[int, str, str, str]], commit: str) -> None:
+        log = self.spark.createDataFrame(records, "version long, operation string, parameters string, committed_by string").select(
+            "*", F.localtimestamp().alias("committed_at"), F.lit(commit).alias(COMMIT_COL), F.lit(None).cast("string").alias(LOG_COL)
         )
-        log = self.spark.createDataFrame(records, schema).withColumn("committed_at", F.localtimestamp())
-        partition_overwrite(log.select(*VERSIONS_SCHEMA.fieldNames()), self.versions_path, [VERSION_COL])
+        partition_overwrite(log.select(*STORED_VERSIONS.fieldNames()), self.versions_path, [VERSION_COL])
 
     def delete(self, predicate: Column | None = None, description: str | None = None, committed_by: str = WRITER) -> int:
         """Remove every row (no predicate) or the rows where `predicate` is true, as a DELETE version.
@@ -262,23 +286,23 @@ class VersionedTable:
         params = {"predicate": description} if description else ({} if predicate is None else {"predicate": str(predicate)})
         return self._commit(latest + 1, removed, "DELETE", params, committed_by)
 
-    def restore(self, n: int, committed_by: str = WRITER) -> int:
+    def restore(self, n: int, request: str | None = None, committed_by: str = WRITER) -> int:
         """Record a new RESTORE version whose content equals version n.
 
-        A retry after a completed restore finds the latest version already restoring n
-        with nothing after it and records nothing again.
+        `request` names the wish to restore: a retry under the same name finds the version
+        recorded for it and records nothing again. Every other call makes a version of its
+        own, without change rows when the table already equals version n.
         """
         versions = self.versions()
         require_version(versions, n)
-        latest = latest_version(versions)
-        last = versions.where(F.col(VERSION_COL) == latest).select("operation", "parameters").first()
-        if last["operation"] == "RESTORE" and json.loads(last["parameters"] or "{}").get("version") == n:
-            return latest
+        if request is not None:
+            same = F.get_json_object("parameters", "$.request") == F.lit(request)
+            done = versions.where((F.col("operation") == "RESTORE") & same).select(VERSION_COL).first()
+            if done is not None:
+                return done[0]
         plan = restore_changes(self.changes(), versions, n).select(CHANGE_COL, *USAGE_COLUMNS, "copies")
-        rows = plan.select(
-            CHANGE_COL, *USAGE_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_i")
-        ).drop("_i")
-        return self._commit(latest + 1, rows, "RESTORE", {"version": n}, committed_by)
+        parameters = {"version": n} if request is None else {"version": n, "request": request}
+        return self._commit(latest_version(versions) + 1, expand_copies(plan, "copies"), "RESTORE", parameters, committed_by)
 
     def merge_batches(
         self,
@@ -310,13 +334,14 @@ class VersionedTable:
             if mapping:
                 batch_versions = self.spark.createDataFrame(mapping, f"{batch_col} bigint, version bigint")
                 rows = batch_changes(target, matched.where(F.col(batch_col).isin(applied)), batch_versions, keys, set_cols, batch_col)
-                partition_overwrite(rows.select(*CHANGES_SCHEMA.fieldNames()), self.changes_path, [VERSION_COL])
+                commit = self._write_changes(rows)
                 predicate = " AND ".join(f"source.{k} = target.{k}" for k in keys)
                 self._record(
                     [
                         (v, "MERGE", json.dumps({"predicate": predicate, batch_col: b}, sort_keys=True), committed_by)
                         for b, v in mapping
-                    ]
+                    ],
+                    commit,
                 )
         finally:
             target.unpersist()

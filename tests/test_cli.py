@@ -36,3 +36,16 @@ def test_other_commands(spark, sf0001, scratch, capsys):
     assert main(["train-churn-model", "--data-dir", sf0001, "--keyed-split", "--out-dir", f"{scratch}/train"]) == 0
     record = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert record["num_trees"] == 10 and record["runs_path"].endswith("/runs")
+
+
+def test_one_usage_table_is_changed_from_the_command_line(spark, sf0001, scratch, capsys):
+    table = ["--data-dir", sf0001, "--table-path", scratch]
+    rows = spark.read.parquet(f"{sf0001}/phone_usage.parquet").count()
+    printed = []
+    for command in (["merge-usage-updates"], ["delete-usage-rows", "--all"], ["restore-usage-version", "--version", "0", "--request", "undo"]):
+        assert main([*command, *table]) == 0
+        printed.append(json.loads(capsys.readouterr().out.strip().splitlines()[-1]))
+    assert [printed[0]["rows"], printed[1]["rows"], printed[2]["changed_rows"]] == [rows, 0, rows]
+    assert main(["usage-table-history", *table]) == 0
+    shown = capsys.readouterr().out
+    assert "RESTORE" in shown and "DELETE" in shown and "MERGE" in shown

@@ -55,14 +55,59 @@ def test_restore_records_once(spark, scratch):
     rows = [usage_row(1, "a"), usage_row(1, "a"), usage_row(2, "b")]
     table = VersionedTable.create(spark, scratch, usage(spark, rows))
     table.delete()
-    v = table.restore(0)
+    v = table.restore(0, request="undo the delete")
     assert v == 2 and bag(table.current()) == bag(usage(spark, rows))
-    assert table.restore(0) == 2
+    assert table.restore(0, request="undo the delete") == 2
     assert table.latest_version() == 2
     changes = table.version_changes(2).collect()
     assert sorted((r["phone_number"], r["change"], r["copies"]) for r in changes) == [("a", "add", 2), ("b", "add", 1)]
 
 
+def test_a_new_request_for_the_same_version_records_a_version_without_rows(spark, scratch):
+    table = VersionedTable.create(spark, scratch, usage(spark, [usage_row(1, "a"), usage_row(1, "a")]))
+    table.delete()
+    assert [table.restore(0, request="first"), table.restore(0, request="second"), table.restore(0)] == [2, 3, 4]
+    assert table.version_changes(2).count() == 1
+    assert table.version_changes(3).count() == table.version_changes(4).count() == 0
+    assert table.current().count() == 2
+
+
+def test_rows_of_a_failed_commit_are_never_read(spark, scratch):
+    rows = [usage_row(1, "a"), usage_row(2, "b")]
+    table = VersionedTable.create(spark, scratch, usage(spark, rows))
+    # A delete that stopped after its change rows were written and before it was recorded.
+    table._write_changes(usage(spark, rows[:1]).select(F.lit(1).cast("long").alias("version"), F.lit("remove").alias("change"), "*"))
+    assert bag(table.current()) == bag(usage(spark, rows))
+    assert table.delete(F.col("state") == "none such") == 1
+    assert bag(table.current()) == bag(usage(spark, rows))
+    assert table.version_changes(1).count() == 0
+
+
+def test_jobs_change_one_lasting_table(spark, sf0001, scratch):
+    from churnlens.plans import usage_versions as jobs
+
+    start = spark.read.parquet(f"{sf0001}/phone_usage.parquet")
+    batches = [r[0] for r in spark.read.parquet(f"{sf0001}/usage_updates.parquet").select("batch_id").distinct().orderBy("batch_id").collect()]
+    for batch in batches[:2]:
+        merged = jobs.merge_usage_updates(spark, sf0001, batch, path=scratch)
+    assert merged.count() == start.count()
+    assert jobs.delete_usage_rows(spark, sf0001, path=scratch).count() == 0
+    jobs.restore_usage_version(spark, sf0001, 0, path=scratch)
+    assert bag(VersionedTable(spark, scratch).current()) == bag(start.select(*COLS))
+    history = jobs.usage_table_history(spark, sf0001, path=scratch).collect()
+    assert [h["operation"] for h in history] == ["RESTORE", "DELETE", "MERGE", "MERGE", "CONVERT"]
+
+
+def test_restore_continues_a_log_in_place(spark, sf0001, scratch):
+    from churnlens.plans import usage_versions as jobs
+
+    jobs.restore_usage_version(spark, sf0001, 0, path=scratch)
+    table = VersionedTable(spark, scratch)
+    assert bag(table.current()) == bag(jobs.usage_table_at_version(spark, sf0001, 0))
+    stored = spark.read.parquet(table.changes_path)
+    assert [r[0] for r in stored.select("version").distinct().collect()] == [table.latest_version()]
+
+
 def test_version_diff_swaps(spark):
     changes = spark.createDataFrame(
         [(0, "add", *usage_row(1, "a")), (0, "add", *usage_row(1, "a")), (1, "remove", *usage_row(1, "a"))],
