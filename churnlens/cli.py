@@ -25,8 +25,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from churnlens.operators.churn_model import MAX_DEPTH, NUM_TREES
 from churnlens.operators.spend import with_report_headers
 from churnlens.plans import checkout_fact, churn_model, usage_ingest, usage_reports, usage_versions
+from churnlens.schemas import CHURN_FEATURES
 
 
 def _spark(app: str) -> SparkSession:
@@ -68,7 +70,10 @@ def parser() -> argparse.ArgumentParser:
     train = sub.add_parser("train-churn-model", help="train, evaluate, record and save the churn forest")
     train.add_argument("--data-dir", required=True)
     train.add_argument("--keyed-split", action="store_true")
-    train.add_argument("--out-dir", default=None)
+    train.add_argument("--out-dir", default=None, help="folder of models and runs, shared by several runs")
+    train.add_argument("--max-depth", type=int, default=MAX_DEPTH)
+    train.add_argument("--num-trees", type=int, default=NUM_TREES)
+    train.add_argument("--features", nargs="+", default=CHURN_FEATURES, metavar="COLUMN")
 
     ingest = sub.add_parser("ingest-usage-csv", help="parse raw export lines into the typed usage table")
     ingest.add_argument("--data-dir", required=True)
@@ -106,7 +111,8 @@ def main(argv: list[str] | None = None) -> int:
             report = usage_reports.churn_by_spend_band_at_version(spark, args.data_dir, args.version)
         with_report_headers(report).show(truncate=False)
     elif args.command == "train-churn-model":
-        run, runs_path = churn_model.run_training(spark, args.data_dir, keyed=args.keyed_split, out_dir=args.out_dir)
+        settings = {"features": args.features, "max_depth": args.max_depth, "num_trees": args.num_trees}
+        run, runs_path = churn_model.run_training(spark, args.data_dir, args.keyed_split, args.out_dir, **settings)
         print(json.dumps({**run.record, "runs_path": runs_path}))
     elif args.command == "ingest-usage-csv":
         rows = usage_ingest.ingest_usage_csv(spark, args.data_dir, args.out_path).count()

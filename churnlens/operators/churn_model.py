@@ -28,10 +28,15 @@ from churnlens.sources.sinks import partition_overwrite
 
 EXPERIMENT = "churn_random_forest"
 SPLIT_WEIGHTS = (0.7, 0.3)
-# Partitions the training rows are laid out in before splitting and fitting. The random
-# split and the forest's bootstrap both draw per partition, so a fixed layout makes a
-# training run repeatable on any cluster; raise it for very large tables.
-TRAINING_PARTITIONS = 64
+# Rows per partition of the training rows, and the fewest partitions. The forest's bootstrap
+# draws per partition, so a layout that follows from the rows alone makes a run repeatable.
+ROWS_PER_PARTITION = 250_000
+FEWEST_PARTITIONS = 8
+# About how many labelled training rows choose the forest's leaf size and features per split,
+# and the choices.
+TUNING_ROWS = 100_000
+LEAF_ROWS = (1, 5, 15, 30)
+SPLIT_FEATURES = ("auto", "all")
 SPLIT_SEED = 42
 MAX_DEPTH = 10
 NUM_TREES = 10
@@ -103,12 +108,15 @@ def keyed_split(df: DataFrame, seed: int = SPLIT_SEED, share: float = SPLIT_WEIG
     )
 
 
-def fixed_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """df hash-partitioned by customer key into a fixed number of partitions, each sorted by every column.
+def fixed_layout(df: DataFrame) -> DataFrame:
+    """df in partitions that depend only on its rows, not on how they were read or coalesced.
 
-    The layout then depends only on the rows, not on how they were read or coalesced.
+    Rows are spread and ordered by a hash of all columns, so one customer's rows may fill
+    many partitions.
     """
-    return df.repartition(partitions, *CUSTOMER_KEY).sortWithinPartitions(*df.columns)
+    partitions = max(FEWEST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    code = F.xxhash64(*df.columns)
+    return df.repartition(partitions, code).sortWithinPartitions(code)
 
 
 def random_side(columns: list[str], weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> Column:
@@ -127,7 +135,12 @@ def random_split(df: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -
 
 
 def churn_pipeline(
-    features: list[str] = CHURN_FEATURES, max_depth: int = MAX_DEPTH, num_trees: int = NUM_TREES, seed: int = SPLIT_SEED
+    features: list[str] = CHURN_FEATURES,
+    max_depth: int = MAX_DEPTH,
+    num_trees: int = NUM_TREES,
+    seed: int = SPLIT_SEED,
+    leaf_rows: int = 1,
+    split_features: str = "auto",
 ) -> Pipeline:
     """Assembler, label indexer and a Gini random forest of 32 bins on `churned`."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
@@ -139,6 +152,8 @@ def churn_pipeline(
         numTrees=num_trees,
         impurity="gini",
         maxBins=32,
+        minInstancesPerNode=leaf_rows,
+        featureSubsetStrategy=split_features,
         seed=seed,
     )
     return Pipeline(stages=[assembler, indexer, forest])
@@ -163,6 +178,37 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def held_out_auc(model: PipelineModel, rows: DataFrame, ranges: int | None = None) -> float | None:
+    """Exact area under the curve of the model on rows, which are scored once."""
+    scored = score(model, rows).select(churn_probability().alias("p"), CHURN_LABEL).persist()
+    try:
+        return exact_auc(scored, "p", CHURN_LABEL, ranges).first()["auc"]
+    finally:
+        scored.unpersist()
+
+
+def choose_forest(train: DataFrame, train_rows: int, features: list[str], max_depth: int, num_trees: int, seed: int) -> dict:
+    """The leaf size and features per split that rank customers best whom the forest has not seen.
+
+    Customers of the training rows are split once more; each choice is fitted on one side
+    and measured on the other. About TUNING_ROWS rows, chosen by a hash, take part.
+    """
+    draw = F.pmod(F.xxhash64(F.lit("tuning"), *train.columns), F.lit(1_000_000)) / 1_000_000
+    sample = train.where(draw < TUNING_ROWS / max(train_rows, 1)).coalesce(FEWEST_PARTITIONS)
+    # Another seed, or the customers left would all fall on the training side again.
+    fitted, measured = (side.persist() for side in keyed_split(sample, seed + 1))
+    try:
+        if not fitted.take(1):
+            return {}
+        choices = [{"leaf_rows": rows, "split_features": tried} for rows in LEAF_ROWS for tried in SPLIT_FEATURES]
+        models = [churn_pipeline(features, max_depth, num_trees, seed, **choice).fit(fitted) for choice in choices]
+        areas = [held_out_auc(model, measured, ranges=2) or 0.0 for model in models]
+        return choices[areas.index(max(areas))]
+    finally:
+        fitted.unpersist()
+        measured.unpersist()
+
+
 @dataclass
 class TrainingRun:
     """A fitted model, its held-out rows and the record of the run."""
@@ -187,8 +233,10 @@ def train_churn_forest(
 ) -> TrainingRun:
     """Fit on the training rows only, evaluate on the test rows only, save the model.
 
-    The input is persisted (memory and disk) for the run: it is counted, split, fitted
-    and evaluated, and would otherwise be recomputed for each of those jobs.
+    With `keyed`, customers are split instead of rows, and the training customers also choose
+    the forest's leaf size and features per split. The input is persisted (memory and disk)
+    for the run: it is counted, split, fitted and evaluated, and would otherwise be
+    recomputed for each of those jobs.
     """
     usage = fixed_layout(usage).persist()
     try:
@@ -196,9 +244,10 @@ def train_churn_forest(
         left_out = usage.where(~(features_complete(features) & F.col(CHURN_LABEL).isNotNull())).count()
         train, test = keyed_split(rows, seed) if keyed else random_split(rows, seed=seed)
         train_rows = train.count()
-        model = churn_pipeline(features, max_depth, num_trees, seed).fit(train)
+        chosen = choose_forest(train, train_rows, features, max_depth, num_trees, seed) if keyed else {}
+        model = churn_pipeline(features, max_depth, num_trees, seed, **chosen).fit(train)
         scored = score(model, test)
-        evaluated = exact_auc(scored.select(churn_probability().alias("p"), CHURN_LABEL), "p", CHURN_LABEL).first()
+        auc = held_out_auc(model, test)
         test_rows = test.count()
     finally:
         usage.unpersist()
@@ -213,7 +262,7 @@ def train_churn_forest(
         "train_rows": train_rows,
         "test_rows": test_rows,
         "left_out_rows": left_out,
-        "auc": evaluated["auc"],
+        "auc": auc,
         "model_path": model_path,
     }
     return TrainingRun(model=model, test=scored, record=record)

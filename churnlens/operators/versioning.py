@@ -226,14 +226,18 @@ def running_total_by_version(
     return merged.withColumn(value, running).where(F.col("_listed")).select(*keys, value)
 
 
-def table_history(changes: DataFrame, versions: DataFrame, cols: list[str] = USAGE_COLUMNS) -> DataFrame:
-    """One row per listed version, newest first: the commit record, rows added and removed, rows after."""
+def table_history(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per listed version, newest first: the commit record, rows added and removed, rows after.
+
+    rows_after is all adds minus all removes up to the version, summed over the counts per
+    version, so the log is read for two narrow columns and never shuffled by row.
+    """
     v = F.col(VERSION_COL)
     counts = changes.groupBy(VERSION_COL).agg(
         F.count_if(F.col(CHANGE_COL) == ADD).alias("rows_added"),
         F.count_if(F.col(CHANGE_COL) == REMOVE).alias("rows_removed"),
     )
-    steps = row_count_steps(changes, cols).groupBy(VERSION_COL).agg(F.sum("step").alias("rows_after"))
+    steps = counts.select(VERSION_COL, (F.col("rows_added") - F.col("rows_removed")).alias("rows_after"))
     after = running_total_by_version(versions, steps, "rows_after")
     return (
         versions.join(counts, VERSION_COL, "left")

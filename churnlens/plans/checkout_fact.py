@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.clickstream import bot_flag, mobile_flag, resolved_deal
-from churnlens.operators.flags import with_bot_flag
 from churnlens.plans.checkout_reports import earliest_landing_hour
 from churnlens.schemas import FACT_PARTITIONS, FACT_REPORT_COLUMNS
 from churnlens.sources.sinks import partition_overwrite
@@ -101,31 +100,20 @@ FACT_COLUMNS = [name for name, _ in FACT_LAYOUT]
 FACT_SCHEMA_DDL = ", ".join(f"{n} {'int' if n in ('bot_flag', 'mobile_flag') else 'string'}" for n in FACT_COLUMNS)
 
 
-def fact_columns(extra_bot_tokens: tuple[str, ...] = (), bot_flag_column: str | None = None) -> list[tuple[str, Column]]:
-    """The 66 fact columns in insert order: name and expression over a checkout event row.
-
-    With `bot_flag_column`, the bot flag is taken from that column (computed per
-    distinct user agent) instead of being evaluated on the row.
-    """
+def fact_columns(extra_bot_tokens: tuple[str, ...] = ()) -> list[tuple[str, Column]]:
+    """The 66 fact columns in insert order: name and expression over a checkout event row."""
     rules = {
         BLANK: lambda: F.lit(""),
         DEAL_RULE: resolved_deal,
-        BOT_RULE: lambda: F.col(bot_flag_column) if bot_flag_column else bot_flag("user_agent", extra_bot_tokens),
+        BOT_RULE: lambda: bot_flag("user_agent", extra_bot_tokens),
         MOBILE_RULE: lambda: mobile_flag("user_agent_os", "browser"),
         EVENT_RULE: lambda: F.lit(EVENT_NAME),
     }
     return [(name, rules[src]() if src in rules else F.col(src)) for name, src in FACT_LAYOUT]
 
 
-def to_fact_rows(events: DataFrame, extra_bot_tokens: tuple[str, ...] = (), per_agent: bool = False) -> DataFrame:
-    """Checkout events as fact rows: 66 columns in insert order.
-
-    With `per_agent` (batch loads), the bot flag is computed once per distinct user agent
-    and joined back; streams evaluate it on each row.
-    """
-    if per_agent:
-        flagged = with_bot_flag(events, extra_bot_tokens, name="_bot_flag")
-        return flagged.select(*[e.alias(n) for n, e in fact_columns(extra_bot_tokens, "_bot_flag")])
+def to_fact_rows(events: DataFrame, extra_bot_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Checkout events as fact rows: 66 columns in insert order, in one projection."""
     return events.select(*[expr.alias(name) for name, expr in fact_columns(extra_bot_tokens)])
 
 
@@ -151,12 +139,12 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 def load_checkout_fact(events: DataFrame, path: str, date: str, hour: str) -> None:
     """Build and write one landing hour of the fact table, replacing only that hour's partition."""
-    partition_overwrite(to_fact_rows(filter_hour(events, date, hour), per_agent=True), path, FACT_PARTITIONS)
+    partition_overwrite(to_fact_rows(filter_hour(events, date, hour)), path, FACT_PARTITIONS)
 
 
 def load_checkout_fact_day(events: DataFrame, path: str, date: str) -> None:
     """Build and write all landing hours of one date in one job, each hour partition replaced on its own."""
-    day = to_fact_rows(events.where(F.col("event_date") == F.lit(date)), per_agent=True)
+    day = to_fact_rows(events.where(F.col("event_date") == F.lit(date)))
     partition_overwrite(clustered_by_hour(day), path, FACT_PARTITIONS)
 
 
@@ -194,7 +182,7 @@ def backfill_checkout_fact_day(
 def checkout_fact_partition_counts(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
     """Load every landing hour, then count rows, bot rows, mobile rows and distinct events per partition."""
     path = _fact_path(spark, fact_path)
-    facts = to_fact_rows(read_checkout_events(spark, data_dir), per_agent=True)
+    facts = to_fact_rows(read_checkout_events(spark, data_dir))
     partition_overwrite(clustered_by_hour(facts), path, FACT_PARTITIONS)
     return (
         read_fact(spark, path)
@@ -230,6 +218,6 @@ def fact_file_layout(spark: SparkSession, fact_path: str) -> DataFrame:
 def checkout_fact_file_layout(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
     """Load every landing hour, then report how many files, and how many bytes, each partition got."""
     path = _fact_path(spark, fact_path)
-    facts = to_fact_rows(read_checkout_events(spark, data_dir), per_agent=True)
+    facts = to_fact_rows(read_checkout_events(spark, data_dir))
     partition_overwrite(clustered_by_hour(facts), path, FACT_PARTITIONS)
     return fact_file_layout(spark, path)

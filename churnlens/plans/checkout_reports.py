@@ -21,11 +21,11 @@ from churnlens.functions.clickstream import (
     resolved_deal,
     wall_clock_seconds,
 )
-from churnlens.operators.flags import with_bot_flag
 from churnlens.operators.ranking import top_k
 from churnlens.operators.sketches import distinct_estimate
 from churnlens.schemas import CHECKOUT_COLUMNS
 from churnlens.sources.tables import read_checkout_events
+from churnlens.workspace import broadcast_if_small
 
 LANDING_HOUR = ["event_date", "event_hour"]
 # Landing-delay quantiles and the percentile_approx accuracy (rank error 1/accuracy).
@@ -66,7 +66,7 @@ def bot_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _human_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_bot_flag(_events(spark, data_dir)).where(F.col("bot_flag") == 0)
+    return _events(spark, data_dir).where(bot_flag() == 0)
 
 
 def top_deals_by_checkouts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -214,13 +214,18 @@ def resolve_deal_permalink(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_checkout_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event_id: the copy from the earliest landing hour.
 
-    min_by is a partial aggregation, so redelivered copies collapse before the shuffle
-    and an event delivered many times never lands whole on one task.
+    Repeated event ids are found on that one column. All other rows pass through as they
+    are; only the copies of repeated events are aggregated whole, map-side first, so an
+    event delivered many times never lands whole on one task.
     """
     events = _events(spark, data_dir)
+    repeated = events.groupBy("event_id").agg(_n().alias("_copies")).where("_copies > 1").select(F.col("event_id").alias("_repeated"))
+    repeated = broadcast_if_small(repeated)
+    is_repeated = F.col("event_id").eqNullSafe(F.col("_repeated"))
     row = F.struct(*[c for c in CHECKOUT_COLUMNS if c != "event_id"])
     first = F.min_by(row, F.struct(*LANDING_HOUR)).alias("row")
-    return events.groupBy("event_id").agg(first).select("event_id", "row.*").select(*CHECKOUT_COLUMNS)
+    kept = events.join(repeated, is_repeated, "left_semi").groupBy("event_id").agg(first).select("event_id", "row.*")
+    return events.join(repeated, is_repeated, "left_anti").select(*CHECKOUT_COLUMNS).unionByName(kept)
 
 
 def approx_distinct_users_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,16 @@ def _usage_at(spark: SparkSession, data_dir: str, n: int | None) -> DataFrame:
     return table_at_version(changes, versions, latest_version(versions) if n is None else n)
 
 
-def run_training(spark: SparkSession, data_dir: str, keyed: bool = False, out_dir: str | None = None) -> tuple[TrainingRun, str]:
-    """Train on version 1, save the model and append the run to a runs table; returns the run and the runs path."""
+def run_training(
+    spark: SparkSession, data_dir: str, keyed: bool = False, out_dir: str | None = None, **settings: object
+) -> tuple[TrainingRun, str]:
+    """Train on version 1, save the model and append the run to a runs table; returns the run and the runs path.
+
+    `settings` are those of train_churn_forest: features, max_depth, num_trees, seed, experiment.
+    """
     out = out_dir or new_work_dir(spark, "churn_training")
-    run = train_churn_forest(_usage_at(spark, data_dir, TRAINING_VERSION), f"{out}/models/{uuid.uuid4().hex}", keyed=keyed)
+    usage = _usage_at(spark, data_dir, TRAINING_VERSION)
+    run = train_churn_forest(usage, f"{out}/models/{uuid.uuid4().hex}", keyed=keyed, **settings)
     runs_path = f"{out}/runs"
     log_run(spark, runs_path, run.record)
     return run, runs_path
@@ -64,10 +70,16 @@ def train_churn_model_keyed_split(spark: SparkSession, data_dir: str) -> DataFra
     return run.record_frame(spark)
 
 
-def log_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record a training run in the runs table, twice under one run_id, and return the table: one row."""
-    run, runs_path = run_training(spark, data_dir)
-    return log_run(spark, runs_path, run.record)
+def log_training_run(spark: SparkSession, data_dir: str, run: dict | None = None, runs_path: str | None = None) -> DataFrame:
+    """Record a training run in the runs table at runs_path and return the whole table.
+
+    `run` gives experiment, run_id, max_depth, num_trees, features, seed, auc and model_path;
+    without it a forest is trained first. The same run_id replaces its row.
+    """
+    if run is None:
+        trained, own_path = run_training(spark, data_dir)
+        run, runs_path = trained.record, runs_path or own_path
+    return log_run(spark, runs_path or f"{new_work_dir(spark, 'churn_training')}/runs", run)
 
 
 def save_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,9 @@
 -- One row per version, newest first, with rows added, removed and standing afterwards.
-WITH per_row AS (
-  SELECT area_code, phone_number, state, account_length, international_plan, voice_mail_plan, number_vmail_messages, total_day_minutes, total_day_calls, total_day_charge, total_eve_minutes, total_eve_calls, total_eve_charge, total_night_minutes, total_night_calls, total_night_charge, total_intl_minutes, total_intl_calls, total_intl_charge, number_customer_service_calls, churned, version,
-         sum(CASE change WHEN 'add' THEN 1 WHEN 'remove' THEN -1 ELSE 0 END) AS d
-  FROM usage_changes GROUP BY ALL),
-after AS (
-  SELECT v.version,
-         (SELECT coalesce(sum(greatest(s, 0)), 0) FROM (
-            SELECT sum(d) AS s FROM per_row p WHERE p.version <= v.version GROUP BY area_code, phone_number, state, account_length, international_plan, voice_mail_plan, number_vmail_messages, total_day_minutes, total_day_calls, total_day_charge, total_eve_minutes, total_eve_calls, total_eve_charge, total_night_minutes, total_night_calls, total_night_charge, total_intl_minutes, total_intl_calls, total_intl_charge, number_customer_service_calls, churned)) AS rows_after
-  FROM usage_versions v),
-counts AS (
+WITH counts AS (
   SELECT version, count(*) FILTER (WHERE change = 'add') AS a, count(*) FILTER (WHERE change = 'remove') AS r
   FROM usage_changes GROUP BY version)
 SELECT CAST(v.version AS BIGINT) AS version, v.operation, v.committed_at, v.committed_by, v.parameters,
        CAST(coalesce(c.a, 0) AS BIGINT) AS rows_added, CAST(coalesce(c.r, 0) AS BIGINT) AS rows_removed,
-       CAST(a.rows_after AS BIGINT) AS rows_after
-FROM usage_versions v LEFT JOIN counts c ON c.version = v.version JOIN after a ON a.version = v.version
+       CAST((SELECT coalesce(sum(p.a - p.r), 0) FROM counts p WHERE p.version <= v.version) AS BIGINT) AS rows_after
+FROM usage_versions v LEFT JOIN counts c ON c.version = v.version
 ORDER BY v.version DESC

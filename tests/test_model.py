@@ -69,6 +69,17 @@ def test_training_run_laws(spark, sf001):
     assert logged.count() == 1 and logged.first()["run_id"] == r["run_id"]
 
 
+def test_runs_of_chosen_settings_share_a_folder(spark, sf0001, scratch):
+    small, runs_path = churn_model.run_training(spark, sf0001, out_dir=scratch, features=["total_day_minutes", "account_length"], max_depth=3, num_trees=2)
+    assert len(small.model.stages[-1].trees) == 2 and small.model.stages[-1].numFeatures == 2
+    # made-up record of a run that was trained elsewhere
+    other = {"experiment": "e", "run_id": "r1", "max_depth": 5, "num_trees": 4, "features": ["a", "b"], "seed": 7, "auc": 0.5, "model_path": "m"}
+    assert churn_model.log_training_run(spark, sf0001, other, runs_path).count() == 2
+    rows = {r["run_id"]: r.asDict() for r in churn_model.log_training_run(spark, sf0001, other | {"auc": 0.75}, runs_path).collect()}
+    assert set(rows) == {"r1", small.record["run_id"]} and rows["r1"] == other | {"auc": 0.75}
+    assert rows[small.record["run_id"]]["max_depth"] == 3
+
+
 def test_streaming_fact_resumes_without_duplicates(spark, sf0001, scratch):
     first = streaming.stream_checkout_fact(spark, sf0001, out_dir=scratch).count()
     second = streaming.stream_checkout_fact(spark, sf0001, out_dir=scratch).count()

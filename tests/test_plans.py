@@ -29,9 +29,19 @@ def test_hourly_fact_load_has_no_shuffle(spark, sf001):
     assert "EqualTo(event_date,2026-03-02)" in text and "EqualTo(event_hour,00)" in text
 
 
-def test_per_agent_flags_broadcast_the_agents(spark, sf001):
-    text = plan(to_fact_rows(filter_hour(read_checkout_events(spark, sf001), "2026-03-02", "00"), per_agent=True))
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+def test_dedupe_sends_only_repeated_events_whole(spark, sf001):
+    from churnlens.plans.checkout_reports import dedupe_checkout_events
+
+    text = plan(dedupe_checkout_events(spark, sf001))
+    passed_through = text[text.index("LeftAnti") :].split("FileScan")[0]
+    assert "Sort" not in passed_through and "SortMergeJoin" not in text
+
+
+def test_history_never_shuffles_rows(spark, sf001):
+    from churnlens.plans.usage_versions import usage_table_history
+
+    text = plan(usage_table_history(spark, sf001))
+    assert "phone_number" not in text
 
 
 JOB_MODULES = [
