@@ -5,6 +5,7 @@
     python -m churnlens churn-report --data-dir D [--version N]
     python -m churnlens train-churn-model --data-dir D [--keyed-split] [--out-dir O]
     python -m churnlens ingest-usage-csv --data-dir D --out-path P
+    python -m churnlens load-usage-files --csv-path C --out-path P
     python -m churnlens merge-usage-updates --data-dir D --table-path T [--batch B]
     python -m churnlens delete-usage-rows --data-dir D --table-path T (--state S | --all)
     python -m churnlens restore-usage-version --data-dir D --table-path T --version N [--request R]
@@ -79,6 +80,10 @@ def parser() -> argparse.ArgumentParser:
     ingest.add_argument("--data-dir", required=True)
     ingest.add_argument("--out-path", required=True)
 
+    files = sub.add_parser("load-usage-files", help="load CSV export files into a new typed usage table")
+    files.add_argument("--csv-path", required=True)
+    files.add_argument("--out-path", required=True)
+
     merge = sub.add_parser("merge-usage-updates", help="merge correction batches into the usage table")
     merge.add_argument("--batch", type=int, default=None, help="only this batch; otherwise all that are not merged yet")
     delete = sub.add_parser("delete-usage-rows", help="delete usage rows as a new version")
@@ -117,6 +122,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-usage-csv":
         rows = usage_ingest.ingest_usage_csv(spark, args.data_dir, args.out_path).count()
         print(json.dumps({"rows": rows, "out_path": args.out_path}))
+    elif args.command == "load-usage-files":
+        rows = usage_ingest.load_usage_files(spark, args.csv_path, args.out_path).count()
+        print(json.dumps({"rows": rows, "out_path": args.out_path}))
     elif args.command == "merge-usage-updates":
         if args.batch is None:
             table = usage_versions.merge_usage_update_batches(spark, args.data_dir, path=args.table_path)

@@ -10,7 +10,7 @@ from churnlens.operators.spend import churn_by_spend_band as band_report
 from churnlens.operators.versioning import table_at_version
 from churnlens.schemas import CUSTOMER_KEY, USAGE_SCHEMA
 from churnlens.sources.sinks import compact_table, compressed_write, create_table_as, describe_table
-from churnlens.sources.tables import read_table, read_usage, read_usage_changes, read_usage_versions
+from churnlens.sources.tables import csv_scan, read_table, read_usage, read_usage_changes, read_usage_versions
 from churnlens.sources.usage_csv import malformed_usage_lines, parse_usage_lines, usage_file_summary
 from churnlens.workspace import new_work_dir
 
@@ -33,6 +33,12 @@ def ingest_usage_csv(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.schema(INGEST_SCHEMA_DDL).parquet(path)
 
 
+def load_usage_files(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Load export files (a header line each, fields by position) into a new typed usage table at out_path."""
+    compressed_write(csv_scan(spark, csv_path, USAGE_SCHEMA), out_path)
+    return spark.read.schema(USAGE_SCHEMA).parquet(out_path)
+
+
 def quarantine_malformed_usage_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write data lines that do not carry exactly 21 fields to a quarantine table and read it back."""
     path = out_path or new_work_dir(spark, "usage_quarantine")

@@ -4,6 +4,7 @@ tables, table descriptions and compaction."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CODEC = "snappy"
@@ -69,11 +70,12 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 def compact_table(df: DataFrame, path: str, cluster_by: list[str], num_files: int) -> None:
     """Rewrite df as at most `num_files` files, range-partitioned and sorted by `cluster_by`.
 
-    Sorted, non-overlapping files let Parquet min/max statistics skip data for filters on
-    the clustering columns. The target must not be a path df reads from.
+    Sorted files whose ranges meet at most at their ends let Parquet min/max statistics skip
+    data for filters on the clustering columns. A hash of the row ends the range key, so a key
+    that holds many rows spans several files. The target must not be a path df reads from.
     """
     (
-        df.repartitionByRange(num_files, *cluster_by)
+        df.repartitionByRange(num_files, *cluster_by, F.xxhash64(*df.columns))
         .sortWithinPartitions(*cluster_by)
         .write.mode("errorifexists")
         .option("compression", DEFAULT_CODEC)

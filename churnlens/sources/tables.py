@@ -62,5 +62,5 @@ def sql_query(spark: SparkSession, text: str, args: dict | None = None) -> DataF
 
 
 def csv_scan(spark: SparkSession, path: str, schema, sep: str = ",", header: bool = True) -> DataFrame:
-    """Delimited files read with a declared schema, never an inferred one."""
-    return spark.read.schema(schema).csv(path, sep=sep, header=header)
+    """Delimited files read with a declared schema, never an inferred one; a backslash is plain text."""
+    return spark.read.schema(schema).csv(path, sep=sep, header=header, escape='"')

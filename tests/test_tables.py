@@ -197,6 +197,25 @@ def test_compaction_keeps_rows_and_file_limit(spark, scratch):
     assert len(back.inputFiles()) <= 4
 
 
+def test_compaction_splits_a_hot_customer_and_keeps_the_order(spark, scratch):
+    rows = [usage_row(5, "hot", day_min=float(i)) for i in range(400)] + [usage_row(i % 10, "x") for i in range(100)]
+    compact_table(usage(spark, rows), scratch, ["area_code", "phone_number"], 4)
+    files = sorted(spark.read.parquet(scratch).inputFiles())
+    keys = [[tuple(r) for r in spark.read.parquet(f).select("area_code", "phone_number").collect()] for f in files]
+    assert sum(keys, []) == sorted((r[0], r[1]) for r in rows)
+    assert sum((5, "hot") in k for k in keys) > 1
+
+
+def test_usage_files_load_by_position(spark, scratch):
+    # made-up export lines; the header names are wrong on purpose
+    line = '415,"K\\",KS,' + ",".join(["1"] * 17) + ",0"
+    spark.createDataFrame([(",".join(["h"] * 21) + "\n" + line,)], "value string").coalesce(1).write.text(f"{scratch}/csv")
+    from churnlens.plans.usage_ingest import load_usage_files
+
+    rows = load_usage_files(spark, f"{scratch}/csv", f"{scratch}/table").collect()
+    assert [(r["area_code"], r["phone_number"], r["state"], r["churned"]) for r in rows] == [(415, "K\\", "KS", 0)]
+
+
 def test_snapshot_reads_match_log_replay(spark, scratch):
     rows = [usage_row(1, "a"), usage_row(1, "a"), usage_row(2, "b"), usage_row(3, None, state=None)]
     table = VersionedTable.create(spark, scratch, usage(spark, rows))
