@@ -11,6 +11,7 @@ record.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -37,6 +38,8 @@ FEWEST_PARTITIONS = 8
 TUNING_ROWS = 100_000
 LEAF_ROWS = (1, 5, 15, 30)
 SPLIT_FEATURES = ("auto", "all")
+# Choices fitted at the same time; each is a row of small jobs that leaves most cores idle.
+PARALLEL_FITS = 4
 SPLIT_SEED = 42
 MAX_DEPTH = 10
 NUM_TREES = 10
@@ -201,8 +204,13 @@ def choose_forest(train: DataFrame, train_rows: int, features: list[str], max_de
         if not fitted.take(1):
             return {}
         choices = [{"leaf_rows": rows, "split_features": tried} for rows in LEAF_ROWS for tried in SPLIT_FEATURES]
-        models = [churn_pipeline(features, max_depth, num_trees, seed, **choice).fit(fitted) for choice in choices]
-        areas = [held_out_auc(model, measured, ranges=2) or 0.0 for model in models]
+
+        def area(choice: dict) -> float:
+            model = churn_pipeline(features, max_depth, num_trees, seed, **choice).fit(fitted)
+            return held_out_auc(model, measured, ranges=2) or 0.0
+
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            areas = list(pool.map(area, choices))
         return choices[areas.index(max(areas))]
     finally:
         fitted.unpersist()
