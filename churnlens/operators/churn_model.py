@@ -163,8 +163,8 @@ def churn_pipeline(
 
 
 def churn_probability(probability: str = "probability") -> Column:
-    """P(churned = 1) from the forest's probability vector."""
-    return vector_to_array(F.col(probability)).getItem(1)
+    """P(churned = 1) from the forest's probability vector, which ends at class 0 if no training row churned."""
+    return F.coalesce(F.get(vector_to_array(F.col(probability)), F.lit(1)), F.lit(0.0))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
