@@ -12,6 +12,7 @@ MODULES = [
     "churnlens.plans.usage_versions",
     "churnlens.plans.usage_ingest",
     "churnlens.plans.checkout_reports",
+    "churnlens.plans.browser_journeys",
     "churnlens.plans.checkout_fact",
     "churnlens.plans.churn_model",
     "churnlens.streaming.jobs",
