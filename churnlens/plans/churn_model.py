@@ -28,8 +28,9 @@ from churnlens.operators.churn_model import (
     score,
     train_churn_forest,
 )
+from churnlens.operators.drift import column_drift
 from churnlens.operators.versioning import latest_version, table_at_version
-from churnlens.schemas import CHURN_LABEL, CUSTOMER_KEY
+from churnlens.schemas import CHURN_FEATURES, CHURN_LABEL, CUSTOMER_KEY
 from churnlens.sources.tables import read_usage, read_usage_changes, read_usage_versions
 from churnlens.workspace import new_work_dir
 
@@ -221,3 +222,9 @@ def approx_auc_of_feature(spark: SparkSession, data_dir: str, column: str = "tot
     """Area under the ROC curve of a usage column as churn score, from about `bins` score bins."""
     return binned_auc(read_usage(spark, data_dir), column, CHURN_LABEL, bins)
 
+
+
+def churn_feature_drift(spark: SparkSession, data_dir: str, a: int = TRAINING_VERSION, b: int | None = None) -> DataFrame:
+    """How far each model feature has moved from version a of the usage table to version b (default: the latest)."""
+    drift = column_drift(_usage_at(spark, data_dir, a), _usage_at(spark, data_dir, b), CHURN_FEATURES)
+    return drift.toDF("feature", "trained_rows", "current_rows", "trained_missing", "current_missing", "drift")
