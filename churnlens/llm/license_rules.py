@@ -124,6 +124,17 @@ CLAUSES = [
     ("proprietary", "proprietary", r"proprietary and confidential"),
 ]
 
+# Label, gate word and wording of names that, with their version, need no phrasing around them.
+VERSIONED_NAMES = [
+    ("apache-2", "apache", r"apache licen[sc]e(?: version| v)? 2(?: 0)?"),
+    ("cc-by", "cc", r"cc by [1234] [05]"),
+    ("cc-by-sa", "cc", r"cc by sa [1234] [05]"),
+    ("cc-by-nd", "cc", r"cc by nd [1234] [05]"),
+    ("cc-by-nc", "cc", r"cc by nc [1234] [05]"),
+    ("cc-by-nc-sa", "cc", r"cc by nc sa [1234] [05]"),
+    ("cc-by-nc-nd", "cc", r"cc by nc nd [1234] [05]"),
+]
+
 
 def _rule(label: str, gate: str, priority: int, wording: str) -> Rule:
     return Rule(label, gate, priority, re.compile(rf"(?<= ){wording}(?= )".encode()))
@@ -134,6 +145,7 @@ RULES = [
     for label, (gate, name) in NOTICES.items()
     for priority, phrasing in PHRASINGS
 ] + [_rule(label, gate, 5, wording) for label, gate, wording in CLAUSES]
+RULES += [_rule(label, gate, 3, wording) for label, gate, wording in VERSIONED_NAMES]
 
 # Phrases whose every place is reported: label, gate word and words in sequence.
 PHRASES = [
