@@ -2,15 +2,17 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Each distinct
 value is an entity to protect. How strongly a term reveals an entity is estimated from the
-corpus: with P(e) the share of documents holding the entity and P(e|t) its share among
-documents holding the term, the term discloses
+corpus: with P(e) the share of texts holding the entity and P(e|t) its share among the texts
+holding the term, the term discloses
 
     log2(P(e|t) / P(e)) / log2(1 / P(e))
 
 of the entity's information. In the documents that hold the entity, terms disclosing at
 least DISCLOSURE of it are sanitised too: a term with digits is generalised (every digit
-becomes 0), any other is removed. Terms of fewer than MIN_DOCUMENTS common documents are no
-evidence. All statistics cover all documents; every step is a DataFrame operation.
+becomes 0), any other is removed. Most entities stand in one text or two, so none is too rare:
+a word found nowhere else leads back to the text, and so to the entity. Equal texts count once,
+as copies are no further evidence. All statistics cover all documents; every step is a
+DataFrame operation.
 
 A NULL text counts as empty. Rows that repeat a doc_id share their revealing terms; a row
 without doc_id gets pattern findings only. Positions are code points, ends exclusive.
@@ -25,9 +27,9 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.common import written
 from churnlens.sources.tables import read_table
+from churnlens.workspace import broadcast_if_small
 
 DISCLOSURE = 0.9
-MIN_DOCUMENTS = 5
 
 # Each pattern is tried at the start of a run of its characters, or where the last match
 # ended, and never gives characters back, so a long run is read once.
@@ -90,14 +92,14 @@ def terms_of(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), f"[^{TERM}]+")), "")
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Per document: doc_id, the spans of each kind, and the spans of terms that reveal them (`term`)."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text")).select("doc_id", "text", *(s.alias(k) for k, s in personal_spans(F.col("text")).items()))
     any_span = F.greatest(*(F.size(k) for k in KINDS)) > 0
     # Texts are kept only where they are needed again.
     found = written(found.withColumn("text", F.when(any_span, F.col("text"))), "personal_data")
-    revealing = revealing_terms(docs, found, disclosure, min_documents)
+    revealing = revealing_terms(docs, found, disclosure)
     pattern = F.concat(F.lit(rf"(?iu)(?<![{TERM}])(?:"), F.array_join("terms", "|"), F.lit(rf")(?![{TERM}])"))
     term_spans = F.when(F.col("terms").isNotNull(), outside(pattern_spans(F.col("text"), pattern), [F.col(k) for k in KINDS]))
     return found.join(revealing, "doc_id", "left").select(
@@ -116,21 +118,42 @@ def outside(spans: Column, others: list[Column]) -> Column:
     return F.filter(spans, lambda s: ~F.exists(taken, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float, min_documents: int) -> DataFrame:
+def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float) -> DataFrame:
     """doc_id and the terms that disclose an entity of that document."""
+    texts = with_key(docs.select(F.coalesce("text", F.lit("")).alias("text")))
+    repeated = written(texts.groupBy("text_key").agg(F.count("*").alias("copies")).filter("copies > 1"), "repeated_texts")
+    repeated = broadcast_if_small(repeated)
+
+    # Each of n equal texts counts 1/n, so that texts themselves need not be brought together.
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.join(repeated, "text_key", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
+
     values = F.concat(*(of_each(kind, lambda s, kind: F.concat(F.lit(f"{kind}:"), F.lower(s["value"]))) for kind in KINDS))
-    holders = found.filter("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", F.explode(F.array_distinct(values)).alias("entity"))
-    frequent = holders.groupBy("entity").agg(F.count("*").alias("entity_docs")).filter(F.col("entity_docs") >= min_documents)
-    held = holders.join(frequent, "entity").select("doc_id", "entity", "entity_docs", F.explode(terms_of(F.col("text"))).alias("term"))
-    together = held.groupBy("entity", "entity_docs", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= min_documents)
-    everywhere = docs.select(F.explode(terms_of(F.coalesce("text", F.lit("")))).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
-    total = docs.agg(F.greatest(F.count("*"), F.lit(2)).alias("docs"))
-    information = F.log2(F.col("docs") / F.col("entity_docs"))
-    disclosed = F.log2(F.col("both") * F.col("docs") / F.col("term_docs") / F.col("entity_docs"))
-    # An entity that every document holds has no information to disclose.
+    personal = found.filter("text IS NOT NULL").select("doc_id", "text", F.array_distinct(values).alias("entities"))
+    holders = shared(with_key(personal)).select("doc_id", "text", "share", F.explode("entities").alias("entity"))
+    held = holders.select("doc_id", "share", "entity", F.explode(terms_of(F.col("text"))).alias("term"))
+    number = F.round(F.sum("share"))
+    entities = holders.groupBy("entity").agg(number.alias("entity_texts"))
+    together = held.groupBy("entity", "term").agg(number.alias("both"))
+    everywhere = shared(texts).select("share", F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(number.alias("term_texts"))
+    extra = repeated.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("extra"))
+    total = docs.agg(F.count("*").alias("rows")).join(F.broadcast(extra)).select(F.greatest(F.col("rows") - F.col("extra"), F.lit(2)).alias("texts"))
+
+    # No entity is rarer than one text, so weaker terms disclose none; most pairs end here.
+    possible = F.log2(F.col("both") / F.col("term_texts")) >= (disclosure - 1) * F.log2("texts") - 1e-9
+    candidates = together.join(everywhere, "term").join(F.broadcast(total)).filter(possible)
+    information = F.log2(F.col("texts") / F.col("entity_texts"))
+    disclosed = F.log2(F.col("both") * F.col("texts") / F.col("term_texts") / F.col("entity_texts"))
+    # An entity that every text holds has no information to disclose.
     strong = (information > 0) & (disclosed >= disclosure * information)
-    pairs = together.join(everywhere, "term").join(F.broadcast(total)).filter(strong).select("entity", "term")
-    return held.join(pairs, ["entity", "term"]).groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    pairs = written(candidates.join(entities, "entity").filter(strong).select("entity", "term"), "revealing_terms")
+    revealed = held.filter("doc_id IS NOT NULL").select("doc_id", "entity", "term").join(pairs, ["entity", "term"])
+    return revealed.groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+
+
+def with_key(texts: DataFrame) -> DataFrame:
+    """texts with a short text_key that only equal texts share."""
+    return texts.withColumn("text_key", F.unhex(F.md5("text")))
 
 
 def sanitized(text: Column, spans: dict[str, Column]) -> Column:

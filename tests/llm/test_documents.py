@@ -159,6 +159,23 @@ def test_personal_data_and_the_terms_that_reveal_it(spark):
     assert "zyx" in [s.value for s in found[0]["term"]] and not any(found[150][kind] for kind in [*pii.KINDS, "term"])
 
 
+def test_terms_reveal_personal_data_of_few_documents(spark):
+    copied = "the red house of Brimsey at the harbour, phone +1 (555) 765-4321"  # made up, as are the texts below
+    texts = [
+        "Quillon wrote from q.v@example.org about the red boat",
+        "ask quillon or q.v@example.org for the old house",
+        *[copied] * 20,
+        *(f"the old red boat or house for number {k}, ask about it" for k in range(200)),
+        *(f"the harbour of town {k}" for k in range(3)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {r.doc_id: {s.value for s in r.term} for r in pii.find_personal_data(docs).collect()}
+    assert "Quillon" in terms[0] and "quillon" in terms[1] and "Brimsey" in terms[2]
+    # Twenty copies weigh no more than one text, so three others with the word are enough.
+    assert not {"the", "red", "old", "boat", "house", "harbour"} & (terms[0] | terms[1] | terms[2])
+    assert not any(terms[k] for k in range(22, len(texts)))
+
+
 def test_license_phrases_and_notices():
     scan = license_scan.scan_text("Released under the MIT License. See CC-BY-NC 4.0; Apache License, Version 2.0")
     assert [(d.start, d.label) for d in scan.phrases] == [(1, "mit"), (6, "cc-by-nc"), (11, "apache-2")]
