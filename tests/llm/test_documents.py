@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlens.llm import exact_dedup, language_id, license_scan, packing, pii, repeated_passages, shingle_join, source_mix
+from churnlens.llm import exact_dedup, language_id, license_rules, license_scan, packing, pii, repeated_passages, shingle_join, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int, component string, row string, size string"
 
@@ -183,6 +183,47 @@ def test_license_phrases_and_notices():
     assert license_scan.scan_text("der Hund mit dem Ball").score == 0
 
 
+def alternatives(pattern):
+    """Texts that match a rule's pattern: every choice of words, optional parts both left out and kept."""
+    texts = [""]
+    for kind, value in pattern:
+        name = str(kind)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "IN":
+            more = [chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])]
+        elif name == "BRANCH":
+            more = [t for branch in value[1] for t in alternatives(branch)]
+        elif name == "SUBPATTERN":
+            more = alternatives(value[3])
+        elif name == "MAX_REPEAT":
+            more = [""] * (value[0] == 0) + alternatives(value[2])
+        else:
+            assert name in ("ASSERT", "ASSERT_NOT")
+            continue
+        texts = [a + b for a in texts for b in more]
+    return texts
+
+
+def test_every_license_rule_finds_its_notices():
+    for rule in license_rules.RULES:
+        texts = alternatives(re._parser.parse(rule.pattern.pattern.decode()))
+        assert all(rule.gate in t.split() for t in texts), rule
+        assert all(license_scan.scan_text(t).notices for t in {min(texts, key=len), max(texts, key=len)}), rule
+
+
+@pytest.mark.parametrize("notice, label", [
+    ("Apache License v2.0", "apache-2"), ("Released under the GPL v2 license", "gpl-2"), ("GPL v3", "gpl-3"),
+    ("Mozilla Public License v2.0", "mpl-2"), ("Eclipse Public License v2.0", "epl-2"), ("LGPL v3", "lgpl-3"),
+    ("AGPL v3", "agpl-3"), ("licensed under LGPLv3", "lgpl-3"), ("FreeBSD license", "bsd-2-clause"),
+    ("MIT No Attribution license", "mit-0"), ("Elastic License v2 license", "elastic-2"),
+    ("machine-executable object code generated by a source language processor", "boost"),
+    ("you may not use this file except in compliance with the License", "apache-2"),
+])
+def test_license_notices_in_common_wordings(notice, label):
+    assert [d.label for d in license_scan.scan_text(notice).notices] == [label]
+
+
 def test_languages_of_held_out_documents(spark):
     sounds = {"xx": ["ka", "lo", "mi", "ru"], "yy": ["sch", "pf", "ei", "ung"]}  # two invented languages
     draw = random.Random(5)
