@@ -43,7 +43,8 @@ def _per_score(labelled: DataFrame, key: str = "score") -> DataFrame:
 def _splits(df: DataFrame, col: str, parts: int) -> list[float]:
     probs = [i / parts for i in range(1, parts)]
     cuts = sorted(set(df.approxQuantile(col, probs, SPLIT_ERROR))) if parts > 1 else []
-    return [float("-inf"), *cuts, float("inf")]
+    # A Bucketizer takes two buckets at least, also when there are no rows to cut.
+    return [float("-inf"), *(cuts or [0.0]), float("inf")]
 
 
 def _bucket(df: DataFrame, col: str, splits: list[float], out: str) -> DataFrame:
@@ -75,6 +76,13 @@ def _area(per_key: DataFrame, order: str, within: str | None = None) -> DataFram
     )
 
 
+def in_score_ranges(per_score: DataFrame, ranges: int | None = None) -> DataFrame:
+    """per_score (one row per distinct score) with `_range`, the number of the range of scores it lies in."""
+    if ranges is None:
+        ranges = min(MAX_RANGES, max(EXACT_RANGES, -(-per_score.count() // SCORES_PER_RANGE)))
+    return _bucket(per_score, "score", _splits(per_score, "score", ranges), "_range")
+
+
 def exact_auc(df: DataFrame, score: str, label: str, ranges: int | None = None) -> DataFrame:
     """One row: the exact area (ties count half; NULL when a class is absent), positives, negatives.
 
@@ -83,10 +91,7 @@ def exact_auc(df: DataFrame, score: str, label: str, ranges: int | None = None)
     totals are bounded by that number, so the broadcast of the totals is bounded too.
     """
     per_score = _per_score(_labelled(df, score, label))
-    if ranges is None:
-        distinct_scores = per_score.count()
-        ranges = min(MAX_RANGES, max(EXACT_RANGES, -(-distinct_scores // SCORES_PER_RANGE)))
-    ranged = _bucket(per_score, "score", _splits(per_score, "score", ranges), "_range")
+    ranged = in_score_ranges(per_score, ranges)
     per_range = ranged.groupBy("_range").agg(F.sum("neg").alias("_range_neg"))
     w = Window.orderBy("_range")
     earlier = per_range.select(

@@ -28,6 +28,7 @@ from churnlens.schemas import CHURN_FEATURES, CHURN_LABEL, CUSTOMER_KEY
 from churnlens.sources.sinks import partition_overwrite
 
 EXPERIMENT = "churn_random_forest"
+TUNING_EXPERIMENT = "churn_forest_tuning"
 SPLIT_WEIGHTS = (0.7, 0.3)
 # Rows per partition of the training rows, and the fewest partitions. The forest's bootstrap
 # draws per partition, so a layout that follows from the rows alone makes a run repeatable.
@@ -41,6 +42,8 @@ SPLIT_FEATURES = ("auto", "all")
 # Choices fitted at the same time; each is a row of small jobs that leaves most cores idle.
 PARALLEL_FITS = 4
 SPLIT_SEED = 42
+# Multiples of it, without their whole part, fill 0 to 1 more evenly than random numbers.
+GOLDEN_RATIO = 0.6180339887498949
 MAX_DEPTH = 10
 NUM_TREES = 10
 
@@ -122,19 +125,26 @@ def fixed_layout(df: DataFrame) -> DataFrame:
     return df.repartition(partitions, code).sortWithinPartitions(code)
 
 
-def random_side(columns: list[str], weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> Column:
-    """'train' or 'test' for a row, decided by a hash of all its columns."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1_000_000)) / 1_000_000
+def random_side(weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> Column:
+    """'train' or 'test' for a row, drawn whatever it holds, so repeated rows are split too.
+
+    Draws of neighbouring rows are spread evenly from a random start for every 128 rows, which
+    keeps the shares close to the weights in small tables as well.
+    """
+    row = F.monotonically_increasing_id()
+    start = F.pmod(F.xxhash64(F.lit(seed), F.shiftright(row, 7)), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(start + row.bitwiseAND(F.lit(127)) * GOLDEN_RATIO, F.lit(1.0))
     return F.when(draw < weights[0] / sum(weights), F.lit("train")).otherwise(F.lit("test"))
 
 
 def random_split(df: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Train and test rows by a hash of the seed and the whole row, so equal rows share a side.
+    """Train and test rows, drawn row by row without a shuffle.
 
-    The split needs no shuffle and does not depend on how the rows are laid out.
+    The draws follow the order of rows within partitions, so both sides must be read from the
+    same layout (see `fixed_layout`), which also makes the split repeatable.
     """
-    side = random_side(df.columns, weights, seed)
-    return df.where(side == "train"), df.where(side == "test")
+    sided = df.withColumn("_side", random_side(weights, seed))
+    return tuple(sided.where(F.col("_side") == side).drop("_side") for side in ("train", "test"))
 
 
 def churn_pipeline(
@@ -217,6 +227,15 @@ def choose_forest(train: DataFrame, train_rows: int, features: list[str], max_de
         measured.unpersist()
 
 
+@dataclass(frozen=True)
+class ForestSetting:
+    """What a tuning run may vary."""
+
+    max_depth: int = MAX_DEPTH
+    num_trees: int = NUM_TREES
+    features: tuple[str, ...] = tuple(CHURN_FEATURES)
+
+
 @dataclass
 class TrainingRun:
     """A fitted model, its held-out rows and the record of the run."""
@@ -276,16 +295,61 @@ def train_churn_forest(
     return TrainingRun(model=model, test=scored, record=record)
 
 
-def log_run(spark: SparkSession, runs_path: str, record: dict) -> DataFrame:
-    """Append one run to the runs table (created if absent); the same run_id replaces its row.
+def tune_churn_forest(usage: DataFrame, settings: list[ForestSetting], model_path: str, seed: int = SPLIT_SEED) -> tuple[list[dict], dict]:
+    """Try settings on customers held back from training, then fit the best on all training customers and save it.
+
+    Returns a record per setting, whose auc is that on the customers held back, and the record of
+    the saved model, whose auc is that on the test customers. They play no part before that.
+    """
+    usage = fixed_layout(usage).persist()
+    try:
+        trained, tested = keyed_split(usage, seed)
+        # Another seed, or the customers held back would all fall on the training side again.
+        fitted, held_back = keyed_split(trained, seed + 1)
+        # Leaf size and features per split are chosen once, for all settings.
+        first = list(settings[0].features)
+        rows = eligible(fitted, first)
+        shape = choose_forest(rows, rows.count(), first, settings[0].max_depth, NUM_TREES, seed + 2)
+
+        def fit(setting: ForestSetting, rows: DataFrame) -> PipelineModel:
+            features = list(setting.features)
+            return churn_pipeline(features, setting.max_depth, setting.num_trees, seed, **shape).fit(eligible(rows, features))
+
+        def area(setting: ForestSetting) -> float | None:
+            return held_out_auc(fit(setting, fitted), eligible(held_back, list(setting.features)))
+
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            areas = list(pool.map(area, settings))
+        best = max(range(len(settings)), key=lambda k: -1.0 if areas[k] is None else areas[k])
+        model = fit(settings[best], trained)
+        test_auc = held_out_auc(model, eligible(tested, list(settings[best].features)))
+    finally:
+        usage.unpersist()
+    save_model(model, model_path)
+
+    def record(experiment: str, setting: ForestSetting, auc: float | None, path: str | None) -> dict:
+        own = {"max_depth": setting.max_depth, "num_trees": setting.num_trees, "features": list(setting.features)}
+        return {"experiment": experiment, "run_id": uuid.uuid4().hex, **own, "seed": seed, "auc": auc, "model_path": path}
+
+    tried = [record(TUNING_EXPERIMENT, s, a, None) for s, a in zip(settings, areas, strict=True)]
+    return tried, record(EXPERIMENT, settings[best], test_auc, model_path) | {"chosen": best}
+
+
+def log_runs(spark: SparkSession, runs_path: str, records: list[dict]) -> DataFrame:
+    """Append runs to the runs table (created if absent); the same run_id replaces its row.
 
     The table is partitioned by run_id and written with a dynamic partition overwrite,
     so a run only ever touches its own partition.
     """
-    row = spark.createDataFrame([tuple(record[f.name] for f in RUNS_SCHEMA.fields)], RUNS_SCHEMA)
-    partition_overwrite(row, runs_path, ["run_id"])
+    rows = spark.createDataFrame([tuple(r[f.name] for f in RUNS_SCHEMA.fields) for r in records], RUNS_SCHEMA)
+    partition_overwrite(rows, runs_path, ["run_id"])
     return read_runs(spark, runs_path)
 
 
+def log_run(spark: SparkSession, runs_path: str, record: dict) -> DataFrame:
+    """Append one run to the runs table."""
+    return log_runs(spark, runs_path, [record])
+
+
 def read_runs(spark: SparkSession, runs_path: str) -> DataFrame:
     return spark.read.schema(RUNS_SCHEMA).parquet(runs_path).select(*RUNS_SCHEMA.fieldNames())

@@ -21,6 +21,7 @@ from churnlens.functions.clickstream import (
     resolved_deal,
     wall_clock_seconds,
 )
+from churnlens.operators.baskets import bought_together
 from churnlens.operators.ranking import top_k
 from churnlens.operators.sketches import distinct_estimate
 from churnlens.schemas import CHECKOUT_COLUMNS
@@ -81,6 +82,14 @@ def top_deals_by_checkouts(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return top_k(deals, "deal_permalink", "checkouts", k)
 
 
+def deals_ordered_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each deal, the k other deals that most of its customers also ordered; internal traffic is left out."""
+    known = (F.col("user_uuid") != "") & (F.col("deal_uuid") != "") & (F.col("order_id") != "")
+    external = F.coalesce("internal_ip_ind", F.lit("")) != "1"
+    orders = read_checkout_events(spark, data_dir).where(known & external)
+    return bought_together(orders, "user_uuid", "deal_uuid", k).toDF("deal_uuid", "rank", "other_deal_uuid", "customers")
+
+
 def top_referrer_domains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k referrer domains bringing the most distinct human checkout events."""
     domains = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.money import row_charge, spend_band
 from churnlens.operators.auc import binned_auc, exact_auc
 from churnlens.operators.churn_model import (
+    ForestSetting,
     TrainingRun,
     churn_probability,
     feature_array,
@@ -24,11 +25,14 @@ from churnlens.operators.churn_model import (
     keyed_side,
     load_model,
     log_run,
+    log_runs,
     random_side,
     score,
     train_churn_forest,
+    tune_churn_forest,
 )
 from churnlens.operators.drift import column_drift
+from churnlens.operators.lift import lift_by_risk
 from churnlens.operators.versioning import latest_version, table_at_version
 from churnlens.schemas import CHURN_FEATURES, CHURN_LABEL, CUSTOMER_KEY
 from churnlens.sources.tables import read_usage, read_usage_changes, read_usage_versions
@@ -37,6 +41,7 @@ from churnlens.workspace import new_work_dir
 log = logging.getLogger(__name__)
 
 TRAINING_VERSION = 1
+TUNED_SETTINGS = [ForestSetting(max_depth=depth, num_trees=trees) for depth in (5, 10) for trees in (10, 50)]
 
 
 def _usage_at(spark: SparkSession, data_dir: str, n: int | None) -> DataFrame:
@@ -71,6 +76,32 @@ def train_churn_model_keyed_split(spark: SparkSession, data_dir: str) -> DataFra
     return run.record_frame(spark)
 
 
+def tune_churn_model(
+    spark: SparkSession, data_dir: str, settings: list[ForestSetting] = TUNED_SETTINGS, out_dir: str | None = None
+) -> DataFrame:
+    """Compare forest settings on customers held back from training; test and save a model of the best.
+
+    Every setting and the saved model are appended to the runs table in out_dir. Returns one row per setting.
+    """
+    out = out_dir or new_work_dir(spark, "churn_tuning")
+    tried, final = tune_churn_forest(_usage_at(spark, data_dir, TRAINING_VERSION), settings, f"{out}/models/{uuid.uuid4().hex}")
+    log_runs(spark, f"{out}/runs", [*tried, final])
+    rows = [
+        (r["run_id"], r["max_depth"], r["num_trees"], r["features"], r["auc"], k == final["chosen"], final["auc"] if k == final["chosen"] else None)
+        for k, r in enumerate(tried)
+    ]
+    return spark.createDataFrame(
+        rows, "run_id string, max_depth int, num_trees int, features array<string>, validation_auc double, chosen boolean, test_auc double"
+    )
+
+
+def churn_model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churners found in each tenth of the test customers' usage rows, by falling risk."""
+    run, _ = run_training(spark, data_dir, keyed=True)
+    scored = run.test.select(churn_probability().alias("risk"), (F.col(CHURN_LABEL) == 1).alias("churned"))
+    return lift_by_risk(scored, "risk", "churned").withColumnsRenamed({"part": "tenth", "found": "churned_rows"})
+
+
 def log_training_run(spark: SparkSession, data_dir: str, run: dict | None = None, runs_path: str | None = None) -> DataFrame:
     """Record a training run in the runs table at runs_path and return the whole table.
 
@@ -187,10 +218,9 @@ def split_usage_keyed(spark: SparkSession, data_dir: str, seed: int = 42, share:
 def split_usage_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of a random 70/30 split of the usage rows, seed 42.
 
-    A row's side depends on the row alone, so this is the split training makes, on any cluster.
+    Each row is drawn on its own, repeated ones too. Which rows land where may depend on the layout.
     """
-    usage = read_usage(spark, data_dir)
-    return usage.groupBy(random_side(usage.columns).alias("side")).agg(F.count(F.lit(1)).alias("rows"))
+    return read_usage(spark, data_dir).select(random_side().alias("side")).groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def assemble_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:

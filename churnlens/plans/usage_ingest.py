@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators.spend import churn_by_spend_band as band_report
-from churnlens.operators.versioning import table_at_version
+from churnlens.operators.versioning import require_version, table_at_version
 from churnlens.schemas import CUSTOMER_KEY, USAGE_SCHEMA
 from churnlens.sources.sinks import compact_table, compressed_write, create_table_as, describe_table
 from churnlens.sources.tables import csv_scan, read_table, read_usage, read_usage_changes, read_usage_versions
@@ -56,26 +56,25 @@ def churn_by_spend_band_from_csv(spark: SparkSession, data_dir: str) -> DataFram
     return band_report(parse_usage_lines(_lines(spark, data_dir)))
 
 
-def _create_at_version(
-    spark: SparkSession, data_dir: str, n: int, name: str | None, path: str | None
-) -> tuple[str, DataFrame]:
-    changes, versions = read_usage_changes(spark, data_dir), read_usage_versions(spark, data_dir)
-    location = path or new_work_dir(spark, "usage_table")
-    table_name = name or "usage_v{}_{}".format(n, location.rsplit("-", 1)[-1])
-    return table_name, create_table_as(table_at_version(changes, versions, n), table_name, location)
-
-
 def create_usage_table(
     spark: SparkSession, data_dir: str, n: int = 1, name: str | None = None, path: str | None = None
 ) -> DataFrame:
     """Create a catalog table holding the managed usage table at version n; refuse if it exists."""
-    return _create_at_version(spark, data_dir, n, name, path)[1]
+    location = path or new_work_dir(spark, "usage_table")
+    rows = table_at_version(read_usage_changes(spark, data_dir), read_usage_versions(spark, data_dir), n)
+    return create_table_as(rows, name or _table_name(n, location), location)
+
+
+def _table_name(n: int, location: str) -> str:
+    return f"usage_v{n}_{location.rsplit('-', 1)[-1]}"
 
 
 def describe_usage_table(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    """Columns and types, in schema order, of a usage table created from version n."""
-    table_name, _ = _create_at_version(spark, data_dir, n, None, None)
-    return describe_table(spark, table_name)
+    """Columns and types, in schema order, of a usage table created like version n, but without its rows."""
+    require_version(read_usage_versions(spark, data_dir), n)
+    location = new_work_dir(spark, "usage_table")
+    create_table_as(read_usage_changes(spark, data_dir).select(*USAGE_SCHEMA.fieldNames()).limit(0), _table_name(n, location), location)
+    return describe_table(spark, _table_name(n, location))
 
 
 def churn_by_spend_band_compacted(spark: SparkSession, data_dir: str, k: int = DEFAULT_COMPACT_FILES) -> DataFrame:

@@ -16,6 +16,7 @@ from churnlens.operators.merge import BATCH_COL
 from churnlens.operators.versioning import latest_version, table_at_version, table_history, version_diff
 from churnlens.schemas import CHANGE_COL, CUSTOMER_KEY, USAGE_COLUMNS, VERSION_COL
 from churnlens.sources.tables import read_table, read_usage, read_usage_changes, read_usage_versions, table_path
+from churnlens.sources.usage_files import load_new_files
 from churnlens.sources.versioned_table import VersionedTable
 from churnlens.workspace import broadcast_if_small, new_work_dir
 
@@ -77,6 +78,11 @@ def restore_usage_version(
     return table.version_changes(version).select(VERSION_COL, CHANGE_COL, *USAGE_COLUMNS, "copies")
 
 
+def load_usage_export_files(spark: SparkSession, data_dir: str, folder: str, path: str | None = None) -> DataFrame:
+    """Append the folder's new export files to the managed usage table; a row per file loaded in this run."""
+    return load_new_files(_table_of_log(spark, data_dir, path), folder)
+
+
 def snapshot_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the latest version of the managed usage table, then read that version through the snapshot.
 
@@ -116,6 +122,19 @@ def merge_usage_updates(spark: SparkSession, data_dir: str, b: int | None = None
     return table.current()
 
 
+def maintain_usage_table(spark: SparkSession, data_dir: str, path: str | None = None, request: str = "maintenance") -> DataFrame:
+    """Correct the usage table batch by batch, delete all its rows by accident, roll that back, and list every version.
+
+    Every step is recorded once: after a crash, a run with the same path and request goes on
+    where the last one stopped.
+    """
+    table = _table_of_log(spark, data_dir, path)
+    table.merge_batches(_updates(spark, data_dir))
+    emptied = table.delete(request=request)
+    table.restore(emptied - 1, request=request)
+    return table.history().select(VERSION_COL, "operation", "rows_added", "rows_removed", "rows_after")
+
+
 def merge_usage_update_batches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge every correction batch in ascending batch id, one MERGE version each."""
     table = _usage_table(spark, data_dir, path)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +140,7 @@ class VersionedTable:
         records = self._records()
         try:
             written = self.spark.read.schema(STORED_CHANGES).parquet(self.changes_path)
-            # One short row per version, so the broadcast grows with the versions only.
-            recorded = records.where(F.col(COMMIT_COL).isNotNull()).select(VERSION_COL, COMMIT_COL)
-            logged = written.join(F.broadcast(recorded), [VERSION_COL, COMMIT_COL], "left_semi").select(*columns)
+            logged = self.recorded(written).select(*columns)
         except AnalysisException:
             logged = self.spark.createDataFrame([], CHANGES_SCHEMA)
         earlier = records.where(F.col(LOG_COL).isNotNull()).groupBy(LOG_COL).agg(F.max(VERSION_COL).alias("last")).first()
@@ -274,16 +273,51 @@ class VersionedTable:
         )
         partition_overwrite(log.select(*STORED_VERSIONS.fieldNames()), self.versions_path, [VERSION_COL])
 
-    def delete(self, predicate: Column | None = None, description: str | None = None, committed_by: str = WRITER) -> int:
+    def append(self, rows: DataFrame, parameters: dict, beside: Callable[[int, str], None] | None = None, committed_by: str = WRITER) -> int:
+        """Add rows, repeats kept, as a WRITE version.
+
+        `beside` is called with the version and its commit before the version is recorded. Tables
+        that it writes with these two columns count from the same moment on, read through `recorded`.
+        """
+        version = self.latest_version() + 1
+        added = rows.select(*USAGE_COLUMNS, F.lit(version).cast("long").alias(VERSION_COL), F.lit(ADD).alias(CHANGE_COL))
+        commit = self._write_changes(added)
+        if beside is not None:
+            beside(version, commit)
+        self._record([(version, "WRITE", json.dumps({"mode": "Append", **parameters}, sort_keys=True), committed_by)], commit)
+        return version
+
+    def recorded(self, rows: DataFrame) -> DataFrame:
+        """The rows (with version and commit) whose commit has been recorded."""
+        # One short row per version, so the broadcast grows with the versions only.
+        commits = self._records().where(F.col(COMMIT_COL).isNotNull()).select(VERSION_COL, COMMIT_COL)
+        return rows.join(F.broadcast(commits), [VERSION_COL, COMMIT_COL], "left_semi")
+
+    def _version_of(self, operation: str, request: str | None) -> int | None:
+        """The version recorded for a named request, or None."""
+        if request is None:
+            return None
+        same = (F.col("operation") == operation) & (F.get_json_object("parameters", "$.request") == F.lit(request))
+        done = self.versions().where(same).select(VERSION_COL).first()
+        return None if done is None else done[0]
+
+    def delete(
+        self, predicate: Column | None = None, description: str | None = None, request: str | None = None, committed_by: str = WRITER
+    ) -> int:
         """Remove every row (no predicate) or the rows where `predicate` is true, as a DELETE version.
 
         The predicate is a row condition, so it is applied to the change log before the
-        version arithmetic: only matching rows are counted.
+        version arithmetic: only matching rows are counted. A retry under the same `request`
+        finds the version recorded for it and deletes nothing again.
         """
+        done = self._version_of("DELETE", request)
+        if done is not None:
+            return done
         latest = self.latest_version()
         condition = None if predicate is None else F.coalesce(predicate, F.lit(False))
         removed = self._rows(latest, where=condition).withColumn(CHANGE_COL, F.lit(REMOVE))
         params = {"predicate": description} if description else ({} if predicate is None else {"predicate": str(predicate)})
+        params |= {} if request is None else {"request": request}
         return self._commit(latest + 1, removed, "DELETE", params, committed_by)
 
     def restore(self, n: int, request: str | None = None, committed_by: str = WRITER) -> int:
@@ -295,11 +329,9 @@ class VersionedTable:
         """
         versions = self.versions()
         require_version(versions, n)
-        if request is not None:
-            same = F.get_json_object("parameters", "$.request") == F.lit(request)
-            done = versions.where((F.col("operation") == "RESTORE") & same).select(VERSION_COL).first()
-            if done is not None:
-                return done[0]
+        done = self._version_of("RESTORE", request)
+        if done is not None:
+            return done
         plan = restore_changes(self.changes(), versions, n).select(CHANGE_COL, *USAGE_COLUMNS, "copies")
         parameters = {"version": n} if request is None else {"version": n, "request": request}
         return self._commit(latest_version(versions) + 1, expand_copies(plan, "copies"), "RESTORE", parameters, committed_by)

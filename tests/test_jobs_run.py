@@ -9,12 +9,16 @@ MODULES = [
     "churnlens.plans.usage_reports",
     "churnlens.plans.usage_versions",
     "churnlens.plans.usage_ingest",
+    "churnlens.plans.browser_journeys",
     "churnlens.plans.checkout_reports",
     "churnlens.plans.checkout_fact",
     "churnlens.plans.churn_model",
     "churnlens.streaming.jobs",
 ]
 
+# Jobs that delete all rows or look for faults that these tables don't have.
+EMPTY_ON_ODD_ROWS = {"delete_usage_rows"}
+
 
 def jobs():
     found = []
@@ -22,7 +26,8 @@ def jobs():
         mod = importlib.import_module(m)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == m and not name.startswith("_") and name != "run_training":
-                if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                first, second, *others = [*inspect.signature(fn).parameters.values(), None, None]
+                if (getattr(first, "name", ""), getattr(second, "name", "")) == ("spark", "data_dir") and all(p is None or p.default is not p.empty for p in others):
                     found.append(pytest.param(fn, id=name))
     return found
 
@@ -30,7 +35,5 @@ def jobs():
 @pytest.mark.parametrize("job", jobs())
 def test_job_runs_on_odd_rows(spark, odd, job):
     df = job(spark, odd)
-    schema = df.schema
-    rows = df.collect()
-    assert df.schema == schema
-    assert len(rows) >= 0
+    assert len(set(df.columns)) == len(df.columns) > 0
+    assert (df.count() == 0) == (job.__name__ in EMPTY_ON_ODD_ROWS)

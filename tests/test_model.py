@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from churnlens.operators.auc import binned_auc, exact_auc
+from churnlens.operators import churn_model as churn_model_ops
 from churnlens.operators.churn_model import keyed_split_score
 from churnlens.plans import churn_model
 from churnlens.streaming import jobs as streaming
@@ -80,6 +81,26 @@ def test_runs_of_chosen_settings_share_a_folder(spark, sf0001, scratch):
     assert rows[small.record["run_id"]]["max_depth"] == 3
 
 
+def test_repeated_rows_are_split_one_by_one(spark):
+    same = spark.createDataFrame([(1, "a")] * 1000, "area_code int, phone_number string").repartition(3)
+    train, test = churn_model_ops.random_split(same)
+    assert 670 <= train.count() <= 730 and train.count() + test.count() == 1000
+
+
+def test_tuning_keeps_all_runs_and_tests_one_setting(spark, sf0001, scratch):
+    settings = [churn_model_ops.ForestSetting(2, 3), churn_model_ops.ForestSetting(4, 2, ("total_day_minutes", "number_customer_service_calls"))]
+    for runs in (3, 6):
+        rows = churn_model.tune_churn_model(spark, sf0001, settings, out_dir=scratch).collect()
+        assert [(r["max_depth"], r["num_trees"], len(r["features"])) for r in rows] == [(2, 3, 13), (4, 2, 2)]
+        chosen = [r for r in rows if r["chosen"]]
+        assert len(chosen) == 1 and chosen[0]["validation_auc"] == max((r["validation_auc"] for r in rows if r["validation_auc"] is not None), default=None)
+        assert all(r["test_auc"] is None for r in rows if not r["chosen"])
+        logged = churn_model_ops.read_runs(spark, f"{scratch}/runs").collect()
+        assert len(logged) == len({r["run_id"] for r in logged}) == runs and {r["run_id"] for r in rows} <= {r["run_id"] for r in logged}
+    models = {r["model_path"] for r in logged if r["model_path"]}
+    assert len(models) == 2 and all(churn_model_ops.load_model(m).stages for m in models)
+
+
 def test_streaming_fact_resumes_without_duplicates(spark, sf0001, scratch):
     first = streaming.stream_checkout_fact(spark, sf0001, out_dir=scratch).count()
     second = streaming.stream_checkout_fact(spark, sf0001, out_dir=scratch).count()

@@ -98,6 +98,35 @@ def test_jobs_change_one_lasting_table(spark, sf0001, scratch):
     assert [h["operation"] for h in history] == ["RESTORE", "DELETE", "MERGE", "MERGE", "CONVERT"]
 
 
+def test_maintenance_goes_on_after_a_crash_at_any_step(spark, sf0001, scratch, monkeypatch):
+    from churnlens.plans import usage_versions as jobs
+
+    before = jobs.usage_table_history(spark, sf0001).collect()
+    record, allowed = VersionedTable._record, 0
+
+    def stopping(self, *args):
+        nonlocal allowed
+        if allowed == 0:
+            raise RuntimeError("stopped")
+        allowed -= 1
+        record(self, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "_record", stopping)
+        for steps in (0, 1, 1):
+            allowed = steps
+            with pytest.raises(RuntimeError):
+                jobs.maintain_usage_table(spark, sf0001, path=scratch)
+    history = jobs.maintain_usage_table(spark, sf0001, path=scratch).collect()
+    batches = spark.read.parquet(f"{sf0001}/usage_updates.parquet").select("batch_id").distinct().count()
+    assert [h["operation"] for h in history[: batches + 2]] == ["RESTORE", "DELETE"] + ["MERGE"] * batches
+    assert [(h["version"], h["rows_after"]) for h in history[batches + 2 :]] == [(h["version"], h["rows_after"]) for h in before]
+    assert {h["rows_after"] for h in history[2 : batches + 2]} == {before[0]["rows_after"]} == {history[0]["rows_after"]}
+    assert jobs.maintain_usage_table(spark, sf0001, path=scratch).collect() == history
+    table = VersionedTable(spark, scratch)
+    assert bag(table.current()) == bag(table.at_version(history[2]["version"]))
+
+
 def test_restore_continues_a_log_in_place(spark, sf0001, scratch):
     from churnlens.plans import usage_versions as jobs
 
