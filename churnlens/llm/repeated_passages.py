@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import written
-from churnlens.llm.shingle_join import BASE, BYTE_CODES, mixed, powers
+from churnlens.llm.shingles import BASE, BYTE_CODES, mixed, powers
 from churnlens.sources.tables import read_table
 
 PASSAGE_BYTES = 400

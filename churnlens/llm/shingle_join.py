@@ -12,125 +12,35 @@ with no more empty parts than that leaves them out; any other set offers them to
 pair is lost. Similar sets also agree on several parts, not one, which tells sets that
 merely quote the same passage from near duplicates.
 
-Documents with equal sets are one node. Among the nodes that agree on a part each is first
-compared with the smallest. Where that leaves several components in one part's group, each
-is compared with the nearest sketch of another component, and at last all pairs across
-components that are still near enough. So no link is lost, and a large group of copies
-costs a few comparisons per copy.
-
-Texts are split at ASCII white space after lower-casing A-Z. Text with fewer words than a
-shingle is one shingle; a text without words, or NULL, has none and is linked with nothing.
-Rows without doc_id are returned without component; rows that repeat a doc_id count as one
-document of several texts.
+Documents with equal sets are one node. How links are found among the nodes that agree on a
+part, without listing all their pairs, is described in `shingles`.
+
+A document's set holds its distinct shingles of five words. A text without words, or NULL, has
+none and is linked with nothing. Rows without doc_id are returned without component; rows that
+repeat a doc_id count as one document of several texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import written
-from churnlens.llm.components import connected_components
+from churnlens.llm.shingles import SIMILARITY, folded, links_in_groups, mixed, most_differences, set_code, sketch, steps, with_components, with_leaders
 from churnlens.sources.tables import read_table
-from churnlens.workspace import broadcast_if_small
 
 SHINGLE_WORDS = 5
-# Least similarity of linked sets, in percent.
-SIMILARITY = 80
 
 # Size bands grow by half; a set also joins the next band when it can have a partner there.
 FIRST_BAND, BAND_GROWTH = 6, 1.5
 # Spare parts of a sketch, as a share of the parts needed.
 SPARE = 0.2
 
-# Text hashed at once, and rows of shingles in one batch.
-STEP_BYTES = 1 << 19
-ROWS_PER_BATCH = 128
-# Members compared with one leader in one group of rows.
-BLOCK_MEMBERS = 1024
-# 64-bit words of sketches compared at once.
-COMPARED_WORDS = 1 << 20
-
-WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-BYTE_CODES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
-PLACE_CODES = np.random.default_rng(2).integers(1, 2**63, SHINGLE_WORDS + 1, np.uint64) | np.uint64(1)
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Well-scattered 64-bit codes of 64-bit values."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(32))
-
-
-@cache
-def powers(base: int, count: int) -> np.ndarray:
-    return np.concatenate([np.ones(1, np.uint64), np.multiply.accumulate(np.full(count, base, np.uint64))])
-
-
-def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of all words of the texts in order, and where each text's words end."""
-    data = [t.encode().lower() for t in texts]
-    text = np.frombuffer(b" ".join([b"", *data, b""]), np.uint8)
-    blank = WHITE_SPACE[text]
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-    ends = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
-    size = 1 << len(text).bit_length()
-    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[text] * powers(int(BASE), size)[: len(text)], dtype=np.uint64)])
-    # Dividing by the power at its start makes a word's code independent of its place.
-    codes = mixed((summed[ends] - summed[starts]) * powers(pow(int(BASE), -1, 2**64), size)[starts])
-    return codes, np.searchsorted(starts, np.cumsum([len(d) + 1 for d in data]) + 1)
-
-
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """Each text's sorted distinct shingle codes."""
-    codes, ends = word_codes(texts)
-    joined = np.zeros(max(len(codes) - SHINGLE_WORDS + 1, 0), np.uint64)
-    for place in range(SHINGLE_WORDS):
-        joined += codes[place : place + len(joined)] * PLACE_CODES[place]
-    joined = mixed(joined)
-    sets, start = [], 0
-    for end in ends.tolist():
-        if end - start >= SHINGLE_WORDS:
-            sets.append(np.unique(joined[start : end - SHINGLE_WORDS + 1]))
-        else:
-            whole = np.sum(codes[start:end] * PLACE_CODES[: end - start], keepdims=True, dtype=np.uint64) + PLACE_CODES[-1:]
-            sets.append(mixed(whole) if end > start else codes[:0])
-        start = end
-    return sets
-
-
-def most_differences(sizes: int | np.ndarray, similarity: int = SIMILARITY) -> int | np.ndarray:
-    """In how many shingles similar sets of together `sizes` shingles differ at most."""
-    return sizes * (100 - similarity) // (100 + similarity)
-
-
-def set_code(shingles: np.ndarray) -> int:
-    """A signed 64-bit code of a whole set."""
-    return int(mixed(np.sum(mixed(shingles), keepdims=True, dtype=np.uint64)).view(np.int64)[0])
-
-
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity bits, packed to bytes: at least one for each shingle, a power of two in number."""
-    bits = 1 << max(6, (len(shingles) - 1).bit_length())
-    return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool), bitorder="little")
-
-
-def folded(bits: np.ndarray, size: int) -> np.ndarray:
-    """Sketches (one per row) brought to fewer bytes: halves laid over each other flip as the shorter sketch would."""
-    while bits.shape[-1] > size:
-        half = bits.shape[-1] // 2
-        bits = bits[..., :half] ^ bits[..., half:]
-    return bits
-
 
 def band_limit(band: int) -> int:
     return int(FIRST_BAND * BAND_GROWTH**band)
@@ -177,20 +87,9 @@ def fewest_shared(shingles: np.ndarray) -> int:
     return min(sketch_parts(shingles, band)[2] for band in bands(len(shingles))) if len(shingles) else 0
 
 
-def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Slices of the batches with the shingle sets of their last column."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
-        step = np.cumsum(sizes.astype(np.int64)) // STEP_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            part = batch.slice(start, end - start)
-            yield part, shingle_sets([t or "" for t in part.column(part.num_columns - 1).to_pylist()])
-
-
 def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, number of shingles, the set's code, the fewest keys a similar set shares with it, and its sketch."""
-    for part, sets in steps(batches):
+    for part, sets in steps(batches, SHINGLE_WORDS):
         columns = [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_code(s) for s in sets], pa.int64())]
         shared = pa.array([fewest_shared(s) for s in sets], pa.int64())
         sketches = pa.array([sketch(s).tobytes() for s in sets], pa.binary())
@@ -200,7 +99,7 @@ def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per key and set; sets that a task has seen are left out."""
     seen: set[int] = set()
-    for _, sets in steps(batches):
+    for _, sets in steps(batches, SHINGLE_WORDS):
         named = {set_code(s): s for s in sets if len(s)}
         new = {code: part_keys(s) for code, s in named.items() if code not in seen}
         seen.update(new)
@@ -211,13 +110,14 @@ def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def part_groups(docs: DataFrame) -> DataFrame:
-    """key, set and leader (the smallest set) of every sketch part that at least two different sets agree on."""
-    by_set = Window.partitionBy("key").orderBy("set")
+    """key, set and company (the rows of the key) of every sketch part that at least two different sets agree on."""
+    of_key = Window.partitionBy("key")
+    by_set = of_key.orderBy("set")
     rows = docs.select("text").mapInArrow(offered, "key long, set long")
-    ranked = rows.select("key", "set", F.first("set").over(by_set).alias("leader"), F.lag("set").over(by_set).alias("before"), F.lead("set").over(by_set).alias("after"))
+    ranked = rows.select("key", "set", F.count("*").over(of_key).alias("company"), F.lag("set").over(by_set).alias("before"), F.lead("set").over(by_set).alias("after"))
     first_of_set = F.col("before").isNull() | (F.col("before") != F.col("set"))
     # A key with a single row has no company.
-    return ranked.filter(first_of_set & (F.col("before").isNotNull() | F.col("after").isNotNull())).select("key", "set", "leader")
+    return ranked.filter(first_of_set & (F.col("before").isNotNull() | F.col("after").isNotNull())).select("key", "set", "company")
 
 
 def near_by_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,146 +140,15 @@ def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.mapInArrow(near_by_sketch, "a long, b long")
 
 
-def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's shingles once for every leader it is to be compared with."""
-    for part, sets in steps(batches):
-        visits = part.column("visits").to_pylist()
-        rows = [(v["leader"], v["block"], part.column("set")[k].as_py(), sets[k].tobytes()) for k in range(part.num_rows) for v in visits[k]]
-        for at in range(0, len(rows), ROWS_PER_BATCH):
-            columns = zip(*rows[at : at + ROWS_PER_BATCH], strict=True)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["leader", "block", "set", "shingles"])
-
-
-def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members that are similar enough to the leader whose row comes before theirs."""
-    leader, own = None, np.zeros(0, np.uint64)
-    for batch in batches:
-        found = []
-        for k, node, data in zip(batch.column("leader").to_pylist(), batch.column("set").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
-            shingles = np.frombuffer(data, np.uint64)
-            if k == node:
-                leader, own = k, shingles
-            elif k == leader:
-                both = int(np.isin(shingles, own, assume_unique=True).sum())
-                if both * 100 >= SIMILARITY * (len(own) + len(shingles) - both):
-                    found.append((k, node))
-        columns = zip(*found, strict=True) if found else ([], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
-
-
-def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose exact similarity is high enough.
-
-    Leaders with many members meet them in blocks, so no group of rows grows with the data.
-    """
-    sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
-    members = pairs.join(sizes, "a").select(F.col("b").alias("set"), F.col("a").alias("leader"), F.pmod(F.xxhash64("b"), "blocks").alias("block"))
-    leaders = sizes.select(F.col("a").alias("set"), F.col("a").alias("leader"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    visits = members.unionByName(leaders).groupBy("set").agg(F.collect_list(F.struct("leader", "block")).alias("visits"))
-    visits = written(visits.join(sets.select("set", F.col("first_id").alias("_first_id")), "set"), "comparisons")
-    texts = docs.join(broadcast_if_small(visits), docs["doc_id"] == F.col("_first_id")).select("set", "visits", docs["text"])
-    rows = texts.mapInArrow(visiting, "leader long, block long, set long, shingles binary")
-    ordered = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", F.col("set") != F.col("leader"))
-    return ordered.mapInArrow(compared, "a long, b long")
-
-
-def pairs_across(nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of sets in one part's group that lie in different components and whose sketches are near.
-
-    With `nearest`, only the nearest such partner of each set. Rows come ordered by key; the
-    last group of a batch waits for the next one.
-    """
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rows = pa.Table.from_batches([*waiting, batch])
-            keys = rows.column("key").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist()]
-            yield near_in_groups(rows.slice(0, cuts[-1]), cuts, nearest)
-            waiting = rows.slice(cuts[-1]).to_batches()
-        if waiting:
-            rows = pa.Table.from_batches(waiting)
-            yield near_in_groups(rows, [0, rows.num_rows], nearest)
-
-    return found
-
-
-def near_in_groups(rows: pa.Table, cuts: list[int], nearest: bool) -> pa.RecordBatch:
-    """The near pairs of every group of rows between two cuts, as (a, b) with a < b."""
-    nodes, components, sizes = (rows.column(c).to_numpy() for c in ("set", "component", "n_shingles"))
-    sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
-    found = [np.zeros((2, 0), np.int64)]
-    for start, end in zip(cuts, cuts[1:], strict=False):
-        width = min(len(s) for s in sketches[start:end])
-        bits = np.stack([folded(s, width) for s in sketches[start:end]])
-        node, component, size = nodes[start:end], components[start:end], sizes[start:end]
-        step = max(1, COMPARED_WORDS // bits.size)
-        for at in range(0, end - start, step):
-            own = slice(at, at + step)
-            both = size[own, None] + size[None]
-            differing = np.bitwise_count(bits[own, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
-            near = (differing <= most_differences(both)) & (component[own, None] != component[None])
-            near &= np.minimum(size[own, None], size[None]) * 100 >= np.maximum(size[own, None], size[None]) * SIMILARITY
-            if nearest:
-                a = np.flatnonzero(near.any(axis=1))
-                b = np.where(near, differing, np.iinfo(np.int64).max)[a].argmin(axis=1)
-            else:
-                a, b = np.nonzero(near & (node[own, None] < node[None]))
-            found.append(np.sort([node[own][a], node[b]], axis=0))
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["a", "b"])
-
-
-def open_groups(groups: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of groups that still hold several components, with their sketches.
-
-    A set in fewer open groups than it would share with a similar set has no partner left.
-    """
-    placed = groups.join(components.withColumnRenamed("node", "set"), "set", "left").select("key", "set", F.coalesce("component", "set").alias("component"))
-    # In a group of two the only pair has been compared.
-    is_open = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).filter("low != high AND size > 2")
-    still = placed.select("key", "set").join(is_open.select("key"), "key")
-    enough = still.groupBy("set").count().join(sets, "set").filter("count >= shared").select("set", "n_shingles", "sketch")
-    return still.join(enough, "set")
-
-
-def remaining_pairs(still: DataFrame, components: DataFrame, compared_pairs: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs (a, b) worth comparing in open groups, without those compared before."""
-    placed = still.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    ordered = placed.repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(pairs_across(nearest), "a long, b long").distinct().join(compared_pairs, ["a", "b"], "left_anti")
-
-
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Per row of docs (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
     described_docs = written(docs.select("doc_id", "text").mapInArrow(described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set long, shared long, sketch binary"), "shingle_sets")
     identified = described_docs.filter("doc_id IS NOT NULL AND n_shingles > 0")
     sets = written(identified.groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared"), F.first("sketch").alias("sketch")), "distinct_sets")
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    groups = written(part_groups(known), "sketch_parts")
-    to_leaders = groups.filter("set != leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
-    near = written(near_pairs(to_leaders, sets), "near_pairs")
-    links = written(similar_pairs(near, known, sets), "links")
-    components = connected_components(links)
-    still = groups
-    # Linking each set to its nearest partner first closes most groups at one comparison a set.
-    for nearest in (True, False):
-        still = written(open_groups(still, components, sets), "open_groups")
-        others = written(remaining_pairs(still, components, near, nearest), "near_pairs")
-        links = written(links.union(similar_pairs(others, known, sets)), "links")
-        near = near.union(others)
-        components = connected_components(links) if nearest else components
-    # Documents are nodes of their own: a doc_id may stand for several texts.
-    nodes = sets.select("set", "first_id")
-    by_id = links.join(nodes.toDF("a", "id_a"), "a").join(nodes.toDF("b", "id_b"), "b").select("id_a", "id_b")
-    copies = identified.join(nodes, "set").filter("doc_id != first_id").select("doc_id", "first_id")
-    components = connected_components(by_id.union(copies))
-    return described_docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    groups = written(with_leaders(written(part_groups(known), "sketch_parts")), "groups")
+    links = links_in_groups(groups, lambda pairs: near_pairs(pairs, sets), known, sets.drop("sketch", "n_shingles"), SHINGLE_WORDS)
+    return with_components(described_docs.drop("shared", "sketch"), sets, links)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

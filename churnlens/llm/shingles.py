@@ -22,7 +22,7 @@ shingle is one shingle; a text without words, or NULL, has none.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@cache
+# Few are kept, or a very long text's would stay in memory.
+@lru_cache(maxsize=4)
 def powers(base: int, count: int) -> np.ndarray:
     return np.concatenate([np.ones(1, np.uint64), np.multiply.accumulate(np.full(count, base, np.uint64))])
 

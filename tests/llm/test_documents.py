@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlens.llm import exact_dedup, language_id, license_rules, license_scan, packing, pii, repeated_passages, shingle_join, source_mix
+from churnlens.llm import exact_dedup, language_id, license_rules, license_scan, packing, pii, repeated_passages, shingle_join, shingles, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int, component string, row string, size string"
 
@@ -78,10 +78,10 @@ def test_a_chain_of_edits_is_one_component(spark):
 
 
 def test_sketches_never_exceed_the_difference_of_sets():
-    a, b = shingle_join.shingle_sets([LONG, edited(LONG, 40)])
-    one, two = shingle_join.sketch(a), shingle_join.sketch(b)
+    a, b = shingles.shingle_sets([LONG, edited(LONG, 40)], 5)
+    one, two = shingles.sketch(a), shingles.sketch(b)
     size = min(len(one), len(two))
-    bits = np.bitwise_count(shingle_join.folded(one, size) ^ shingle_join.folded(two, size)).sum()
+    bits = np.bitwise_count(shingles.folded(one, size) ^ shingles.folded(two, size)).sum()
     assert 0 < bits <= len(np.setxor1d(a, b))
 
 
