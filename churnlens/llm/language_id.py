@@ -21,7 +21,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,31 +166,30 @@ class WordCosts:
 def predict_languages(docs: DataFrame, models: dict[str, SuffixAutomaton], keep: list[str] | None = None) -> DataFrame:
     """docs' columns `keep` (all by default) with lang_pred and score.
 
-    score is the share of bits that the winner saves against the runner-up.
+    score is the share of bits that the winner saves against the runner-up. Only the texts are
+    sent to Python.
     """
     names = sorted(models)
-    keep = docs.columns if keep is None else keep
 
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordCosts([models[n] for n in names])
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_PER_STEP):
-                part = batch.slice(at, TEXTS_PER_STEP)
-                totals = words.of_texts([t or "" for t in part.column(part.num_columns - 1).to_pylist()])
+            found = []
+            for at in range(0, len(batch), TEXTS_PER_STEP):
+                totals = words.of_texts([t or "" for t in batch.iloc[at : at + TEXTS_PER_STEP]])
                 bits = np.column_stack([totals[:, :-1], np.full(len(totals), np.inf)])
                 order = np.argsort(bits, axis=1, kind="stable")
                 best, second = (np.take_along_axis(bits, order[:, k : k + 1], axis=1)[:, 0] for k in (0, 1 if names else 0))
                 decided = (totals[:, -1] > 0) & np.isfinite(best)
                 score = np.where(decided, 1 - np.divide(best, second, out=np.zeros_like(best), where=decided), 0.0)
                 lang = np.where(decided, np.array([*names, UNDETERMINED], object)[order[:, 0]], UNDETERMINED)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(lang, pa.string()), pa.array(score)],
-                    names=[*part.schema.names[:-1], "lang_pred", "score"],
-                )
-
-    kept = docs.select(*keep)
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + ["lang_pred string", "score double"])
-    return docs.select(*keep, F.col("text").alias("_text_to_judge")).mapInArrow(predicted, schema)
+                found.append(pd.DataFrame({"lang_pred": lang, "score": score}))
+            yield pd.concat(found) if found else pd.DataFrame({"lang_pred": [], "score": []})
+
+    # Marked so that filters on the result don't judge the texts again.
+    judge = F.pandas_udf(judged, "lang_pred string, score double").asNondeterministic()
+    keep = docs.columns if keep is None else keep
+    return docs.select(*keep, judge("text").alias("_judged")).select(*keep, "_judged.lang_pred", "_judged.score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,22 +13,30 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from churnlens.llm.token_alignment import byte_characters
 from churnlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+# How the tokenizer's vocabulary marks tokens that end a word.
+WORD_END = "</w>"
+# Letters of western European languages, at most with a closing mark.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)").fullmatch
 
-# Words each task remembers the ids of; twice as many at most, in two generations.
+# Words each Python worker remembers the ids of; twice as many at most, in two generations.
 REMEMBERED_WORDS = 200_000
 WORDS_PER_CALL = 200
 TEXTS_PER_STEP = 256
@@ -44,12 +52,13 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # The same vocabulary for runs of a-z, which need no normalisation.
-        rules = json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
-        self.letters = Tokenizer.from_str(json.dumps(rules))
-        vocabulary = self.tokenizer.get_vocab()
-        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        vocabulary, codes = json.loads(tokenizer_json)["model"]["vocab"], byte_characters()
+        self.closes_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.closes_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        # The same merges for words that need no normalisation but lower case; a NUL stands for the end of a word.
+        inner = {bytes(codes[c] for c in t): i for t, i in vocabulary.items() if not t.endswith(WORD_END) and codes.keys() >= set(t)}
+        final = {bytes(codes[c] for c in t.removesuffix(WORD_END)) + b"\0": i for t, i in vocabulary.items() if t.endswith(WORD_END)}
+        self.plain = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=inner | final, special_tokens={})
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -58,35 +67,20 @@ class WordEncoder:
         if len(self.recent) > REMEMBERED_WORDS:
             self.older, self.recent = self.recent, {}
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        unknown = self._unknown(set().union(*split))
-        stems = {w: self._stem(w) for w in unknown}
-        self._learn(self._unknown({stem for stem, _ in stems.values()} | {"", ",", "."}))
-        for word, (stem, mark) in stems.items():
-            self.recent[word] = self.recent[stem] + self.recent[mark]
-        known = self.recent.__getitem__
-        return [b"".join(map(known, words)) for words in split]
-
-    def _unknown(self, words: set[str]) -> set[str]:
-        """The words not remembered; those of the older generation move to the recent one."""
-        unknown = words.difference(self.recent)
+        unknown = set().union(*split).difference(self.recent)
         again = [w for w in unknown if w in self.older]
         self.recent.update((w, self.older[w]) for w in again)
-        return unknown.difference(again)
-
-    @staticmethod
-    def _stem(word: str) -> tuple[str, str]:
-        """A word as its lower-case letters a-z and a closing mark, or as it is if it holds anything else."""
-        stem, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
-        return (stem.lower(), mark) if stem.isascii() and stem.isalpha() else (word, "")
+        self._learn(unknown.difference(again))
+        known = self.recent.__getitem__
+        return [b"".join(map(known, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
-        groups = [plain[i : i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
-        encoded = self.letters.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, encoded, strict=True):
-            ids = np.array(encoding.ids, "<u4")
-            self._remember(group, ids, np.flatnonzero(self.closes_word[ids]) + 1)
-        other = list(words.difference(plain))
+        plain = [m for m in map(PLAIN_WORD, words) if m]
+        if plain:
+            ids = self.plain.encode_to_numpy("".join([f"{m[1]}\0{m[2]}\0" if m[2] else f"{m[1]}\0" for m in plain]).lower()).astype("<u4")
+            ends = np.cumsum([2 if m[2] else 1 for m in plain]) - 1
+            self._remember([m[0] for m in plain], ids, np.flatnonzero(self.closes_word[ids])[ends] + 1)
+        other = list(words.difference(m[0] for m in plain))
         for i in range(0, len(other), WORDS_PER_CALL):
             group = other[i : i + WORDS_PER_CALL]
             encoding = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
@@ -101,6 +95,12 @@ class WordEncoder:
             at = cut
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, which also share the words it remembers."""
+    return WordEncoder(tokenizer_json)
+
+
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     """The power-of-two lengths that tokens are cut into, longest first."""
     rest = tokens % longest
@@ -114,7 +114,7 @@ def packed_pieces(docs: DataFrame, tokenizer_json: str, with_ids: bool = True, l
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_PER_STEP):

@@ -51,12 +51,17 @@ FREQUENT_PAIRS = 1 << 19
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    others = [b for b in range(256) if b not in PLAIN_BYTES]
+    return {chr(b): b for b in PLAIN_BYTES} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 def byte_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
     """The bytes of each token of a byte-level tokenizer, without special tokens."""
     rules = json.loads(tokenizer_json)
     vocabulary, special = rules["model"]["vocab"], {t["content"] for t in rules["added_tokens"]}
-    others = [b for b in range(256) if b not in PLAIN_BYTES]
-    codes = {chr(b): b for b in PLAIN_BYTES} | {chr(256 + k): b for k, b in enumerate(others)}
+    codes = byte_characters()
     merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in rules["model"]["merges"]]
     if merged != sorted(merged):
         raise ValueError("the tokenizer's ids don't follow the order of its merges")

@@ -253,3 +253,19 @@ def test_repeated_rows_and_extra_columns_survive(docs):
         assert result.columns == docs.columns and result.count() > 0
     assert license_scan.scan_licenses(docs).count() == pii.find_personal_data(docs).count() == docs.count()
     assert docs.agg(F.count("*")).first()[0] == len(TEXTS) + 2
+
+
+def test_pipeline_stages_keep_clean_documents(docs, nothing, spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    whole = docs.filter("doc_id IS NOT NULL")
+    stages = dict(corpus_pipeline.STAGES)
+    assert list(stages) == ["language", "exact copies", "near copies", "source mix", "packing"]
+    with_letters = sorted(k for k, t in enumerate(TEXTS) if t and any(c.isalpha() for c in t))
+    for labelled in (whole, whole.withColumn("lang", F.lit(None).cast("string"))):
+        judged = stages["language"](spark, labelled, "")
+        assert judged.columns == docs.columns and sorted({r.doc_id for r in judged.collect()}) == with_letters
+    left = stages["near copies"](spark, stages["exact copies"](spark, judged, ""), "")
+    components = {c for k, (_, c) in plain_components(TEXTS).items() if k in with_letters}
+    assert left.columns == docs.columns and left.count() == len(components)
+    packed_rows = stages["packing"](spark, stages["source mix"](spark, left, ""), "")
+    assert packed_rows.count() > 0 and stages["packing"](spark, nothing, "").count() == 0
