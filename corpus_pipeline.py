@@ -22,7 +22,11 @@ from churnlens.workspace import broadcast_if_small
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents written in some language; those without text or letters go."""
-    judged = predict_languages(docs, learn_languages(docs))
+    models = learn_languages(docs)
+    if not models:
+        # Nothing to tell languages by: whatever has a letter is in some language.
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = predict_languages(docs, models)
     return judged.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
