@@ -13,6 +13,11 @@ their anchor in the same place, so it is enough to sort the suffixes that start
    come out side by side.
 4. Among those, strings found at two places are repeats.
 
+An anchor that occurs very often, like a notice printed on a third of all pages, would put
+all its suffixes side by side in one task. Its strings are counted by their codes instead:
+places whose surroundings are equal as far as the anchor's strings reach are counted together,
+and only distinct surroundings are taken apart into strings.
+
 Texts are compared as UTF-8 bytes; NULL counts as empty. Strings never cross documents and
 are judged on the input. Every row counts as a document, also when rows repeat a doc_id or
 lack one.
@@ -31,6 +36,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import written
 from churnlens.llm.shingles import BASE, BYTE_CODES, mixed, powers
 from churnlens.sources.tables import read_table
+from churnlens.workspace import broadcast_if_small
 
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 160
@@ -38,6 +44,8 @@ ANCHOR_BYTES = 160
 # Suffixes in one sorted run of a task, and in one merge.
 RUN_SUFFIXES = 50_000
 MERGE_SUFFIXES = 20_000
+# Places of one anchor that a merge compares; strings of more frequent anchors are counted.
+MERGED_PLACES = 2_000
 # Anchors of all documents that a table of them may have to be broadcast.
 BROADCAST_ANCHORS = 4_000_000
 
@@ -53,6 +61,13 @@ class Anchor(NamedTuple):
     key: int  # code of the anchor's stretch
 
 
+def string_codes(text: np.ndarray, length: int) -> np.ndarray:
+    """The codes of all strings of `length` bytes in text."""
+    size = 1 << len(text).bit_length()
+    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[text] * powers(int(BASE), size)[: len(text)], dtype=np.uint64)])
+    return mixed((summed[length:] - summed[:-length]) * powers(pow(int(BASE), -1, 2**64), size)[: len(text) - length + 1])
+
+
 def anchors(texts: list[bytes], length: int = PASSAGE_BYTES, stretch: int = ANCHOR_BYTES) -> list[np.ndarray]:
     """Columns row, at, first, last and key of the anchors of all strings of `length` bytes."""
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -60,12 +75,9 @@ def anchors(texts: list[bytes], length: int = PASSAGE_BYTES, stretch: int = ANCH
     text = np.frombuffer(b"".join(texts), np.uint8)
     if len(text) < length:
         return [np.zeros(0, np.int64)] * 5
-    size = 1 << len(text).bit_length()
-    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[text] * powers(int(BASE), size)[: len(text)], dtype=np.uint64)])
-    stretches = len(text) - stretch + 1
-    codes = mixed((summed[stretch:] - summed[:-stretch]) * powers(pow(int(BASE), -1, 2**64), size)[:stretches])
+    codes = string_codes(text, stretch)
     # The smallest code of each window, its place in the low bits: ties go to the first.
-    lowest = (codes >> PLACE_BITS << PLACE_BITS) | np.arange(stretches, dtype=np.uint64)
+    lowest = (codes >> PLACE_BITS << PLACE_BITS) | np.arange(len(codes), dtype=np.uint64)
     width, reach = length - stretch + 1, 1
     while 2 * reach <= width:
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
@@ -101,6 +113,56 @@ def anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(row)), pa.array(key)], names=["row", "key"])
 
 
+def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of the rows' frequent anchors (`keys`): where their first string starts, and the codes of all."""
+    for part, texts in text_steps(batches):
+        found = np.stack(anchors(texts))
+        wanted = np.unique(part.column("keys").flatten().to_numpy(zero_copy_only=False))
+        row, _, first, last, _ = found[:, np.isin(found[4], wanted)]
+        if not len(row):
+            continue
+        codes = string_codes(np.frombuffer(b"".join(texts), np.uint8), PASSAGE_BYTES).view(np.int64)
+        before = np.cumsum([0, *map(len, texts)])[row]
+        ends = np.cumsum(last - first + 1)
+        begins = ends - (last - first + 1)
+        strings = np.arange(ends[-1]) + np.repeat(before + first - begins, last - first + 1)
+        listed = pa.ListArray.from_arrays(pa.array(np.append(begins, ends[-1]), pa.int32()), pa.array(codes[strings]))
+        yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(row)), pa.array(first), listed], names=["row", "start", "codes"])
+
+
+def counted_repeats(texts: DataFrame) -> DataFrame:
+    """row, start and end of repeated stretches at the frequent anchors (`keys`) of texts (row, text, keys).
+
+    The strings of one anchor overlap, so the first, the last and their number tell whether
+    two surroundings are equal. Where they are, every string is a repeat.
+    """
+    whole = ["first_code", "last_code", "strings"]
+    places = written(
+        texts.mapInArrow(surroundings, "row long, start long, codes array<long>").select(
+            "row", "start", "codes",
+            F.get("codes", F.lit(0)).alias("first_code"), F.element_at("codes", -1).alias("last_code"), F.size("codes").alias("strings"),
+        ),
+        "surroundings",
+    )
+    distinct = written(
+        places.groupBy(*whole).agg(F.count("*").alias("places"), F.first(F.struct("row", "start", "codes")).alias("one")).select(*whole, "places", "one.*"),
+        "distinct_surroundings",
+    )
+    copied = broadcast_if_small(distinct.filter("places > 1").select(*whole))
+    equal = places.join(copied, whole, "left_semi").select("row", "start", (F.col("start") + F.col("strings") - 1 + PASSAGE_BYTES).alias("end"))
+
+    strings = distinct.select("row", "start", "places", F.posexplode("codes").alias("at", "code"))
+    repeated = written(strings.groupBy("code").agg(F.sum("places").alias("places")).filter("places > 1").select("code"), "repeated_strings")
+    found = strings.filter("places = 1").join(broadcast_if_small(repeated), "code", "left_semi")
+    at = found.groupBy("row", "start").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    # Neighbouring strings form one stretch.
+    begins = F.filter("at", lambda x, k: F.coalesce(F.try_element_at("at", F.when(k > 0, k)) != x - 1, F.lit(True)))
+    ends = F.filter("at", lambda x, k: F.coalesce(F.try_element_at("at", k + 2) != x + 1, F.lit(True)))
+    stretches = at.select("row", "start", F.explode(F.arrays_zip(begins.alias("begin"), ends.alias("end"))).alias("run"))
+    single = stretches.select("row", (F.col("start") + F.col("run.begin")).alias("start"), (F.col("start") + F.col("run.end") + PASSAGE_BYTES).alias("end"))
+    return equal.unionByName(single)
+
+
 class Suffix(NamedTuple):
     """Text from an anchor on, as far as its strings reach, and the text before it."""
 
@@ -297,20 +359,38 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_anchors(found: DataFrame, most_merged: int) -> DataFrame:
+    """Per row of found (row, key) with anchors seen twice or more: their keys, and frequent, those seen over most_merged times."""
+    counts = written(found.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1"), "anchor_counts")
+    often = broadcast_if_small(counts.filter(F.col("places") > most_merged).select("key", F.lit(True).alias("often")))
+    marked = found.join(often, "key", "left")
+    # Frequent anchors stay where they are; only the others are dealt by key.
+    others = marked.filter("often IS NULL").join(counts.filter(F.col("places") <= most_merged), "key", "left_semi")
+    rows = marked.filter("often").unionByName(others).groupBy("row")
+    return written(
+        rows.agg(F.collect_set(F.when(F.col("often").isNull(), F.col("key"))).alias("keys"), F.collect_set(F.when(F.col("often"), F.col("key"))).alias("frequent")),
+        "repeated_anchors",
+    )
+
+
+def remove_repeated_passages(docs: DataFrame, most_merged: int = MERGED_PLACES) -> DataFrame:
     """Per row of docs (doc_id, text): doc_id, n_bytes, n_removed, n_spans and kept, the bytes left.
 
     Cutting inside a character leaves its other bytes; decode `kept` with errors ignored.
     """
     texts = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "texts")
     found = written(texts.select("row", "text").mapInArrow(anchor_keys, "row long, key long"), "anchors")
-    repeated = found.groupBy("key").count().filter("count > 1").select("key")
-    chosen = written(found.join(repeated, "key").groupBy("row").agg(F.collect_set("key").alias("keys")), "repeated_anchors")
-    count = chosen.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
-    small = F.broadcast if count <= BROADCAST_ANCHORS else lambda df: df
-    parts = max(1, count // MERGE_SUFFIXES)
-    runs = texts.select("row", "text").join(small(chosen), "row").mapInArrow(sorted_runs(parts), RUN_SCHEMA)
+    chosen = repeated_anchors(found, most_merged)
+    sums = [F.coalesce(F.sum(F.size(c)), F.lit(0)) for c in ("keys", "frequent")]
+    merged_count, frequent_count = chosen.agg(*sums).first()
+    small = F.broadcast if merged_count + frequent_count <= BROADCAST_ANCHORS else lambda df: df
+    parts = max(1, merged_count // MERGE_SUFFIXES)
+    merging = small(chosen.filter(F.size("keys") > 0).select("row", "keys"))
+    runs = texts.select("row", "text").join(merging, "row").mapInArrow(sorted_runs(parts), RUN_SCHEMA)
     repeats_found = runs.groupBy("part").applyInArrow(merge_runs, "row long, start long, end long")
+    if frequent_count:
+        counting = small(chosen.filter(F.size("frequent") > 0).select("row", F.col("frequent").alias("keys")))
+        repeats_found = repeats_found.unionByName(counted_repeats(texts.select("row", "text").join(counting, "row")))
     stretches = written(repeats_found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("stretches")), "repeats")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (

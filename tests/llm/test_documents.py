@@ -85,7 +85,8 @@ def test_sketches_never_exceed_the_difference_of_sets():
     assert 0 < bits <= len(np.setxor1d(a, b))
 
 
-def test_repeated_passages_match_a_scan_of_all_strings(docs):
+@pytest.mark.parametrize("most_merged", [repeated_passages.MERGED_PLACES, 3, 1])
+def test_repeated_passages_match_a_scan_of_all_strings(docs, most_merged):
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[k : k + 400] for _, t in texts for k in range(len(t) - 399))
 
@@ -93,10 +94,21 @@ def test_repeated_passages_match_a_scan_of_all_strings(docs):
         repeated = {p for k in range(len(text) - 399) if seen[text[k : k + 400]] > 1 for p in range(k, k + 400)}
         return bytes(b for p, b in enumerate(text) if p not in repeated)
 
-    found = Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeated_passages.remove_repeated_passages(docs).collect())
+    found = Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeated_passages.remove_repeated_passages(docs, most_merged).collect())
     assert found == Counter((i, len(t), len(t) - len(kept(t)), kept(t)) for i, t in texts)
 
 
+def test_common_passages_between_different_texts_are_cut_exactly(spark):
+    notice = words(150, 4)
+    texts = [f"{words(60 + k, 100 + k)} {notice[: 500 + 7 * k]} {words(40, 200 + k)}".encode() for k in range(30)]
+    seen = Counter(t[k : k + 400] for t in texts for k in range(len(t) - 399))
+    removed = [len({p for k in range(len(t) - 399) if seen[t[k : k + 400]] > 1 for p in range(k, k + 400)}) for t in texts]
+    table = spark.createDataFrame([(k, t.decode()) for k, t in enumerate(texts)], "doc_id long, text string")
+    for most_merged in (repeated_passages.MERGED_PLACES, 5):
+        found = repeated_passages.remove_repeated_passages(table, most_merged)
+        assert [r.n_removed for r in found.orderBy("doc_id").collect()] == removed
+
+
 def test_merged_runs_are_sorted_and_know_their_shared_prefixes():
     draw = random.Random(3)
     texts = [bytes(draw.choices(b"ab", k=draw.randrange(12))) for _ in range(200)]
