@@ -18,6 +18,8 @@ all its suffixes side by side in one task. Its strings are counted by their code
 places whose surroundings are equal as far as the anchor's strings reach are counted together,
 and only distinct surroundings are taken apart into strings.
 
+Of equal texts only one takes part in all this: every string of theirs is a repeat.
+
 Texts are compared as UTF-8 bytes; NULL counts as empty. Strings never cross documents and
 are judged on the input. Every row counts as a document, also when rows repeat a doc_id or
 lack one.
@@ -373,17 +375,27 @@ def repeated_anchors(found: DataFrame, most_merged: int) -> DataFrame:
     )
 
 
+def equal_texts(texts: DataFrame) -> DataFrame:
+    """row, end (its size in bytes) and first_row of every text of texts that holds a string and occurs more than once."""
+    sized = texts.select("row", "digest", F.octet_length("text").cast("long").alias("end")).filter(F.col("end") >= PASSAGE_BYTES)
+    repeated = sized.groupBy("digest").agg(F.min("row").alias("first_row"), F.count("*").alias("texts")).filter("texts > 1")
+    repeated = broadcast_if_small(written(repeated.select("digest", "first_row"), "copied_texts"))
+    return written(sized.join(repeated, "digest").select("row", "end", "first_row"), "copies")
+
+
 def remove_repeated_passages(docs: DataFrame, most_merged: int = MERGED_PLACES) -> DataFrame:
     """Per row of docs (doc_id, text): doc_id, n_bytes, n_removed, n_spans and kept, the bytes left.
 
     Cutting inside a character leaves its other bytes; decode `kept` with errors ignored.
     """
-    texts = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "texts")
-    found = written(texts.select("row", "text").mapInArrow(anchor_keys, "row long, key long"), "anchors")
+    texts = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.sha2("text", 256).alias("digest")), "texts")
+    copies = equal_texts(texts)
+    distinct = texts.join(broadcast_if_small(copies.filter("row > first_row").select("row")), "row", "left_anti")
+    found = written(distinct.select("row", "text").mapInArrow(anchor_keys, "row long, key long"), "anchors")
     chosen = repeated_anchors(found, most_merged)
     sums = [F.coalesce(F.sum(F.size(c)), F.lit(0)) for c in ("keys", "frequent")]
     merged_count, frequent_count = chosen.agg(*sums).first()
-    small = F.broadcast if merged_count + frequent_count <= BROADCAST_ANCHORS else lambda df: df
+    small = F.broadcast if merged_count + frequent_count + copies.count() <= BROADCAST_ANCHORS else lambda df: df
     parts = max(1, merged_count // MERGE_SUFFIXES)
     merging = small(chosen.filter(F.size("keys") > 0).select("row", "keys"))
     runs = texts.select("row", "text").join(merging, "row").mapInArrow(sorted_runs(parts), RUN_SCHEMA)
@@ -391,6 +403,7 @@ def remove_repeated_passages(docs: DataFrame, most_merged: int = MERGED_PLACES)
     if frequent_count:
         counting = small(chosen.filter(F.size("frequent") > 0).select("row", F.col("frequent").alias("keys")))
         repeats_found = repeats_found.unionByName(counted_repeats(texts.select("row", "text").join(counting, "row")))
+    repeats_found = repeats_found.unionByName(copies.select("row", F.lit(0).cast("long").alias("start"), "end"))
     stretches = written(repeats_found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("stretches")), "repeats")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
