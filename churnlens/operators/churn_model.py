@@ -42,6 +42,8 @@ SPLIT_FEATURES = ("auto", "all")
 # Choices fitted at the same time; each is a row of small jobs that leaves most cores idle.
 PARALLEL_FITS = 4
 SPLIT_SEED = 42
+# Share of the training customers whose rows a forest learns from when the others calibrate its scores.
+FITTED_SHARE = 0.7
 # Multiples of it, without their whole part, fill 0 to 1 more evenly than random numbers.
 GOLDEN_RATIO = 0.6180339887498949
 MAX_DEPTH = 10
@@ -295,6 +297,29 @@ def train_churn_forest(
     return TrainingRun(model=model, test=scored, record=record)
 
 
+def customer_scores(usage: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Per customer with complete rows: side, held_back, churned (0 or 1) and score, the mean P(churned = 1).
+
+    The forest learns from training customers that are not held back. Those held back can
+    calibrate its scores, and the test customers play no part in either.
+    """
+    usage = fixed_layout(usage).persist()
+    try:
+        side, fitted = keyed_side(seed), keyed_side(seed + 2, FITTED_SHARE)
+        rows = eligible(usage)
+        train = rows.where((side == "train") & (fitted == "train"))
+        chosen = choose_forest(train, train.count(), CHURN_FEATURES, MAX_DEPTH, NUM_TREES, seed)
+        model = churn_pipeline(seed=seed, **chosen).fit(train)
+    finally:
+        usage.unpersist()
+    return (
+        score(model, rows)
+        .groupBy(*CUSTOMER_KEY)
+        .agg(F.max((F.col(CHURN_LABEL) == 1).cast("int")).alias("churned"), F.avg(churn_probability()).alias("score"))
+        .select(*CUSTOMER_KEY, side.alias("side"), ((side == "train") & (fitted == "test")).alias("held_back"), "churned", "score")
+    )
+
+
 def tune_churn_forest(usage: DataFrame, settings: list[ForestSetting], model_path: str, seed: int = SPLIT_SEED) -> tuple[list[dict], dict]:
     """Try settings on customers held back from training, then fit the best on all training customers and save it.
 

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.money import row_charge, spend_band
 from churnlens.operators.auc import binned_auc, exact_auc
+from churnlens.operators.calibration import calibrated
 from churnlens.operators.churn_model import (
     ForestSetting,
     TrainingRun,
     churn_probability,
+    customer_scores,
     feature_array,
     features_complete,
     keyed_side,
@@ -35,6 +37,7 @@ from churnlens.operators.drift import column_drift
 from churnlens.operators.lift import lift_by_risk
 from churnlens.operators.versioning import latest_version, table_at_version
 from churnlens.schemas import CHURN_FEATURES, CHURN_LABEL, CUSTOMER_KEY
+from churnlens.sources.sinks import compressed_write
 from churnlens.sources.tables import read_usage, read_usage_changes, read_usage_versions
 from churnlens.workspace import new_work_dir
 
@@ -102,6 +105,19 @@ def churn_model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift_by_risk(scored, "risk", "churned").withColumnsRenamed({"part": "tenth", "found": "churned_rows"})
 
 
+def calibrated_churn_risk(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every customer's churn risk as a share that campaign budgets can rely on, beside the model's raw score.
+
+    Scores are written to out_path first, so that the forest is fitted and applied once.
+    """
+    path = out_path or new_work_dir(spark, "churn_scores")
+    scores = customer_scores(_usage_at(spark, data_dir, TRAINING_VERSION))
+    compressed_write(scores, path)
+    scores = spark.read.schema(scores.schema).parquet(path)
+    risks = calibrated(scores, scores.where("held_back"), "score", "churned")
+    return risks.select(*CUSTOMER_KEY, "side", "churned", "score", "risk")
+
+
 def log_training_run(spark: SparkSession, data_dir: str, run: dict | None = None, runs_path: str | None = None) -> DataFrame:
     """Record a training run in the runs table at runs_path and return the whole table.
 

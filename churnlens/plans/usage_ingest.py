@@ -5,11 +5,12 @@ and compaction of the usage table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators.spend import churn_by_spend_band as band_report
 from churnlens.operators.versioning import require_version, table_at_version
 from churnlens.schemas import CUSTOMER_KEY, USAGE_SCHEMA
-from churnlens.sources.sinks import compact_table, compressed_write, create_table_as, describe_table
+from churnlens.sources.sinks import cluster_table, compact_table, compressed_write, create_table_as, describe_table
 from churnlens.sources.tables import csv_scan, read_table, read_usage, read_usage_changes, read_usage_versions
 from churnlens.sources.usage_csv import malformed_usage_lines, parse_usage_lines, usage_file_summary
 from churnlens.workspace import new_work_dir
@@ -20,6 +21,7 @@ INGEST_SCHEMA_DDL = "file_name string, line_no bigint, " + ", ".join(
 QUARANTINE_SCHEMA_DDL = "file_name string, line_no bigint, fields int, line string"
 # Files the compaction job writes unless told otherwise.
 DEFAULT_COMPACT_FILES = 8
+DEFAULT_CLUSTER_FILES = 64
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +96,15 @@ def compact_usage_table(
     path = out_path or new_work_dir(spark, "usage_compact")
     compact_table(read_usage(spark, data_dir), path, CUSTOMER_KEY, k)
     return spark.read.schema(USAGE_SCHEMA).parquet(path)
+
+
+def cluster_usage_by_state_and_customer(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_CLUSTER_FILES, out_path: str | None = None
+) -> DataFrame:
+    """Rewrite the usage table as at most k files that filters on state and on customer mostly skip.
+
+    Returns the rows as read back, each with the name of its file.
+    """
+    path = out_path or new_work_dir(spark, "usage_clustered")
+    cluster_table(read_usage(spark, data_dir), path, "state", CUSTOMER_KEY, k)
+    return spark.read.schema(USAGE_SCHEMA).parquet(path).select("*", F.col("_metadata.file_name").alias("file"))

@@ -3,11 +3,15 @@ tables, table descriptions and compaction."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CODEC = "snappy"
+# Rows that show where a column's values divide into ranges of similar size.
+RANGE_SAMPLE = 20_000
 
 
 def partition_values(files: list[str], column: str) -> list[int]:
@@ -81,3 +85,27 @@ def compact_table(df: DataFrame, path: str, cluster_by: list[str], num_files: in
         .option("compression", DEFAULT_CODEC)
         .parquet(path)
     )
+
+
+def cluster_table(df: DataFrame, path: str, group: str, key: list[str], num_files: int) -> None:
+    """Rewrite df as at most `num_files` files such that filters on `group` and filters on `key` skip most of them.
+
+    The values of `group` are dealt to about sqrt(num_files) ranges of similar size, and each range
+    is ordered by `key`: a filter on `group` reads one range's files, a filter on `key` a few files
+    of every range. Borders between ranges come from a sample of about RANGE_SAMPLE rows; each row
+    is written whatever the sample holds. A hash of the row ends the order, so a frequent value
+    spans several files. The target must not be a path df reads from.
+    """
+    ranges = max(1, math.isqrt(num_files))
+    share = min(1.0, RANGE_SAMPLE / max(df.count(), 1))
+    sample = sorted(r[0] for r in df.select(group).where(F.col(group).isNotNull()).sample(share, seed=1).collect())
+    borders = sorted({sample[k * len(sample) // ranges] for k in range(1, ranges)}) if sample else []
+    # NULL lies below every border.
+    place = sum((F.coalesce(F.col(group) >= b, F.lit(False)).cast("int") for b in borders), F.lit(0))
+    (
+        df.repartitionByRange(num_files, place, *key, F.xxhash64(*df.columns))
+        .sortWithinPartitions(*key)
+        .write.mode("errorifexists")
+        .option("compression", DEFAULT_CODEC)
+        .parquet(path)
+    )
