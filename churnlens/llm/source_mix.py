@@ -3,8 +3,11 @@
 Sizes are summed per source and bucket of a per-document hash. The running sum of a
 source's buckets shows in which bucket its budget runs out; only that boundary bucket is
 split into finer buckets, until a bucket is a single hash value. A document is then taken
-when its hash lies under its source's threshold: no sort, no draw that depends on the
-layout, and a larger budget always keeps what a smaller one took.
+when its hash lies under its source's threshold: no sort, and no draw that depends on the
+layout.
+
+The document at the threshold may be far larger than what is left of the budget. It is left
+out, and the next hash values are searched the same way for documents that fit into the rest.
 
 A source whose target exceeds its size is repeated whole, then topped up the same way, up
 to MAX_REPEATS times. NULL is a source of its own, ordered last. A NULL text has size 0.
@@ -13,7 +16,7 @@ Rows that repeat a doc_id are taken or left together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import WORD_PATTERN, written
@@ -26,12 +29,19 @@ MAX_REPEATS = 3
 # Hash bits; each histogram resolves LEVEL_BITS of them.
 HASH_BITS = 30
 LEVEL_BITS = 10
+# Searches per source; each but the first fills what the one before left over.
+SEARCHES = 3
+
+
+def size_and_draw(docs: DataFrame, seed: int) -> tuple[Column, Column]:
+    """A document's size in words and its hash draw in [0, 2^HASH_BITS)."""
+    size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return size, F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"]), 64 - HASH_BITS)
 
 
 def document_sizes(docs: DataFrame, seed: int = 42) -> DataFrame:
-    """doc_id, source, size in words and the document's hash draw in [0, 2^HASH_BITS)."""
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - HASH_BITS)
+    """doc_id, source, size in words and the document's hash draw."""
+    size, draw = size_and_draw(docs, seed)
     return docs.select("doc_id", "source", size.alias("size"), draw.alias("draw"))
 
 
@@ -59,24 +69,44 @@ def source_targets(sizes: DataFrame, weights: list[int] = SOURCE_WEIGHTS, max_re
 
 
 def take_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: repeats (whole copies taken) and threshold (draws below it are taken once more)."""
+    """Per source: repeats (whole copies taken) and searches, which tell what is taken once more (see `copies_taken`)."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     bounds = targets.withColumn("repeats", F.floor(ratio)).select(
         "source", "source_size", "target", "repeats",
         (F.col("target") - F.col("repeats") * F.col("source_size")).alias("budget"),
-        F.lit(0).cast("long").alias("threshold"),
+        F.lit(-1).cast("long").alias("after"),
+        F.array().cast("array<struct<after:bigint,below:bigint,most:bigint>>").alias("searches"),
     )
-    shift = HASH_BITS
-    while shift > 0:
-        bounds = _refined(sizes, bounds, shift, max(shift - LEVEL_BITS, 0))
-        shift = max(shift - LEVEL_BITS, 0)
-    return bounds.drop("budget")
-
-
-def _refined(sizes: DataFrame, bounds: DataFrame, old: int, new: int) -> DataFrame:
+    for search in range(SEARCHES):
+        most = F.floor("budget") if search else F.lit(1 << 62)
+        bounds = written(bounds.withColumns({"most": most.cast("long"), "threshold": F.lit(0).cast("long")}), "mix_budgets")
+        fitting = sizes
+        if search:
+            limits = bounds.select(F.col("source").alias("_source"), "after", "most")
+            fits = (F.col("draw") > F.col("after")) & F.col("size").between(1, F.col("most"))
+            fitting = sizes.join(limits, sizes["source"].eqNullSafe(F.col("_source")) & fits).select(sizes["*"])
+        shift = HASH_BITS
+        while shift > 0:
+            finer = max(shift - LEVEL_BITS, 0)
+            bounds = _refined(fitting, bounds, shift, finer, nearest=search == SEARCHES - 1)
+            shift = finer
+        done = F.struct("after", F.col("threshold").alias("below"), "most")
+        bounds = bounds.withColumns({"searches": F.concat("searches", F.array(done)), "after": F.greatest("after", "threshold")}).drop("threshold", "most")
+    return bounds.select("source", "source_size", "target", "repeats", "searches")
+
+
+def copies_taken(repeats: Column, searches: Column, draw: Column, size: Column) -> Column:
+    """How often the mix takes a document, given its source's thresholds, its draw and its size."""
+    # Only the first search, which starts below every draw, takes empty documents.
+    sized = lambda s: (size <= s["most"]) & ((size > 0) | (s["after"] < 0))
+    more = F.exists(searches, lambda s: (draw > s["after"]) & (draw < s["below"]) & sized(s))
+    return F.least(repeats + more.cast("long"), F.lit(MAX_REPEATS).cast("long"))
+
+
+def _refined(sizes: DataFrame, bounds: DataFrame, old: int, new: int, nearest: bool) -> DataFrame:
     """bounds moved to the start of the boundary bucket, among the finer buckets of the current one.
 
-    At single hash values the boundary value itself is taken when that brings the sum nearer.
+    With `nearest`, a single boundary value is taken when that brings the sum nearer.
     """
     limit = bounds.select(F.col("source").alias("_source"), "threshold", "budget")
     inside = F.shiftright("draw", old) == F.shiftright("threshold", old)
@@ -86,7 +116,7 @@ def _refined(sizes: DataFrame, bounds: DataFrame, old: int, new: int) -> DataFra
         .agg(F.sum("size").alias("words"))
     )
     running = F.sum("words").over(Window.partitionBy("_source").orderBy("bucket"))
-    fits = F.col("running") - (F.col("words") / 2 if new == 0 else F.lit(0)) <= F.col("budget")
+    fits = F.col("running") - (F.col("words") / 2 if nearest and new == 0 else F.lit(0)) <= F.col("budget")
     step = (
         buckets.withColumn("running", running)
         .groupBy("_source")
@@ -99,7 +129,7 @@ def _refined(sizes: DataFrame, bounds: DataFrame, old: int, new: int) -> DataFra
     # No boundary: the whole bucket fits, and the threshold lies behind its last document.
     moved = F.shiftleft(F.coalesce("boundary", F.col("last") + 1), new)
     return bounds.join(step, bounds["source"].eqNullSafe(F.col("_source")), "left").select(
-        "source", "source_size", "target", "repeats",
+        *[c for c in bounds.columns if c not in ("budget", "threshold")],
         (F.col("budget") - F.coalesce("spent", F.lit(0))).alias("budget"),
         F.coalesce(moved, "threshold").alias("threshold"),
     )
@@ -109,7 +139,7 @@ def mix_decisions(docs: DataFrame, seed: int = 42) -> DataFrame:
     """Per document: doc_id, source, size, source_size, target and copies, how often the mix takes it."""
     sizes = written(document_sizes(docs, seed), "document_sizes")
     bounds = written(take_thresholds(sizes, source_targets(sizes)), "mix_thresholds").withColumnRenamed("source", "_source")
-    copies = F.col("repeats") + (F.col("draw") < F.col("threshold")).cast("long")
+    copies = copies_taken(F.col("repeats"), F.col("searches"), F.col("draw"), F.col("size"))
     return sizes.join(bounds, sizes["source"].eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
     )
@@ -119,10 +149,10 @@ def mixed_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
     """docs with every row repeated as often as the mix takes it; all columns kept."""
     sizes = written(document_sizes(docs, seed), "document_sizes")
     bounds = written(take_thresholds(sizes, source_targets(sizes)), "mix_thresholds").select(
-        F.col("source").alias("_source"), F.col("repeats").alias("_repeats"), F.col("threshold").alias("_threshold")
+        F.col("source").alias("_source"), F.col("repeats").alias("_repeats"), F.col("searches").alias("_searches")
     )
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"]), 64 - HASH_BITS)
-    copies = F.col("_repeats") + (draw < F.col("_threshold")).cast("long")
+    size, draw = size_and_draw(docs, seed)
+    copies = copies_taken(F.col("_repeats"), F.col("_searches"), draw, size)
     return (
         docs.join(bounds, docs["source"].eqNullSafe(F.col("_source")))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))

@@ -148,6 +148,16 @@ def test_mix_meets_its_targets_and_repeats_at_most_three_times(spark):
     assert max(r.copies for r in found) <= 3
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_huge_document_does_not_move_its_source_from_its_target(spark, seed):
+    # Sources b and c get less than they hold; in each, a few documents hold half of all words.
+    rows = [(k, "w " * (4000 if k % 100 < 3 else 60 + k % 80), "abc"[k % 3]) for k in range(600)]
+    found = source_mix.mix_decisions(spark.createDataFrame(rows, "doc_id long, text string, source string"), seed).collect()
+    for source in "abc":
+        taken = sum(r.size * r.copies for r in found if r.source == source)
+        assert abs(taken - next(r.target for r in found if r.source == source)) <= 140
+
+
 def test_packed_pieces_give_back_the_tokens(docs):
     definition = packing.read_tokenizer()
     tokenizer = Tokenizer.from_str(definition)
