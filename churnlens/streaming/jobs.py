@@ -33,11 +33,15 @@ class ClosedBatchError(ValueError):
     """A correction arrived for a batch that has been merged, or for one before it."""
 
 
-def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet table, a single file or a folder of files, read as a stream with a declared schema."""
+def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """A Parquet table, a single file or a folder of files, read as a stream with a declared schema.
+
+    Without files_per_batch, all files waiting make one micro-batch.
+    """
     # A stream only takes a folder or a pattern; this pattern matches just the path itself.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(pattern)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:

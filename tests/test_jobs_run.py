@@ -14,6 +14,7 @@ MODULES = [
     "churnlens.plans.checkout_fact",
     "churnlens.plans.churn_model",
     "churnlens.streaming.jobs",
+    "churnlens.streaming.visits",
 ]
 
 def jobs():
