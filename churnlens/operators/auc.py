@@ -15,7 +15,7 @@ on the bins, trading a bounded error for a single small aggregation.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ranges the distinct scores are cut into for the exact area: at least this many, and
@@ -106,3 +106,34 @@ def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataF
     labelled = _labelled(df, score, label)
     binned = _bucket(labelled, "score", _splits(labelled, "score", bins), "_bin")
     return _area(_per_score(binned, "_bin"), "_bin").select("auc")
+
+
+def auc_by_group(df: DataFrame, group: list[str], score: str, label: str) -> dict[tuple, float | None]:
+    """The exact area of each of a bounded number of groups (NULL when a class is absent).
+
+    df is read once. Sums are whole numbers, so groups with the same scores have the same area.
+    """
+    s, y = F.col(score).cast("double"), F.col(label)
+    labelled = df.where(s.isNotNull() & ~F.isnan(s) & y.isin(0, 1)).select(*group, s.alias("score"), y.alias("label"))
+    counts = labelled.groupBy(*group, "score").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).persist()
+
+    def before(value: str, window: Window) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    try:
+        ranged = in_score_ranges(counts)
+        per_range = ranged.groupBy(*group, "_range").agg(F.sum("neg").alias("_range_neg"))
+        earlier = per_range.select(*group, "_range", before("_range_neg", Window.partitionBy(*group).orderBy("_range")).alias("_earlier"))
+        below = F.col("_earlier") + before("neg", Window.partitionBy(*group, "_range").orderBy("score"))
+        # Twice the pairs in the right order, a tie counting as one.
+        credit = F.col("pos").cast("decimal(19,0)") * (2 * below + F.col("neg")).cast("decimal(19,0)")
+        rows = (
+            ranged.join(earlier, [*group, "_range"])
+            .select(*group, "pos", "neg", credit.alias("credit"))
+            .groupBy(*group)
+            .agg(F.sum("credit").alias("credit"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+            .collect()
+        )
+    finally:
+        counts.unpersist()
+    return {tuple(r[g] for g in group): int(r.credit) / (2 * r.pos * r.neg) if r.pos and r.neg else None for r in rows}

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -49,6 +50,8 @@ GOLDEN_RATIO = 0.6180339887498949
 MAX_DEPTH = 10
 NUM_TREES = 10
 
+# The models put into use, numbered in order.
+CHOICES = "number long, model_path string"
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("experiment", T.StringType()),
@@ -360,6 +363,53 @@ def tune_churn_forest(usage: DataFrame, settings: list[ForestSetting], model_pat
     return tried, record(EXPERIMENT, settings[best], test_auc, model_path) | {"chosen": best}
 
 
+def refresh_churn_forest(current: DataFrame, new: DataFrame, models_path: str, seed: int = SPLIT_SEED) -> list[dict]:
+    """Fit a forest on the training customers of each usage table and judge both on the test customers of `new`.
+
+    Returns a record for `current` and one for `new`, with train_rows and test_rows. The models are
+    saved in folders of their own under models_path; auc and model_path are None where no row can
+    be learned from.
+    """
+    tables = [fixed_layout(usage).persist() for usage in (current, new)]
+    records = []
+    try:
+        test = keyed_split(eligible(tables[1]), seed)[1]
+        test_rows = test.count()
+        for usage in tables:
+            train = keyed_split(eligible(usage), seed)[0]
+            rows, run_id, auc, path = train.count(), uuid.uuid4().hex, None, None
+            if rows:
+                chosen = choose_forest(train, rows, CHURN_FEATURES, MAX_DEPTH, NUM_TREES, seed)
+                model = churn_pipeline(seed=seed, **chosen).fit(train)
+                auc, path = held_out_auc(model, test), f"{models_path}/{run_id}"
+                save_model(model, path)
+            settings = {"max_depth": MAX_DEPTH, "num_trees": NUM_TREES, "features": list(CHURN_FEATURES), "seed": seed}
+            counts = {"train_rows": rows, "test_rows": test_rows}
+            records.append({"experiment": EXPERIMENT, "run_id": run_id, **settings, **counts, "auc": auc, "model_path": path})
+    finally:
+        for usage in tables:
+            usage.unpersist()
+    return records
+
+
+def put_into_use(spark: SparkSession, path: str, model_path: str) -> None:
+    """Make a saved model the one that batch scoring loads; earlier choices stay on record in the table at path."""
+    number = (_choices(spark, path).agg(F.max("number")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, model_path)], CHOICES).coalesce(1).write.mode("append").parquet(path)
+
+
+def model_in_use(spark: SparkSession, path: str) -> str | None:
+    """Where the model last put into use is saved."""
+    return _choices(spark, path).agg(F.max_by("model_path", "number")).first()[0]
+
+
+def _choices(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(CHOICES).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], CHOICES)
+
+
 def log_runs(spark: SparkSession, runs_path: str, records: list[dict]) -> DataFrame:
     """Append runs to the runs table (created if absent); the same run_id replaces its row.
 

@@ -28,12 +28,16 @@ from churnlens.operators.churn_model import (
     load_model,
     log_run,
     log_runs,
+    model_in_use,
+    put_into_use,
     random_side,
+    refresh_churn_forest,
     score,
     train_churn_forest,
     tune_churn_forest,
 )
 from churnlens.operators.drift import column_drift
+from churnlens.operators.importance import REPEATS, feature_importance
 from churnlens.operators.lift import lift_by_risk
 from churnlens.operators.versioning import latest_version, table_at_version
 from churnlens.schemas import CHURN_FEATURES, CHURN_LABEL, CUSTOMER_KEY
@@ -44,6 +48,8 @@ from churnlens.workspace import new_work_dir
 log = logging.getLogger(__name__)
 
 TRAINING_VERSION = 1
+# The table, in a folder of models, that says which one batch scoring loads.
+IN_USE = "in_use"
 TUNED_SETTINGS = [ForestSetting(max_depth=depth, num_trees=trees) for depth in (5, 10) for trees in (10, 50)]
 
 
@@ -98,6 +104,36 @@ def tune_churn_model(
     )
 
 
+def feature_importance_by_shuffling(spark: SparkSession, data_dir: str, repeats: int = REPEATS) -> DataFrame:
+    """How much worse the forest ranks customers it has not seen when one feature's values are exchanged among them."""
+    run, _ = run_training(spark, data_dir, keyed=True)
+    return feature_importance(run.model, run.test, run.record["features"], CHURN_LABEL, repeats)
+
+
+def refresh_churn_model(
+    spark: SparkSession, data_dir: str, a: int = TRAINING_VERSION, b: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain on version b of the usage table (default: the latest) and put the new model into use if it is better.
+
+    The current model is that of version a. Both are judged on customers neither has seen, saved
+    and appended to the runs table in out_dir. `score_with_saved_model` loads the better one when
+    given `models_dir=out_dir`.
+    """
+    out = out_dir or new_work_dir(spark, "churn_refresh")
+    b = latest_version(read_usage_versions(spark, data_dir)) if b is None else b
+    current, new = refresh_churn_forest(_usage_at(spark, data_dir, a), _usage_at(spark, data_dir, b), f"{out}/models")
+    log_runs(spark, f"{out}/runs", [current, new])
+    better = new["auc"] is not None and (current["auc"] is None or new["auc"] > current["auc"])
+    chosen = (new if better else current)["model_path"]
+    if chosen is not None:
+        put_into_use(spark, f"{out}/{IN_USE}", chosen)
+    rows = [
+        (name, version, r["train_rows"], r["test_rows"], r["auc"], used)
+        for name, version, r, used in (("current", a, current, not better), ("new", b, new, better))
+    ]
+    return spark.createDataFrame(rows, "model string, trained_version long, train_rows long, test_rows long, auc double, in_use boolean")
+
+
 def churn_model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners found in each tenth of the test customers' usage rows, by falling risk."""
     run, _ = run_training(spark, data_dir, keyed=True)
@@ -160,8 +196,15 @@ def score_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score the latest version of the usage table with a model loaded from storage."""
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Score the latest version of the usage table with a model loaded from storage.
+
+    The model is that at model_path, else the one in use in models_dir, else a new one.
+    """
+    if model_path is None and models_dir is not None:
+        model_path = model_in_use(spark, f"{models_dir}/{IN_USE}")
     if model_path is None:
         run, _ = run_training(spark, data_dir)
         model_path = run.record["model_path"]
