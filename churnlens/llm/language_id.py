@@ -7,17 +7,15 @@ document in the fewest bits wins. Stretches end at word ends, so the bits of a w
 depend on its neighbours and each distinct word is parsed once per task.
 
 The model is fitted on a bounded sample: at most SAMPLE_DOCUMENTS documents per language,
-their first SAMPLE_CHARS characters, and MODEL_CHARS characters of distinct words. Held-out
-documents (crc32 of the doc_id, modulo 4, is 2) and rows without doc_id, text or label are
-never learned from. Predictions read whole texts. A text that is NULL or has no letter is
-`und` with score 0.
+their first SAMPLE_CHARS characters, and MODEL_CHARS characters of distinct words. Every label
+and every character of the sample is learned. Held-out documents (crc32 of the doc_id, modulo 4,
+is 2) and rows without doc_id, text or label are never learned from. Predictions read whole
+texts. A text that is NULL or has no letter is `und` with score 0.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,18 +24,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.sources.tables import read_table
+from churnlens.workspace import broadcast_if_small
 
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARS = 4000
 MODEL_CHARS = 30_000
-# Characters told apart in a language, the most frequent first.
-MODEL_ALPHABET = 250
-# Languages learned, the most frequent first.
-MODEL_LANGUAGES = 200
+CODE_POINTS = 0x110000
 
 UNDETERMINED = "und"
 
+# Words a task remembers, and their costs in all languages together.
 REMEMBERED_WORDS = 250_000
+REMEMBERED_COSTS = 8_000_000
 TEXTS_PER_STEP = 256
 
 # Rows kept back to measure accuracy on.
@@ -45,12 +43,19 @@ HELD_OUT = "coalesce(crc32(cast(doc_id AS string)) % 4 = 2, false)"
 
 
 class SuffixAutomaton:
-    """Recognises every substring of a text."""
+    """Recognises every substring of a text.
 
-    def __init__(self, text: str):
-        self.bits = math.log2(len(text) + 2)
+    steps holds each step as state * CODE_POINTS + character, sorted, and targets the state it
+    leads to. State 0 is the start; no step leads there.
+    """
+
+    def __init__(self, steps: np.ndarray, targets: np.ndarray, bits: float):
+        self.steps, self.targets, self.bits = steps, targets, bits
+
+    @classmethod
+    def of(cls, text: str) -> SuffixAutomaton:
         moves, links, lengths, last = [{}], [-1], [0], 0
-        for char in text:
+        for char in map(ord, text):
             new = len(moves)
             moves.append({})
             lengths.append(lengths[last] + 1)
@@ -73,55 +78,63 @@ class SuffixAutomaton:
                         at = links[at]
                     links[target] = links[new] = copy
             last = new
-        frequent = [c for c, _ in Counter(text).most_common(MODEL_ALPHABET)]
-        self.classes = np.zeros(sys.maxunicode + 1, np.uint8)
-        self.classes[[ord(c) for c in frequent]] = range(1, len(frequent) + 1)
-        # Steps by state and character class; 0, the start, stands for no step.
-        self.width = len(frequent) + 1
-        table = np.zeros((len(moves), self.width), np.int32)
-        for state, steps in enumerate(moves):
-            for char, target in steps.items():
-                table[state, self.classes[ord(char)]] = target * self.width
-        table[:, 0] = 0
-        self.steps = table.ravel()
+        found = sorted((state * CODE_POINTS + char, target) for state, steps in enumerate(moves) for char, target in steps.items())
+        steps, targets = np.array(found, np.int64).reshape(-1, 2).T
+        return cls(steps.copy(), targets.astype(np.int32), math.log2(len(text) + 2))
+
+    def step(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The states that characters lead to; 0 where there is no such step."""
+        wanted = states * np.int64(CODE_POINTS) + chars
+        at = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+        return np.where(self.steps[at] == wanted, self.targets[at], 0)
 
     def phrases(self, words: list[str]) -> np.ndarray:
         """How many longest matches each word falls into; a character the sample lacks is one of its own."""
         lengths = np.array([len(w) for w in words], np.int64)
         longest_first = np.argsort(-lengths, kind="stable")
-        chars = self.classes[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")]
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         starts, lengths = (np.cumsum(lengths) - lengths)[longest_first], lengths[longest_first]
-        state, count = np.zeros(len(words), np.int32), np.zeros(len(words), np.int64)
+        state, count = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         for at in range(lengths[0] if len(words) else 0):
             active = np.searchsorted(-lengths, -at)
             char, now = chars[starts[:active] + at], state[:active]
-            following = self.steps[now + char]
-            begins = (following == 0) | (now == 0)
-            count[:active] += begins
-            state[:active] = np.where(begins, self.steps[char], following)
+            following = self.step(now, char)
+            broken = np.flatnonzero((following == 0) & (now != 0))
+            count[:active] += (following == 0) | (now == 0)
+            following[broken] = self.step(np.zeros(len(broken), np.int64), char[broken])
+            state[:active] = following
         found = np.empty_like(count)
         found[longest_first] = count
         return found
 
 
 def learn_languages(docs: DataFrame) -> dict[str, SuffixAutomaton]:
-    """An automaton per language from a bounded sample of the labelled, not held-out rows of docs."""
+    """An automaton per language from a bounded sample of the labelled, not held-out rows of docs.
+
+    The automata are built in Spark tasks, one per language; about a megabyte of each reaches the driver.
+    """
     usable = docs.filter(~F.expr(HELD_OUT) & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MODEL_LANGUAGES).select("lang")
     in_order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         usable.select("lang", "doc_id")
-        .join(F.broadcast(frequent), "lang")
         .withColumn("_rank", F.row_number().over(in_order))
         .filter(F.col("_rank") <= SAMPLE_DOCUMENTS)
         .select("lang", "doc_id")
         .distinct()
     )
-    sample = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    words: dict[str, dict[str, None]] = {}
-    for row in sorted(sample.collect()):
-        words.setdefault(row["lang"], {}).update(dict.fromkeys(letters(row["text"]).lower().split()))
-    return {lang: SuffixAutomaton((" " + " ".join(w))[:MODEL_CHARS] + " ") for lang, w in words.items() if w}
+    sample = usable.join(broadcast_if_small(chosen), ["lang", "doc_id"]).select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+
+    def built(rows: pd.DataFrame) -> pd.DataFrame:
+        words: dict[str, None] = {}
+        for text in rows.sort_values(["doc_id", "text"])["text"]:
+            words.update(dict.fromkeys(letters(text).lower().split()))
+        if not words:
+            return pd.DataFrame({"lang": [], "steps": [], "targets": [], "bits": []})
+        model = SuffixAutomaton.of((" " + " ".join(words))[:MODEL_CHARS] + " ")
+        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "steps": [model.steps.tobytes()], "targets": [model.targets.tobytes()], "bits": [model.bits]})
+
+    models = sample.groupBy("lang").applyInPandas(built, "lang string, steps binary, targets binary, bits double")
+    return {m.lang: SuffixAutomaton(np.frombuffer(m.steps, np.int64), np.frombuffer(m.targets, np.int32), m.bits) for m in models.collect()}
 
 
 def letters(text: str) -> str:
@@ -143,7 +156,7 @@ class WordCosts:
 
     def of_texts(self, texts: list[str]) -> np.ndarray:
         """A row per text: bits in each language, then the number of letters."""
-        if len(self.index) > REMEMBERED_WORDS:
+        if len(self.index) > min(REMEMBERED_WORDS, REMEMBERED_COSTS // self.costs.shape[1]):
             self._forget()
         split = [t.split() for t in texts]
         new = set().union(*split).difference(self.index)

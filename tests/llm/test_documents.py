@@ -260,6 +260,39 @@ def test_languages_of_held_out_documents(spark):
     assert all(found[k] == ("xx", "yy")[k % 2] for k in range(400))
 
 
+def test_every_label_and_character_is_learned(spark):
+    # Invented languages: each of 300 has ten characters of its own, out of 3,000.
+    def text(lang, seed):
+        draw = random.Random(seed)
+        own = [chr(0x4E00 + 10 * lang + k) for k in range(10)]
+        return " ".join("".join(draw.choices(own, k=3)) for _ in range(12))
+
+    rows = [(k, text(k % 300, k), f"l{k % 300}") for k in range(3000)]
+    # One more with 1,000 characters, each in a few words only.
+    wide = [chr(0xAC00 + k) for k in range(1000)]
+    rows += [(3000 + k, " ".join(wide[(7 * k + j) % 1000] + wide[(7 * k + j + 1) % 1000] for j in range(100)), "wide") for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language_id.learn_languages(docs)
+    assert len(models) == 301
+    found = language_id.predict_languages(docs, models)
+    assert found.where("lang_pred != lang").count() == 0
+
+
+def test_phrases_are_longest_matches():
+    draw = random.Random(6)
+    text = "".join(draw.choices("abcd", k=60))
+    words = ["".join(draw.choices("abcde", k=draw.randrange(12))) for _ in range(200)]
+
+    def plain(word):
+        count = 0
+        while word:
+            length = max((n for n in range(1, len(word) + 1) if word[:n] in text), default=1)
+            word, count = word[length:], count + 1
+        return count
+
+    assert list(language_id.SuffixAutomaton.of(text).phrases(words)) == [plain(w) for w in words]
+
+
 def test_empty_tables_give_empty_results(nothing, spark):
     results = [
         shingle_join.similar_documents(nothing), repeated_passages.remove_repeated_passages(nothing),
