@@ -129,26 +129,41 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float) -> Dat
         return rows.join(repeated, "text_key", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
 
     values = F.concat(*(of_each(kind, lambda s, kind: F.concat(F.lit(f"{kind}:"), F.lower(s["value"]))) for kind in KINDS))
-    personal = found.filter("text IS NOT NULL").select("doc_id", "text", F.array_distinct(values).alias("entities"))
-    holders = shared(with_key(personal)).select("doc_id", "text", "share", F.explode("entities").alias("entity"))
-    held = holders.select("doc_id", "share", "entity", F.explode(terms_of(F.col("text"))).alias("term"))
+    personal = shared(with_key(found.filter("text IS NOT NULL").select("doc_id", "text", F.array_distinct(values).alias("entities"))))
+    # Rows that repeat a doc_id are told apart, or one's terms would meet the other's entities.
+    personal = written(personal.withColumn("row", F.monotonically_increasing_id()), "personal_texts")
     number = F.round(F.sum("share"))
+    holders = personal.select("row", "share", F.explode("entities").alias("entity"))
     entities = holders.groupBy("entity").agg(number.alias("entity_texts"))
-    together = held.groupBy("entity", "term").agg(number.alias("both"))
+    holders = written(holders.join(entities, "entity"), "entity_holders")
     everywhere = shared(texts).select("share", F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(number.alias("term_texts"))
     extra = repeated.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("extra"))
     total = docs.agg(F.count("*").alias("rows")).join(F.broadcast(extra)).select(F.greatest(F.col("rows") - F.col("extra"), F.lit(2)).alias("texts"))
 
-    # No entity is rarer than one text, so weaker terms disclose none; most pairs end here.
-    possible = F.log2(F.col("both") / F.col("term_texts")) >= (disclosure - 1) * F.log2("texts") - 1e-9
-    candidates = together.join(everywhere, "term").join(F.broadcast(total)).filter(possible)
-    information = F.log2(F.col("texts") / F.col("entity_texts"))
-    disclosed = F.log2(F.col("both") * F.col("texts") / F.col("term_texts") / F.col("entity_texts"))
-    # An entity that every text holds has no information to disclose.
-    strong = (information > 0) & (disclosed >= disclosure * information)
-    pairs = written(candidates.join(entities, "entity").filter(strong).select("entity", "term"), "revealing_terms")
-    revealed = held.filter("doc_id IS NOT NULL").select("doc_id", "entity", "term").join(pairs, ["entity", "term"])
-    return revealed.groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    def strong(both: Column, entity_texts: Column) -> Column:
+        """Whether a term discloses an entity; one that every text holds has no information to disclose."""
+        information = F.log2(F.col("texts") / entity_texts)
+        disclosed = F.log2(both * F.col("texts") / F.col("term_texts") / entity_texts)
+        return (information > 0) & (disclosed >= disclosure * information)
+
+    # The rarest and the most frequent entity of each text tell which terms can matter there.
+    reach = holders.groupBy("row").agg(F.min("entity_texts").alias("rarest"), F.max("entity_texts").alias("commonest"))
+    terms = personal.select("row", "doc_id", "share", F.explode(terms_of(F.col("text"))).alias("term")).join(everywhere, "term").join(reach, "row")
+    together_at_most = F.least("term_texts", "commonest")
+    useful = F.log2(together_at_most / F.col("term_texts")) >= (disclosure - 1) * F.log2("texts") - 1e-9
+    terms = written(terms.join(F.broadcast(total)).filter(useful), "rare_terms")
+
+    # An entity or a term of one text only meets the other there and nowhere else: no need to pair them.
+    alone = (F.col("rarest") == 1) | (F.col("term_texts") == 1)
+    known = alone & strong(F.lit(1), F.col("rarest"))
+    # What is left are terms and entities that several texts hold.
+    pairs = terms.filter(~known & (F.col("term_texts") > 1)).join(holders.filter("entity_texts > 1").select("row", "entity", "entity_texts"), "row")
+    together = pairs.groupBy("entity", "term").agg(
+        number.alias("both"), *(F.first(c).alias(c) for c in ("term_texts", "entity_texts", "texts"))
+    )
+    disclosing = written(together.filter(strong(F.col("both"), F.col("entity_texts"))).select("entity", "term"), "revealing_terms")
+    revealed = terms.filter(known).select("doc_id", "term").unionByName(pairs.join(disclosing, ["entity", "term"]).select("doc_id", "term"))
+    return revealed.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def with_key(texts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ names operators also use.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -181,6 +182,35 @@ def test_personal_data_and_the_terms_that_reveal_it(spark):
     assert "zyx" in [s.value for s in found[0]["term"]] and not any(found[150][kind] for kind in [*pii.KINDS, "term"])
 
 
+def test_revealing_terms_equal_a_plain_count(spark):
+    draw = random.Random(8)
+    # Made-up addresses and words; some texts occur twice, and each address in one text or in several.
+    texts = [
+        " ".join([f"w{int(draw.random() ** 3 * 300)}q" for _ in range(12)] + [f"a{draw.randrange(25)}@b.example" for _ in range(draw.randrange(3))])
+        for _ in range(60)
+    ]
+    texts += texts[:15]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = {t: ({w for w in t.split() if "@" in w}, {x for x in re.split("[^a-z0-9]+", t) if x}) for t in set(texts)}
+    entity_texts, term_texts, both = Counter(), Counter(), Counter()
+    for entities, terms in held.values():
+        entity_texts.update(entities)
+        term_texts.update(terms)
+        both.update((e, t) for e in entities for t in terms)
+
+    def reveals(entity, term):
+        information = math.log2(len(held) / entity_texts[entity])
+        return math.log2(both[entity, term] * len(held) / term_texts[term] / entity_texts[entity]) >= 0.6 * information > 0
+
+    found = {r.doc_id: {s.value for s in r.term} for r in pii.find_personal_data(docs, 0.6).collect()}
+    want = {}
+    for k, text in enumerate(texts):
+        entities, terms = held[text]
+        plain = {w for w in text.split() if "@" not in w}
+        want[k] = {t for t in terms & plain if any(reveals(e, t) for e in entities)}
+    assert found == want and sum(map(len, want.values())) > 20
+
+
 def test_terms_reveal_personal_data_of_few_documents(spark):
     copied = "the red house of Brimsey at the harbour, phone +1 (555) 765-4321"  # made up, as are the texts below
     texts = [
