@@ -149,15 +149,19 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float) -> Dat
     # The rarest and the most frequent entity of each text tell which terms can matter there.
     reach = holders.groupBy("row").agg(F.min("entity_texts").alias("rarest"), F.max("entity_texts").alias("commonest"))
     terms = personal.select("row", "doc_id", "share", F.explode(terms_of(F.col("text"))).alias("term")).join(everywhere, "term").join(reach, "row")
-    together_at_most = F.least("term_texts", "commonest")
-    useful = F.log2(together_at_most / F.col("term_texts")) >= (disclosure - 1) * F.log2("texts") - 1e-9
-    terms = written(terms.join(F.broadcast(total)).filter(useful), "rare_terms")
+
+    def possible(entity_texts: Column) -> Column:
+        """Whether the term could disclose an entity of so many texts if the two always stood together."""
+        return F.log2(F.least("term_texts", entity_texts) / F.col("term_texts")) >= (disclosure - 1) * F.log2("texts") - 1e-9
+
+    terms = written(terms.join(F.broadcast(total)).filter(possible(F.col("commonest"))), "rare_terms")
 
     # An entity or a term of one text only meets the other there and nowhere else: no need to pair them.
     alone = (F.col("rarest") == 1) | (F.col("term_texts") == 1)
     known = alone & strong(F.lit(1), F.col("rarest"))
-    # What is left are terms and entities that several texts hold.
-    pairs = terms.filter(~known & (F.col("term_texts") > 1)).join(holders.filter("entity_texts > 1").select("row", "entity", "entity_texts"), "row")
+    # What is left are terms and entities that several texts hold. All those texts count.
+    several = holders.filter("entity_texts > 1").select("row", "entity", "entity_texts")
+    pairs = terms.filter("term_texts > 1").join(several, "row").filter(possible(F.col("entity_texts")))
     together = pairs.groupBy("entity", "term").agg(
         number.alias("both"), *(F.first(c).alias(c) for c in ("term_texts", "entity_texts", "texts"))
     )
