@@ -1,8 +1,8 @@
 """A versioned usage table kept as ordinary Parquet tables.
 
 `changes/` holds whole rows tagged `add` or `remove`, partitioned by the version that
-made them and the commit that wrote them; `versions/` holds one commit record per version, also partitioned by
-version; `snapshots/` optionally holds, per snapshot version, the signed count of every
+made them and the commit that wrote them; `versions/` holds one commit record per version, in the
+folder of the first version that the commit made; `snapshots/` optionally holds, per snapshot version, the signed count of every
 distinct row, so reading a later version starts from the newest snapshot at or before
 it and replays only the changes after it.
 
@@ -60,9 +60,11 @@ from churnlens.workspace import broadcast_if_small
 WRITER = "churnlens"
 
 # What is stored besides the documented columns: the commit of every change row and version,
-# and for versions taken over from another change log, where that log is.
+# for versions taken over from another change log, where that log is, and how many versions a
+# record comes after the one that its folder names.
 COMMIT_COL = "commit"
 LOG_COL = "log"
+LATER_COL = "later"
 STORED_CHANGES = T.StructType([*CHANGES_SCHEMA.fields, T.StructField(COMMIT_COL, T.StringType())])
 STORED_VERSIONS = T.StructType([*VERSIONS_SCHEMA.fields, T.StructField(COMMIT_COL, T.StringType()), T.StructField(LOG_COL, T.StringType())])
 
@@ -166,7 +168,8 @@ class VersionedTable:
         return self._records().select(*VERSIONS_SCHEMA.fieldNames())
 
     def _records(self) -> DataFrame:
-        return self.spark.read.schema(STORED_VERSIONS).parquet(self.versions_path)
+        stored = self.spark.read.schema(T.StructType([*STORED_VERSIONS.fields, T.StructField(LATER_COL, T.LongType())])).parquet(self.versions_path)
+        return stored.withColumn(VERSION_COL, F.col(VERSION_COL) + F.coalesce(LATER_COL, F.lit(0))).drop(LATER_COL)
 
     def latest_version(self) -> int:
         return latest_version(self.versions())
@@ -268,10 +271,17 @@ class VersionedTable:
         return commit
 
     def _record(self, records: list[tuple[int, str, str, str]], commit: str) -> None:
+        # One file for all versions of a commit: a merge may make hundreds, and every read lists them.
+        first = F.lit(min(r[0] for r in records)).cast("long")
         log = self.spark.createDataFrame(records, "version long, operation string, parameters string, committed_by string").select(
-            "*", F.localtimestamp().alias("committed_at"), F.lit(commit).alias(COMMIT_COL), F.lit(None).cast("string").alias(LOG_COL)
+            "*",
+            F.localtimestamp().alias("committed_at"),
+            F.lit(commit).alias(COMMIT_COL),
+            F.lit(None).cast("string").alias(LOG_COL),
+            (F.col(VERSION_COL) - first).alias(LATER_COL),
         )
-        partition_overwrite(log.select(*STORED_VERSIONS.fieldNames()), self.versions_path, [VERSION_COL])
+        stored = log.withColumn(VERSION_COL, first).select(*STORED_VERSIONS.fieldNames(), LATER_COL)
+        partition_overwrite(stored.coalesce(1), self.versions_path, [VERSION_COL])
 
     def append(self, rows: DataFrame, parameters: dict, beside: Callable[[int, str], None] | None = None, committed_by: str = WRITER) -> int:
         """Add rows, repeats kept, as a WRITE version.
@@ -366,7 +376,8 @@ class VersionedTable:
             if mapping:
                 batch_versions = self.spark.createDataFrame(mapping, f"{batch_col} bigint, version bigint")
                 rows = batch_changes(target, matched.where(F.col(batch_col).isin(applied)), batch_versions, keys, set_cols, batch_col)
-                commit = self._write_changes(rows)
+                # Together by version, else every task would write a file for every batch.
+                commit = self._write_changes(rows.hint("rebalance", VERSION_COL))
                 predicate = " AND ".join(f"source.{k} = target.{k}" for k in keys)
                 self._record(
                     [

@@ -176,6 +176,21 @@ def test_merge_batches_semantics(spark, scratch):
     assert table.latest_version() == 3
 
 
+def test_a_merge_of_many_batches_writes_few_files(spark, scratch):
+    customers = [f"c{k}" for k in range(40)]
+    table = VersionedTable.create(spark, scratch, usage(spark, [usage_row(1, c) for c in customers]))
+    batches = range(1, 31)
+    updates = spark.createDataFrame([(b, 1, c, 10.0 + b, 1.0, 1.0, None) for b in batches for c in customers], UPDATES_DDL)
+    files = {path: set(spark.read.parquet(path).inputFiles()) for path in (table.changes_path, table.versions_path)}
+    assert table.merge_batches(updates) == list(batches)
+    added = {path: set(spark.read.parquet(path).inputFiles()) - old for path, old in files.items()}
+    assert len(added[table.changes_path]) == len(batches)
+    assert len(added[table.versions_path]) == 1
+    history = {r["version"]: (r["operation"], r["rows_added"], r["rows_removed"], r["rows_after"]) for r in table.history().collect()}
+    assert history == {0: ("WRITE", 40, 0, 40)} | {b: ("MERGE", 40, 40, 40) for b in batches}
+    assert {r[0] for r in table.at_version(7).select("total_day_minutes").collect()} == {17.0}
+
+
 def test_merge_conflict_stops_after_earlier_batches(spark, scratch):
     table = VersionedTable.create(spark, scratch, usage(spark, [usage_row(1, "a")]))
     updates = spark.createDataFrame(
