@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 
 # Size bands grow by half; a set also joins the next band when it can have a partner there.
 FIRST_BAND, BAND_GROWTH = 6, 1.5
+# Keys are moved in great numbers. Two parts that get one key by chance cost a comparison, no link.
+KEY_BITS = 48
 # Spare parts of a sketch, as a share of the parts needed.
 SPARE = 0.2
 
@@ -79,7 +81,7 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
         filled = starts >= 0
         content[filled] = np.bitwise_xor.reduceat(codes, starts[filled])
         keys.append(mixed(content ^ mixed(parts + np.uint64(band << 40))))
-    return np.concatenate(keys).view(np.int64)
+    return (np.concatenate(keys) >> np.uint64(64 - KEY_BITS)).view(np.int64)
 
 
 def fewest_shared(shingles: np.ndarray) -> int:

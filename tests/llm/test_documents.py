@@ -354,3 +354,11 @@ def test_pipeline_stages_keep_clean_documents(docs, nothing, spark):
     assert left.columns == docs.columns and left.count() == len(components)
     packed_rows = stages["packing"](spark, stages["source mix"](spark, left, ""), "")
     assert packed_rows.count() > 0 and stages["packing"](spark, nothing, "").count() == 0
+
+
+def test_what_the_shingle_join_moves_stays_short():
+    one_set = np.unique(np.random.default_rng(5).integers(0, 2**63, 280, np.uint64))
+    keys = shingle_join.part_keys(one_set)
+    assert len(np.unique(keys)) == len(keys)
+    assert 0 <= keys.min() and keys.max() < 2**48
+    assert one_set.nbytes >= 16 * len(shingles.sketch(one_set, shingles.WIDE_BITS))
