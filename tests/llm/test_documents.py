@@ -9,10 +9,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -110,6 +112,19 @@ def test_common_passages_between_different_texts_are_cut_exactly(spark):
         assert [r.n_removed for r in found.orderBy("doc_id").collect()] == removed
 
 
+def test_finding_anchors_takes_memory_for_a_few_texts_only():
+    texts = pa.array([words(1000, k) for k in range(800)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], names=["row", "text"])
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in repeated_passages.anchor_keys(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 10 * len(texts)
+    assert peak < 50e6
+
+
 def test_merged_runs_are_sorted_and_know_their_shared_prefixes():
     draw = random.Random(3)
     texts = [bytes(draw.choices(b"ab", k=draw.randrange(12))) for _ in range(200)]
