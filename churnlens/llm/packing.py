@@ -36,8 +36,9 @@ WORD_END = "</w>"
 # Letters of western European languages, at most with a closing mark.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)").fullmatch
 
-# Words each Python worker remembers the ids of; twice as many at most, in two generations.
-REMEMBERED_WORDS = 200_000
+# Words each Python worker remembers the ids of; about twice as many at most, in two generations.
+# They stay in memory while the worker does other work, and rarer words seldom come again.
+REMEMBERED_WORDS = 50_000
 WORDS_PER_CALL = 200
 TEXTS_PER_STEP = 256
 

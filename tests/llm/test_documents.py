@@ -5,6 +5,7 @@ names operators also use.
 """
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -186,6 +187,15 @@ def test_packed_pieces_give_back_the_tokens(docs):
     assert len({p.sequence_id for p in pieces}) == len(pieces)
 
 
+def test_an_encoder_forgets_words_that_do_not_come_again():
+    encoder = packing.WordEncoder(packing.read_tokenizer())
+    rare = ["".join(letters) for letters in itertools.product("abcdefghijklm", repeat=5)][:200_000]
+    for at in range(0, len(rare), 5000):
+        assert len(encoder.encode([" ".join(["common", *rare[at : at + 5000]])])) == 1
+    assert "common" in encoder.recent
+    assert len(encoder.recent) + len(encoder.older) < 120_000
+
+
 def test_personal_data_and_the_terms_that_reveal_it(spark):
     text = "Mail a.b@example.org or +1 (555) 123-4567, card 4111 1111 1111 1111, host 10.0.0.300 and 10.0.0.3. zyx"  # made up
     common = [(k, f"plain words here {k % 7}") for k in range(100, 200)]
