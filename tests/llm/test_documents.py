@@ -113,6 +113,20 @@ def test_common_passages_between_different_texts_are_cut_exactly(spark):
         assert [r.n_removed for r in found.orderBy("doc_id").collect()] == removed
 
 
+def test_only_the_first_of_equal_surroundings_is_looked_up_elsewhere():
+    notice = words(300, 4)
+    texts = [f"{words(20, 100 + k)} {notice} {words(20, 500 + k)}" for k in range(200)]
+    keys = repeated_passages.anchors([notice.encode()])[4]
+    columns = [pa.array(range(len(texts))), pa.array(texts), pa.array([keys.tolist()] * len(texts))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["row", "text", "keys"])
+    found = pa.Table.from_batches(repeated_passages.surroundings(iter([batch]))).to_pylist()
+    looked_up = sum(r["codes"] is not None for r in found)
+    # Inside the notice all surroundings are equal; at its two ends they may differ from text to text.
+    assert len(keys) - 2 <= looked_up <= len(keys) + 2 * len(texts)
+    assert {r["row"] for r in found if r["codes"] is None} == set(range(len(texts)))
+    assert len(found) < len(keys) * len(texts) / 2
+
+
 def test_finding_anchors_takes_memory_for_a_few_texts_only():
     texts = pa.array([words(1000, k) for k in range(800)])
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], names=["row", "text"])
