stream_checkout_visits: read each micro-batch of events once

Symptom: every micro-batch read its checkout events three times, each time with all 52 columns.
Evidence: the input was scanned for the latest landing hour, for the events that came too late and for the visits, and event times were parsed again in each scan. Spark does not leave out unused columns inside foreachBatch.
Fix: select the six columns that matter before foreachBatch, and keep the events with parsed times on disk while the micro-batch runs.
Effect: at 1 GB of input CPU 1105 -> 762 s, shuffle 4.75 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.18 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3670 -> 2316 s, shuffle 28.69 -> 28.69 GB, spill 0.00 -> 0.00 GB, read 31.21 -> 25.09 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1005 -> 948 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.78 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -18,6 +18,7 @@ Folders under the output folder:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from churnlens.workspace import new_work_dir
 
 LATENESS_HOURS = 48
 
+# The columns of checkout events that visits are made of, besides the landing hour.
+ARRIVING = ["user_browser_id", "event_id", "order_id", "event_time"]
 EVENTS = "user_browser_id string, event_id string, order_id string, happened timestamp_ntz"
 VISITS = "user_browser_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, events bigint, orders bigint"
 LANDED = "until bigint"
@@ -66,10 +69,19 @@ def visits_stream(
     landed_until = wall_clock_seconds(landing_hour_start()) + 3600
 
     def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
+        # Read once, and times parsed once. Kept on disk, so that a large micro-batch takes no memory from the joins.
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        timed = timed_events(batch, "until").persist(StorageLevel.DISK_ONLY)
+        try:
+            write_timed(timed, batch.agg(F.max("until")).first()[0], epoch)
+        finally:
+            timed.unpersist()
+            batch.unpersist()
+
+    def write_timed(timed: DataFrame, newest: int | None, epoch: int) -> None:
+        spark = timed.sparkSession
         before = _handed_on(spark, f"{out}/landed", LANDED, epoch - 1).agg(F.max("until")).first()[0]
-        until = max((t for t in (before, batch.agg(F.max(landed_until)).first()[0]) if t is not None), default=None)
-        timed = timed_events(batch, landed_until.alias("until"))
+        until = max((t for t in (before, newest) if t is not None), default=None)
         # An event of an hour that should have landed before is judged by the hours landed since.
         age = F.greatest("until", F.lit(before).cast("long")) - wall_clock_seconds("happened")
         timed = timed.withColumn("late", F.coalesce(age > lateness, F.lit(False)))
@@ -91,7 +103,9 @@ def visits_stream(
             visits.unpersist()
             known.unpersist()
 
-    return events.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write)
+    # A micro-batch reads all columns of its stream, used or not, so the others are left out before.
+    arriving = events.select(*ARRIVING, landed_until.alias("until"))
+    return arriving.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write)
 
 
 def finish_visits(spark: SparkSession, out: str, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.clickstream import landing_hour_start, parse_event_time, wall_clock_seconds
 from churnlens.plans.browser_journeys import timed_events, visits_of
+from churnlens.schemas import CHECKOUT_SCHEMA
 from churnlens.sources.tables import read_checkout_events
 from churnlens.streaming import visits
+from churnlens.streaming.jobs import read_stream, run_until_caught_up
 
 
 def rows(df):
@@ -74,3 +76,41 @@ def test_a_repeated_batch_writes_the_same(spark, sf0001, scratch, monkeypatch):
     monkeypatch.undo()
     got = visits.stream_checkout_visits(spark, scratch, out)
     assert rows(got) == rows(visits_of(timed_events(on_time(events, visits.LATENESS_HOURS))))
+
+
+def test_events_are_read_once_and_only_in_columns_that_matter(spark, sf0001, scratch):
+    read, unused = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(count):
+        def seen(value):
+            count.add(1)
+            return value
+
+        return F.udf(seen, "string").asNondeterministic()
+
+    events = read_stream(spark, f"{sf0001}/checkout_events.parquet", CHECKOUT_SCHEMA, None)
+    events = events.withColumns({"event_time": counted(read)("event_time"), "user_agent": counted(unused)("user_agent")})
+    run_until_caught_up(visits.visits_stream(events, f"{scratch}/out"))
+    assert read.value == read_checkout_events(spark, sf0001).count()
+    assert unused.value == 0
+
+
+def test_events_without_browser_or_time_still_tell_how_far_landing_has_come(spark, scratch):
+    # Made up for the test: repeated, incomplete and unreadable events.
+    rows = [
+        ("a", "1", "", "2024-05-01 10:00:00", "2024-05-01", "10"),
+        ("a", "1", "", "2024-05-01 10:00:00", "2024-05-01", "10"),
+        ("a", None, "7", "2024-05-01 10:05:00", "2024-05-01", "10"),
+        ("late", "2", None, "2024-04-01 10:00:00", "2024-05-01", "10"),
+        ("late", "2", None, "2024-04-01 10:00:00", "2024-05-01", "10"),
+        ("b", "3", None, "2024-05-09 09:00:00", None, "10"),
+        (None, "4", None, "2024-05-09 10:00:00", "2024-05-09", "10"),
+        ("c", "5", None, "no time", "2024-05-08", "10"),
+    ]
+    given = spark.createDataFrame(rows, "user_browser_id string, event_id string, order_id string, event_time string, event_date string, event_hour string")
+    missing = [F.lit(None).cast("string").alias(c) for c in CHECKOUT_SCHEMA.fieldNames() if c not in given.columns]
+    given.select("*", *missing).write.parquet(f"{scratch}/checkout_events.parquet")
+    got = visits.stream_checkout_visits(spark, scratch, f"{scratch}/out")
+    assert sorted((r.user_browser_id, r.events, r.orders) for r in got.collect()) == [("a", 1, 1), ("b", 1, 0)]
+    assert [r.user_browser_id for r in spark.read.parquet(f"{scratch}/out/visits").collect()] == ["a"]
+    assert spark.read.parquet(f"{scratch}/out/too_late").count() == 2
