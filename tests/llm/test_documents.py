@@ -81,6 +81,24 @@ def test_a_chain_of_edits_is_one_component(spark):
     assert {r[0]: (r[1], r[2]) for r in shingle_join.similar_documents(chain).collect()} == plain_components(texts)
 
 
+def test_sets_without_near_partner_are_compared_once(spark, monkeypatch):
+    compared, in_cells = [], shingles.in_cells
+
+    def counted(rows):
+        compared.append(rows.count())
+        return in_cells(rows)
+
+    monkeypatch.setattr(shingles, "in_cells", counted)
+    # Texts that quote one long passage without being near duplicates, and texts of which some are.
+    quoting = [f"{words(165, 1, 5000)} {words(35, seed, 5000)}" for seed in range(2, 10)]
+    docs = spark.createDataFrame(list(enumerate(quoting)), "doc_id long, text string")
+    assert {r[0]: (r[1], r[2]) for r in shingle_join.similar_documents(docs).collect()} == plain_components(quoting)
+    assert compared[0] > 0 and compared[1] == 0
+    edits = [edited(t, every) for t in quoting[:3] for every in (60, 45)]
+    docs = spark.createDataFrame(list(enumerate([*quoting, *edits, None, "", quoting[0]])), "doc_id long, text string")
+    assert {r[0]: (r[1], r[2]) for r in shingle_join.similar_documents(docs).collect()} == plain_components([*quoting, *edits, None, "", quoting[0]])
+
+
 def test_sketches_never_exceed_the_difference_of_sets():
     a, b = shingles.shingle_sets([LONG, edited(LONG, 40)], 5)
     one, two = shingles.sketch(a), shingles.sketch(b)
