@@ -113,13 +113,13 @@ def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def part_groups(docs: DataFrame) -> DataFrame:
     """key, set and company (the rows of the key) of every sketch part that at least two different sets agree on."""
-    of_key = Window.partitionBy("key")
-    by_set = of_key.orderBy("set")
+    by_set = Window.partitionBy("key").orderBy("set")
+    whole = by_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = docs.select("text").mapInArrow(offered, "key long, set long")
-    ranked = rows.select("key", "set", F.count("*").over(of_key).alias("company"), F.lag("set").over(by_set).alias("before"), F.lead("set").over(by_set).alias("after"))
-    first_of_set = F.col("before").isNull() | (F.col("before") != F.col("set"))
+    # Both columns have the same order, so Spark goes through the rows once.
+    ranked = rows.select("key", "set", F.count("*").over(whole).alias("company"), F.lag("set").over(by_set).alias("before"))
     # A key with a single row has no company.
-    return ranked.filter(first_of_set & (F.col("before").isNotNull() | F.col("after").isNotNull())).select("key", "set", "company")
+    return ranked.filter("company > 1 AND (before IS NULL OR before != set)").select("key", "set", "company")
 
 
 def near_by_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

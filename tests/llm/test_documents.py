@@ -99,6 +99,11 @@ def test_sets_without_near_partner_are_compared_once(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in shingle_join.similar_documents(docs).collect()} == plain_components([*quoting, *edits, None, "", quoting[0]])
 
 
+def test_sketch_parts_are_sorted_once(spark, docs):
+    plan = shingle_join.part_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Window [") == 1
+
+
 def test_sketches_never_exceed_the_difference_of_sets():
     a, b = shingles.shingle_sets([LONG, edited(LONG, 40)], 5)
     one, two = shingles.sketch(a), shingles.sketch(b)
