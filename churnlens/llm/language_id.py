@@ -15,7 +15,9 @@ texts. A text that is NULL or has no letter is `und` with score 0.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,7 +152,8 @@ class WordCosts:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        # A word that is looked up for the first time gets the next row of costs.
+        self.index: defaultdict[str, int] = defaultdict(itertools.count().__next__)
         # Per word: bits in each language, then its number of letters.
         self.costs = np.zeros((1024, len(self.models) + 1))
 
@@ -158,21 +161,20 @@ class WordCosts:
         """A row per text: bits in each language, then the number of letters."""
         if len(self.index) > min(REMEMBERED_WORDS, REMEMBERED_COSTS // self.costs.shape[1]):
             self._forget()
-        split = [t.split() for t in texts]
-        new = set().union(*split).difference(self.index)
-        while len(self.costs) < len(self.index) + len(new):
+        known, row = len(self.index), self.index.__getitem__
+        of_words = [np.fromiter(map(row, words), np.int64, len(words)) for words in map(str.split, texts)]
+        new = list(itertools.islice(self.index, known, None))
+        while len(self.costs) < len(self.index):
             self.costs = np.concatenate([self.costs, np.zeros_like(self.costs)])
         plain = [letters(w).lower().strip() for w in new]
         padded = [f" {' '.join(w.split())} " if w else "" for w in plain]
-        rows = slice(len(self.index), len(self.index) + len(new))
+        rows = slice(known, len(self.index))
         for k, model in enumerate(self.models):
             self.costs[rows, k] = model.phrases(padded) * model.bits
         self.costs[rows, -1] = [len(w) for w in plain]
-        self.index.update(zip(new, range(rows.start, rows.stop), strict=True))
-        at = self.index.__getitem__
         totals = np.zeros((len(texts), self.costs.shape[1]))
-        for k, words in enumerate(split):
-            totals[k] = self.costs[np.fromiter(map(at, words), np.int64, len(words))].sum(axis=0)
+        for k, found in enumerate(of_words):
+            totals[k] = self.costs[found].sum(axis=0)
         return totals
 
 

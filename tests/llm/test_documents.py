@@ -385,6 +385,20 @@ def test_phrases_are_longest_matches():
     assert list(language_id.SuffixAutomaton.of(text).phrases(words)) == [plain(w) for w in words]
 
 
+def test_word_costs_keep_numbers_instead_of_words():
+    costs = language_id.WordCosts([language_id.SuffixAutomaton.of(" some words ")])
+    texts = ["", " ", "12 -", *["some words, some more "] * 2, *["some words " * 5000] * 40]
+    tracemalloc.start()
+    try:
+        totals = costs.of_texts(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert not totals[:3, -1].any() and (totals[3] == totals[4]).all() and totals[3, -1] == 17
+    assert (costs.of_texts(texts[::-1])[::-1] == totals).all()
+    assert peak < 20 * 400_000
+
+
 def test_empty_tables_give_empty_results(nothing, spark):
     results = [
         shingle_join.similar_documents(nothing), repeated_passages.remove_repeated_passages(nothing),
